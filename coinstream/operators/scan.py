@@ -76,14 +76,17 @@ def segmented_running(
     df: DataFrame,
     keys: list[str],
     segment: Column,
-    order: list[str],
+    order: list[str | Column],
     specs: list[Running],
+    last_key: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in ``order``, computed segment by segment.
 
     ``segment`` must be a deterministic expression that does not decrease along ``order``
     within a key (for example ``tick div 65536`` or the hour of a timestamp). Rows are
-    exchanged once on (keys, segment).
+    exchanged once on (keys, segment). ``last_key`` is a column whose maximum marks the last
+    row in ``order``; it defaults to the struct of ``order`` and must be given for a
+    descending order.
     """
     seg_keys = [*keys, "_segment"]
     staged = df.withColumn("_segment", segment).repartition(*[F.col(k) for k in seg_keys])
@@ -94,7 +97,7 @@ def segmented_running(
         "*",
         *[_local(s, inclusive if s.inclusive else exclusive).alias(f"_loc_{s.name}") for s in specs],
     )
-    order_struct = F.struct(*order)
+    order_struct = last_key if last_key is not None else F.struct(*order)
     summary = local.groupBy(*seg_keys).agg(
         *[_segment_total(s, order_struct).alias(f"_seg_{s.name}") for s in specs]
     )
