@@ -30,7 +30,7 @@ def tick_segment(tick: Column) -> Column:
 def _dedupe_agg(staged: DataFrame, group: list[str]) -> DataFrame:
     chosen = F.min_by(
         F.struct("device_id", "sample_ts", "ir_1", "ir_2", "ir_3", "send_ok", "link_up"),
-        F.struct("received_at", "ir_1", "ir_2", "ir_3"),
+        F.struct("received_at", "ir_1", "ir_2", "ir_3", "device_id", "sample_ts", "send_ok", "link_up"),
     )
     picked = staged.groupBy(*group).agg(chosen.alias("s"))
     return picked.select(
@@ -46,8 +46,9 @@ def _dedupe_agg(staged: DataFrame, group: list[str]) -> DataFrame:
 def read_samples(raw: DataFrame) -> DataFrame:
     """One clean sample per (boot_id, tick): rows with a null level dropped, repeats counted once.
 
-    Among differing rows of a tick the earliest received wins, then the smallest levels;
-    unknown send and link flags default to true.
+    Among differing rows of a tick the earliest received wins, then the smallest levels (then,
+    for full determinism, the smallest device, sample time and flags); unknown send and link
+    flags default to true.
     """
     complete = raw.where(F.col("ir_1").isNotNull() & F.col("ir_2").isNotNull() & F.col("ir_3").isNotNull())
     clean = _dedupe_agg(complete, ["boot_id", "tick"])
