@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coinstream.functions.numeric import coerce_count, coerce_double, is_numeric
 from coinstream.functions.timefmt import parse_wire_time
 from coinstream.operators.scan import number_rows
+from coinstream.session import ensure_checkpoint_dir
 from coinstream.sources.snapshot_export import CART_FIELD_ALTERNATES, extract_records
 
 # Box number -> coin face value in pesos and its name, for boxes 1 to 3.
@@ -176,6 +177,17 @@ def with_values(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*kept, *value_columns())
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the session's shared checkpoint folder.
+
+    The typed records feed several branches (numbering, the per-device date flag and their
+    joins); reading them back from the checkpoint parses every JSON body exactly once, and a
+    lost executor re-reads the checkpoint instead of re-parsing the export.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def clean_snapshots(pushes: DataFrame) -> DataFrame:
     """The clean snapshot table from raw pushes: extract, type, number, drop undated, value.
 
@@ -183,7 +195,7 @@ def clean_snapshots(pushes: DataFrame) -> DataFrame:
     undated records are dropped, so a record keeps its number whatever happens to its
     neighbours.
     """
-    typed = typed_records(extract_records(pushes))
+    typed = materialize(typed_records(extract_records(pushes)))
     numbered = number_rows(typed, ["device_id"], ["push_id", "position"], "seq")
     kept = drop_undated(numbered)
     return with_values(kept).select(

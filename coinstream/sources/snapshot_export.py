@@ -99,15 +99,17 @@ def classify_pushes(pushes: DataFrame) -> DataFrame:
     )
 
 
-def extract_records(pushes: DataFrame) -> DataFrame:
+def extract_records(pushes: DataFrame, unique: bool = False) -> DataFrame:
     """Every snapshot record of every distinct push, with its fields as a map of raw text.
 
     An object body is one record at position 0. An array body yields each element that is an
     object, at its position in the array; nested lists and scalars are skipped. Anything else
     yields nothing. Columns: device_id, push_id, received_at, position, fields (raw text
-    per key) and record (the record's JSON text).
+    per key) and record (the record's JSON text). Pass ``unique`` when the pushes are already
+    one row per push_id.
     """
-    kinds = unique_pushes(pushes).select(
+    distinct = pushes if unique else unique_pushes(pushes)
+    kinds = distinct.select(
         "device_id", "push_id", "received_at", "body", classify_body(F.col("body")).alias("kind")
     )
     nodes = kinds.where(F.col("kind").isin("object", "array")).select(

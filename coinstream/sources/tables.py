@@ -17,8 +17,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream; new files dropped into its folder arrive as micro-batches."""
+    """Read one raw table as a file stream; new files added to it arrive as micro-batches.
+
+    The table may be a single Parquet file or a folder of part files; a one-character glob
+    class makes the file source accept either form.
+    """
     reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
