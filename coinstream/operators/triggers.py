@@ -32,6 +32,7 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("device_id", T.LongType()),
     T.StructField("boot_id", T.LongType()),
     T.StructField("tick", T.LongType()),
+    T.StructField("sample_ts", T.TimestampType()),
     T.StructField("kind", T.StringType()),
     T.StructField("box", T.IntegerType()),
     T.StructField("count", T.LongType()),
@@ -77,10 +78,11 @@ def _fold_partition(batches):
     marks = [0, 0, 0]
     for batch in batches:
         out = []
-        for dev, b, tick, c1, c2, c3, total, send_ok, link_up in zip(
+        for dev, b, tick, ts, c1, c2, c3, total, send_ok, link_up in zip(
             batch["device_id"].tolist(),
             batch["boot_id"].tolist(),
             batch["tick"].tolist(),
+            batch["sample_ts"].tolist(),
             batch["count_1"].tolist(),
             batch["count_2"].tolist(),
             batch["count_3"].tolist(),
@@ -95,11 +97,11 @@ def _fold_partition(batches):
                 if counts[k] >= marks[k] + EVERY:
                     if send_ok:
                         marks[k] = counts[k]
-                        out.append((dev, b, tick, "dispatch", k + 1, counts[k], total, c1, c2, c3))
+                        out.append((dev, b, tick, ts, "dispatch", k + 1, counts[k], total, c1, c2, c3))
                     break
             if link_up and total >= mark + EVERY:
                 mark = total
-                out.append((dev, b, tick, "snapshot", None, None, total, c1, c2, c3))
+                out.append((dev, b, tick, ts, "snapshot", None, None, total, c1, c2, c3))
         if out:
             yield pd.DataFrame(out, columns=EVENT_SCHEMA.fieldNames())
 
@@ -107,7 +109,7 @@ def _fold_partition(batches):
 def trigger_events(scan: DataFrame) -> DataFrame:
     """Snapshot and dispatch firings of every boot: kind, box and count per firing."""
     rows = relevant_ticks(scan).select(
-        "device_id", "boot_id", "tick", "count_1", "count_2", "count_3", "count_total", "send_ok", "link_up"
+        "device_id", "boot_id", "tick", "sample_ts", "count_1", "count_2", "count_3", "count_total", "send_ok", "link_up"
     )
     ordered = rows.repartition("boot_id").sortWithinPartitions("boot_id", "tick")
     return ordered.mapInPandas(_fold_partition, EVENT_SCHEMA)

@@ -40,8 +40,18 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed table (a folder with a success marker) exists at ``path``."""
+    """Whether a committed table exists at ``path``: a success marker, data files or partitions.
+
+    Writes with dynamic partition overwrite commit partition folders without a top-level
+    marker, so those count as well; staging and temporary folders do not.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hadoop_path):
+        return False
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if name == "_SUCCESS" or name.endswith(".parquet") or ("=" in name and not name.startswith(".")):
+            return True
+    return False
