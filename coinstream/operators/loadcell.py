@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from coinstream.functions.numeric import sign_extend_24
 from coinstream.functions.text import round_to_hundredths
+from coinstream.operators.owners import with_owner
 from coinstream.operators.scan import Running, segmented_running
 from coinstream.tasks import ship_module
 
@@ -31,16 +32,16 @@ SEGMENT_TICKS = 1 << 16
 def signed_samples(raw: DataFrame) -> DataFrame:
     """One row per (boot_id, sample_no) with its signed value, or null when the sample failed.
 
-    Repeated identical rows count once; disagreeing rows, or a null word, make the sample failed.
+    Repeated identical words count once; disagreeing words, or a null word, make the sample
+    failed. device_id is the boot's owner (see :mod:`coinstream.operators.owners`).
     """
     grouped = raw.groupBy("boot_id", "sample_no").agg(
-        F.first("device_id").alias("device_id"),
         F.min("word").alias("_lo"),
         F.max("word").alias("_hi"),
         F.count(F.when(F.col("word").isNull(), 1)).alias("_nulls"),
     )
     ok = (F.col("_nulls") == 0) & (F.col("_lo") == F.col("_hi"))
-    return grouped.select(
+    return with_owner(grouped, raw).select(
         "device_id",
         "boot_id",
         "sample_no",
@@ -54,7 +55,7 @@ def block_average(signed: DataFrame) -> DataFrame:
         "block", F.floor((F.col("sample_no") - F.lit(FIRST_BLOCK_SAMPLE)) / F.lit(BLOCK_SIZE)).cast("long")
     )
     agg = blocks.groupBy("boot_id", "block").agg(
-        F.first("device_id").alias("device_id"),
+        F.min("device_id").alias("device_id"),
         F.count("value").cast("int").alias("n"),
         F.avg("value").alias("_mean"),
     )
@@ -68,7 +69,7 @@ def tare_offset(signed: DataFrame) -> DataFrame:
     lo, hi = TARE_SAMPLES
     tare = F.col("sample_no").between(lo, hi)
     agg = signed.groupBy("boot_id").agg(
-        F.first("device_id").alias("device_id"),
+        F.min("device_id").alias("device_id"),
         F.count(F.when(tare, F.col("value"))).cast("int").alias("n"),
         F.avg(F.when(tare, F.col("value"))).alias("offset"),
     )

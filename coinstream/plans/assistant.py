@@ -20,3 +20,26 @@ def question_context(spark: SparkSession, root: str) -> DataFrame:
     """The prompt table: every user question with its machine's status report, written as a table."""
     prompts = chat.question_context(read_table(spark, root, "chat_messages"), status_report(spark, root))
     return write_table(prompts, work_path(spark, "prompts", input_tag(root)))
+
+
+# Reference SQL of normalize_messages for DuckDB over the raw chat_messages table: the five
+# symbols spoken as words, then the eight symbols removed, on one copy of each message.
+SPOKEN_MESSAGES_SQL = """
+SELECT DISTINCT conv_id, turn, device_id, role,
+    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
+        text,
+        chr(10060), 'Error:'),
+        chr(9989), 'Éxito:'),
+        chr(128161), 'Idea:'),
+        chr(9888) || chr(65039), 'Advertencia:'),
+        chr(128205), 'Posición:'),
+        chr(128202), ''),
+        chr(129689), ''),
+        chr(9878) || chr(65039), ''),
+        chr(128295), ''),
+        chr(128663), ''),
+        chr(128176), ''),
+        chr(128640), ''),
+        chr(9881) || chr(65039), '') AS text
+FROM chat_messages
+"""

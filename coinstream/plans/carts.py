@@ -174,3 +174,52 @@ def track_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(c).cast("long") for c in ("runs", "laps", "ends", "timeouts", "opens")],
         "mean_elapsed",
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------------
+# Plain SQL statements of what some of the jobs above return, written for DuckDB over the raw
+# tables registered as views under their names. The tests run them next to the Spark jobs.
+
+# White space as Python's str.isspace() sees it: ASCII space, tab and line ends, the information
+# separators, next-line, no-break spaces and the other Unicode space separators.
+_EDGE_SPACE_RE2 = (
+    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+CLASSIFIED_COMMANDS_SQL = f"""
+WITH commands AS (
+    SELECT DISTINCT device_id, seq, ts,
+           regexp_replace(upper(payload), '^{_EDGE_SPACE_RE2}+|{_EDGE_SPACE_RE2}+$', '', 'g') AS command
+    FROM cart_commands
+    WHERE payload IS NOT NULL
+)
+SELECT device_id, seq, ts, command,
+       CASE WHEN command IN ('START_TRACK_1', 'START_TRACK_2', 'START_TRACK_3') THEN 'start'
+            WHEN command = 'STOP_SIMULATION' THEN 'stop'
+            WHEN command = 'STATUS' THEN 'status'
+            ELSE 'invalid' END AS kind,
+       CASE command WHEN 'START_TRACK_1' THEN 1 WHEN 'START_TRACK_2' THEN 2
+                    WHEN 'START_TRACK_3' THEN 3 END AS track
+FROM commands
+WHERE command <> ''
+"""
+
+OVERSPEED_POSES_SQL = """
+SELECT DISTINCT run_id, step, sqrt(vx * vx + vy * vy) AS speed
+FROM cart_poses
+WHERE sqrt(vx * vx + vy * vy) > 8.0
+"""
+
+RUNS_WITH_TRACK_SQL = """
+WITH runs AS (
+    SELECT run_id, arg_min(device_id, step) AS device_id, arg_min(track_id, step) AS track_id
+    FROM cart_poses
+    GROUP BY run_id
+)
+SELECT r.run_id, r.device_id, r.track_id,
+       coalesce(t.name, 'Pista Desconocida') AS name,
+       coalesce(t.limit_s, 180) AS limit_s,
+       CAST(coalesce(len(t.waypoints), 0) AS INTEGER) AS n_points
+FROM runs r LEFT JOIN tracks t ON t.track_id = r.track_id
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.timefmt import utc_date, utc_hour, wire_time
 from coinstream.operators import beams, loadcell, triggers
+from coinstream.operators.owners import with_owner
 from coinstream.operators.scan import Running, number_rows, segmented_running
 from coinstream.session import input_tag, work_path
 from coinstream.sources.sinks import append_new, write_table
@@ -172,14 +173,15 @@ def firmware_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def boot_sessions(spark: SparkSession, root: str) -> DataFrame:
     """One row per boot with clean samples: time covered, samples, coins per box and their value."""
-    per_boot = scan(spark, root).groupBy("boot_id").agg(
-        F.first("device_id").alias("device_id"),
+    scanned = scan(spark, root)
+    per_boot = scanned.groupBy("boot_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("sample_ts").alias("first_ts"),
         F.max("sample_ts").alias("last_ts"),
         *[F.max(f"count_{k}").alias(f"coins_{k}") for k in beams.BOXES],
     )
-    joined = per_boot.join(_boots(spark, root).select("boot_id", "boot_ts", "firmware"), "boot_id", "left")
+    owned = with_owner(per_boot, scanned)
+    joined = owned.join(_boots(spark, root).select("boot_id", "boot_ts", "firmware"), "boot_id", "left")
     return joined.select(
         "boot_id",
         "device_id",
@@ -246,7 +248,6 @@ def sample_quality_table(raw: DataFrame) -> DataFrame:
     levels_null = F.col("ir_1").isNull() | F.col("ir_2").isNull() | F.col("ir_3").isNull()
     per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_tick = per_row.groupBy("boot_id", "tick").agg(
-        F.first("device_id").alias("device_id"),
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(levels_null, F.col("_copies")).otherwise(0)).alias("_null_rows"),
@@ -261,7 +262,6 @@ def sample_quality_table(raw: DataFrame) -> DataFrame:
         ),
     )
     per_boot = per_tick.groupBy("boot_id").agg(
-        F.first("device_id").alias("device_id"),
         F.sum("_rows").alias("rows"),
         F.sum("_distinct").alias("_distinct_rows"),
         F.count(F.when(F.col("_distinct") > 1, 1)).alias("conflicting_ticks"),
@@ -271,7 +271,7 @@ def sample_quality_table(raw: DataFrame) -> DataFrame:
         F.sum("_late").alias("late_rows"),
         F.sum("_unknown").alias("unknown_flags"),
     )
-    return per_boot.select(
+    return with_owner(per_boot, raw).select(
         "boot_id",
         "device_id",
         F.col("rows").cast("long"),
@@ -328,7 +328,6 @@ def load_cell_quality_table(raw: DataFrame) -> DataFrame:
     """Validation of load-cell logs per boot."""
     per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_sample = per_row.groupBy("boot_id", "sample_no").agg(
-        F.first("device_id").alias("device_id"),
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
         F.count("word").alias("_words"),
@@ -355,7 +354,6 @@ def load_cell_quality_table(raw: DataFrame) -> DataFrame:
         ).alias("_jump"),
     )
     per_boot = jumps.groupBy("boot_id").agg(
-        F.first("device_id").alias("device_id"),
         F.sum("_rows").alias("rows"),
         F.sum("_distinct").alias("_distinct_rows"),
         F.count(F.when(F.col("_distinct") > 1, 1)).alias("conflicting"),
@@ -364,7 +362,7 @@ def load_cell_quality_table(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_samples"),
         F.count(F.when(F.col("_jump"), 1)).alias("jumps"),
     )
-    return per_boot.select(
+    return with_owner(per_boot, raw).select(
         "boot_id",
         "device_id",
         F.col("rows").cast("long"),
@@ -380,3 +378,244 @@ def load_cell_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Validation of load-cell logs per boot, written as a table."""
     out = work_path(spark, "quality", "load_cell", input_tag(root))
     return write_table(load_cell_quality_table(read_table(spark, root, "load_cell_samples")), out)
+
+
+# ---- reference SQL -----------------------------------------------------------------------------
+# Plain SQL statements of what some of the jobs above return, written for DuckDB over the raw
+# tables registered as views under their names. The tests run them next to the Spark jobs.
+
+_CLEAN_SAMPLES_CTE = """
+complete_rows AS (
+    SELECT DISTINCT device_id, boot_id, tick, sample_ts, received_at, ir_1, ir_2, ir_3, send_ok, link_up
+    FROM beam_samples
+    WHERE ir_1 IS NOT NULL AND ir_2 IS NOT NULL AND ir_3 IS NOT NULL
+),
+ranked_rows AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY boot_id, tick
+        ORDER BY received_at, ir_1, ir_2, ir_3, device_id, sample_ts,
+                 send_ok NULLS FIRST, link_up NULLS FIRST
+    ) AS pick
+    FROM complete_rows
+),
+clean AS (
+    SELECT device_id, boot_id, tick, sample_ts, ir_1, ir_2, ir_3,
+           coalesce(send_ok, true) AS send_ok, coalesce(link_up, true) AS link_up
+    FROM ranked_rows
+    WHERE pick = 1
+),
+levels AS (
+    SELECT device_id, boot_id, tick, sample_ts, 1 AS box, ir_1 AS level FROM clean
+    UNION ALL SELECT device_id, boot_id, tick, sample_ts, 2, ir_2 FROM clean
+    UNION ALL SELECT device_id, boot_id, tick, sample_ts, 3, ir_3 FROM clean
+),
+edges AS (
+    SELECT device_id, boot_id, tick, sample_ts, box,
+           CASE WHEN prev = 1 AND level = 0 THEN 'fall' WHEN prev = 0 AND level = 1 THEN 'rise' END AS direction
+    FROM (SELECT *, lag(level) OVER (PARTITION BY boot_id, box ORDER BY tick) AS prev FROM levels)
+),
+falls AS (
+    SELECT * FROM edges WHERE direction = 'fall'
+),
+counted AS (
+    SELECT c.device_id, c.boot_id, c.tick, c.sample_ts,
+           CAST(count(*) FILTER (WHERE f.box = 1) AS BIGINT) AS coins_1,
+           CAST(count(*) FILTER (WHERE f.box = 2) AS BIGINT) AS coins_2,
+           CAST(count(*) FILTER (WHERE f.box = 3) AS BIGINT) AS coins_3
+    FROM clean c LEFT JOIN falls f ON f.boot_id = c.boot_id AND f.tick = c.tick
+    GROUP BY c.device_id, c.boot_id, c.tick, c.sample_ts
+)
+"""
+
+CLEAN_SAMPLES_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE}
+SELECT * FROM clean
+"""
+
+BEAM_EDGES_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE}
+SELECT device_id, boot_id, tick, CAST(box AS INTEGER) AS box, direction, sample_ts
+FROM edges
+WHERE direction IS NOT NULL
+"""
+
+RUNNING_COUNTS_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE},
+running AS (
+    SELECT device_id, boot_id, tick,
+           CAST(sum(coins_1) OVER w AS BIGINT) AS count_1,
+           CAST(sum(coins_2) OVER w AS BIGINT) AS count_2,
+           CAST(sum(coins_3) OVER w AS BIGINT) AS count_3
+    FROM counted
+    WINDOW w AS (PARTITION BY boot_id ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT *, count_1 + count_2 + count_3 AS count_total FROM running
+"""
+
+HOURLY_COIN_ARRIVALS_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE},
+hourly AS (
+    SELECT device_id, date_trunc('hour', sample_ts) AS hour,
+           CAST(count(*) FILTER (WHERE box = 1) AS BIGINT) AS coins_1,
+           CAST(count(*) FILTER (WHERE box = 2) AS BIGINT) AS coins_2,
+           CAST(count(*) FILTER (WHERE box = 3) AS BIGINT) AS coins_3
+    FROM falls
+    GROUP BY device_id, date_trunc('hour', sample_ts)
+)
+SELECT *, coins_1 + coins_2 + coins_3 AS coins_total,
+       50 * coins_1 + 200 * coins_2 + 1000 * coins_3 AS value
+FROM hourly
+"""
+
+BOOT_SESSIONS_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE},
+owners AS (
+    SELECT boot_id, device_id FROM (
+        SELECT boot_id, device_id,
+               row_number() OVER (PARTITION BY boot_id ORDER BY count(*) DESC, device_id) AS pick
+        FROM clean
+        GROUP BY boot_id, device_id
+    ) WHERE pick = 1
+),
+per_boot AS (
+    SELECT boot_id, CAST(count(*) AS BIGINT) AS samples,
+           min(sample_ts) AS first_ts, max(sample_ts) AS last_ts,
+           CAST(sum(coins_1) AS BIGINT) AS coins_1, CAST(sum(coins_2) AS BIGINT) AS coins_2,
+           CAST(sum(coins_3) AS BIGINT) AS coins_3
+    FROM counted
+    GROUP BY boot_id
+)
+SELECT p.boot_id, o.device_id, b.boot_ts, b.firmware, p.samples, p.first_ts, p.last_ts,
+       p.coins_1, p.coins_2, p.coins_3, p.coins_1 + p.coins_2 + p.coins_3 AS coins_total,
+       50 * p.coins_1 + 200 * p.coins_2 + 1000 * p.coins_3 AS value
+FROM per_boot p JOIN owners o ON o.boot_id = p.boot_id LEFT JOIN boots b ON b.boot_id = p.boot_id
+"""
+
+STAMP_TICKS_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE}
+SELECT c.device_id, c.boot_id, c.tick, b.boot_ts + to_seconds(c.tick // 10 + 1) AS device_ts
+FROM clean c LEFT JOIN boots b ON b.boot_id = c.boot_id
+"""
+
+SAMPLE_QUALITY_SQL = """
+WITH copies AS (
+    SELECT device_id, boot_id, tick, sample_ts, received_at, ir_1, ir_2, ir_3, send_ok, link_up,
+           count(*) AS n
+    FROM beam_samples
+    GROUP BY ALL
+),
+owners AS (
+    SELECT boot_id, device_id FROM (
+        SELECT boot_id, device_id,
+               row_number() OVER (PARTITION BY boot_id ORDER BY sum(n) DESC, device_id) AS pick
+        FROM copies
+        GROUP BY boot_id, device_id
+    ) WHERE pick = 1
+),
+per_tick AS (
+    SELECT boot_id, tick, sum(n) AS row_count, count(*) AS variants,
+           sum(CASE WHEN ir_1 IS NULL OR ir_2 IS NULL OR ir_3 IS NULL THEN n ELSE 0 END) AS null_rows,
+           sum(CASE WHEN received_at > sample_ts + INTERVAL 60 SECOND THEN n ELSE 0 END) AS late,
+           sum(CASE WHEN send_ok IS NULL OR link_up IS NULL THEN n ELSE 0 END) AS unknown
+    FROM copies
+    GROUP BY boot_id, tick
+)
+SELECT boot_id, any_value(o.device_id) AS device_id,
+       CAST(sum(row_count) AS BIGINT) AS rows,
+       CAST(sum(row_count) - sum(variants) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE variants > 1) AS BIGINT) AS conflicting_ticks,
+       CAST(sum(null_rows) AS BIGINT) AS null_level_rows,
+       CAST(max(tick) + 1 - count(*) AS BIGINT) AS missing_ticks,
+       CAST(sum(late) AS BIGINT) AS late_rows,
+       CAST(sum(unknown) AS BIGINT) AS unknown_flags
+FROM per_tick JOIN owners o USING (boot_id)
+GROUP BY boot_id
+"""
+
+_SIGNED_LOAD_CELL_CTE = """
+copies AS (
+    SELECT device_id, boot_id, sample_no, word, count(*) AS n
+    FROM load_cell_samples
+    GROUP BY ALL
+),
+owners AS (
+    SELECT boot_id, device_id FROM (
+        SELECT boot_id, device_id,
+               row_number() OVER (PARTITION BY boot_id ORDER BY sum(n) DESC, device_id) AS pick
+        FROM copies
+        GROUP BY boot_id, device_id
+    ) WHERE pick = 1
+),
+samples AS (
+    SELECT boot_id, sample_no, sum(n) AS row_count, count(*) AS variants, count(word) AS words,
+           count(*) FILTER (WHERE word IS NULL) AS null_words, min(word) AS lo, max(word) AS hi
+    FROM copies
+    GROUP BY boot_id, sample_no
+),
+signed AS (
+    SELECT s.*, o.device_id,
+           CASE WHEN null_words = 0 AND lo = hi
+                THEN CASE WHEN lo >= 8388608 THEN lo - 16777216 ELSE lo END END AS v,
+           CASE WHEN variants = 1 AND null_words = 0
+                THEN CASE WHEN lo >= 8388608 THEN lo - 16777216 ELSE lo END END AS checked_v
+    FROM samples s JOIN owners o USING (boot_id)
+),
+blocks AS (
+    SELECT min(device_id) AS device_id, boot_id, (sample_no - 24) // 3 AS block,
+           CAST(count(v) AS INTEGER) AS n,
+           CASE WHEN count(v) = 3 THEN avg(v) END AS mean
+    FROM signed
+    WHERE sample_no >= 24
+    GROUP BY boot_id, (sample_no - 24) // 3
+),
+tare AS (
+    SELECT min(device_id) AS device_id, boot_id,
+           CAST(count(v) FILTER (WHERE sample_no BETWEEN 4 AND 23) AS INTEGER) AS n,
+           avg(v) FILTER (WHERE sample_no BETWEEN 4 AND 23) AS "offset"
+    FROM signed
+    GROUP BY boot_id
+),
+grams AS (
+    SELECT b.device_id, b.boot_id, b.block, 20 * b.block AS tick,
+           CASE WHEN b.mean IS NULL OR t."offset" IS NULL THEN 0.0
+                ELSE (b.mean - t."offset") / 992.0 END AS grams
+    FROM blocks b LEFT JOIN tare t ON t.boot_id = b.boot_id
+)
+"""
+
+BLOCK_AVERAGE_SQL = f"""
+WITH {_SIGNED_LOAD_CELL_CTE}
+SELECT device_id, boot_id, block, n, mean FROM blocks
+"""
+
+TARE_OFFSET_SQL = f"""
+WITH {_SIGNED_LOAD_CELL_CTE}
+SELECT device_id, boot_id, n, "offset" FROM tare
+"""
+
+CALIBRATED_GRAMS_SQL = f"""
+WITH {_SIGNED_LOAD_CELL_CTE}
+SELECT device_id, boot_id, block, tick, grams FROM grams
+"""
+
+HELD_WEIGHT_SQL = f"""
+WITH {_CLEAN_SAMPLES_CTE}, {_SIGNED_LOAD_CELL_CTE}
+SELECT c.device_id, c.boot_id, c.tick, coalesce(g.grams, 0.0) AS weight_1
+FROM clean c ASOF LEFT JOIN grams g ON g.boot_id = c.boot_id AND c.tick >= g.tick
+"""
+
+LOAD_CELL_QUALITY_SQL = f"""
+WITH {_SIGNED_LOAD_CELL_CTE},
+jumps AS (
+    SELECT *, lag(checked_v) OVER (PARTITION BY boot_id ORDER BY sample_no) AS prev_v FROM signed
+)
+SELECT boot_id, min(device_id) AS device_id,
+       CAST(sum(row_count) AS BIGINT) AS rows,
+       CAST(sum(row_count) - sum(variants) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE variants > 1) AS BIGINT) AS conflicting,
+       CAST(count(*) FILTER (WHERE words = 0) AS BIGINT) AS failed,
+       CAST(max(sample_no) + 1 - count(*) AS BIGINT) AS missing_samples,
+       CAST(count(*) FILTER (WHERE sample_no >= 24 AND abs(checked_v - prev_v) > 1000000) AS BIGINT) AS jumps
+FROM jumps
+GROUP BY boot_id
+"""
