@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,3 +77,18 @@ def leading_box(boxes: DataFrame) -> DataFrame:
         F.col("value_box").cast("int").alias("value_box"),
         "max_value",
     )
+
+
+def leading_box_columns() -> list[Column]:
+    """coin_box and value_box of one row holding count_1..3, by the rule of :func:`leading_box`.
+
+    A row-wise form for tables that already hold one row per device, so no regrouping is needed.
+    """
+
+    def lead(measure) -> Column:
+        best = F.greatest(*[F.struct(measure(box).alias("m"), F.lit(-box).alias("neg_box")) for box in (1, 2, 3)])
+        return (-best["neg_box"]).cast("int")
+
+    coins = lead(lambda box: F.col(f"count_{box}"))
+    value = lead(lambda box: F.try_multiply(F.col(f"count_{box}"), F.lit(FACE_VALUES[box]).cast("long")))
+    return [coins.alias("coin_box"), value.alias("value_box")]

@@ -3,6 +3,10 @@
 All of these are plain aggregations grouped by device, so Spark combines them map-side before
 the shuffle: a device with a third of all snapshots still sends one partial row per task.
 The latest record is ``max_by`` over (ts, seq) rather than a window, for the same reason.
+
+The repaired history's last row needs no ordered scan either: a running maximum taken up to a
+device's last row is the maximum over all of its rows. So the latest repaired record, the
+headline figures and the dashboard all come from one aggregation of the unrepaired rows.
 """
 
 from __future__ import annotations
@@ -10,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.operators.cleaning import FACE_VALUES
+from coinstream.operators.cleaning import FACE_VALUES, value_columns
+from coinstream.operators.repair import REPAIRED_COLUMNS
 
 
 def _latest_key() -> Column:
@@ -25,6 +30,48 @@ def latest_record(snapshots: DataFrame) -> DataFrame:
     return latest.select("device_id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
+def latest_unrepaired(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each device's last row as is, from :func:`current_state`, plus the ``keep`` columns."""
+    others = state.schema["last"].dataType.fieldNames()
+    return state.select("device_id", *keep, *[F.col(f"last.{c}").alias(c) for c in others])
+
+
+def current_state(snapshots: DataFrame) -> DataFrame:
+    """Per device in one aggregation: coverage, the last row as is, and each repaired column's maximum.
+
+    Columns: device_id, records, first_ts, last_ts, last (struct of the last row's other
+    columns, unrepaired) and max_<column> for every repaired column.
+    """
+    others = [c for c in snapshots.columns if c != "device_id"]
+    return snapshots.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by(F.struct(*others), _latest_key()).alias("last"),
+        *[F.max(c).alias(f"max_{c}") for c in REPAIRED_COLUMNS],
+    )
+
+
+def latest_repaired(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The last row of each device's repaired history, from :func:`current_state`.
+
+    Repaired columns are the device maxima, values are recomputed from them, and every other
+    column is the last row's own; the columns are those of the snapshot table, plus the
+    columns of ``state`` named in ``keep``.
+    """
+    others = state.schema["last"].dataType.fieldNames()
+    picked = state.select(
+        "device_id",
+        *keep,
+        *[
+            (F.col(f"max_{c}") if c in REPAIRED_COLUMNS else F.col(f"last.{c}")).alias(c)
+            for c in others
+        ],
+    )
+    kept = [c for c in picked.columns if c not in ("value_1", "value_2", "value_3", "value_total")]
+    return picked.select(*kept, *value_columns())
+
+
 def coverage(snapshots: DataFrame) -> DataFrame:
     """Record count and first and last collection time per device."""
     return snapshots.groupBy("device_id").agg(
@@ -34,13 +81,14 @@ def coverage(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def device_kpis(repaired: DataFrame) -> DataFrame:
-    """Money held, coins counted, records and the latest error count per device.
+def device_kpis(snapshots: DataFrame) -> DataFrame:
+    """Money held, coins counted, records and the latest error count per device, after repair.
 
-    On repaired history the last running maximum is the plain maximum, so the figures need no
-    window: count_total is the maximum and value_total values the box maxima.
+    The last running maximum is the plain maximum, so the figures need no window and the input
+    may be the repaired or the unrepaired history: count_total is the maximum, value_total
+    values the box maxima and errors (never repaired) is the last row's.
     """
-    agg = repaired.groupBy("device_id").agg(
+    agg = snapshots.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("count_total").alias("count_total"),
         F.max("count_1").alias("_c1"),

@@ -39,7 +39,8 @@ def repaired(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame:
-    return state.latest_record(repaired(spark, root))
+    """Each machine's last repaired row, from one aggregation of the clean table (no ordered scan)."""
+    return state.latest_repaired(state.current_state(clean(spark, root)))
 
 
 # ---- reading and cleaning the export -------------------------------------------------------
@@ -122,7 +123,7 @@ def repair_monotonic(spark: SparkSession, root: str) -> DataFrame:
 
 def device_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Money held, coins counted, records and latest errors per machine, after repair."""
-    return state.device_kpis(repaired(spark, root))
+    return state.device_kpis(clean(spark, root))
 
 
 def latest_record(spark: SparkSession, root: str) -> DataFrame:
@@ -224,32 +225,24 @@ def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_table(snapshots: DataFrame) -> DataFrame:
-    """One row per machine: coverage, cart state, money, coins, errors, leading boxes, weight."""
-    fixed = repair.repair_monotonic(snapshots)
-    cover = state.coverage(snapshots)
-    last = state.latest_record(fixed)
-    kpis = state.device_kpis(fixed)
-    leaders = box_ops.leading_box(box_ops.box_breakdown(last))
-    cart = state.cart_status(last)
-    return (
-        cover.join(cart, "device_id")
-        .join(kpis.drop("records"), "device_id")
-        .join(leaders.select("device_id", "coin_box", "value_box"), "device_id")
-        .join(last.select("device_id", "weight_1"), "device_id")
-        .select(
-            "device_id",
-            "records",
-            "first_ts",
-            "last_ts",
-            "state",
-            "position",
-            "count_total",
-            "value_total",
-            "errors",
-            "coin_box",
-            "value_box",
-            "weight_1",
-        )
+    """One row per machine: coverage, cart state, money, coins, errors, leading boxes, weight.
+
+    Everything is read off the last row of the repaired history, which one aggregation of the
+    clean rows yields (see :mod:`coinstream.operators.state`): a single shuffle, no joins.
+    """
+    last = state.latest_repaired(state.current_state(snapshots), keep=("records", "first_ts", "last_ts"))
+    return last.select(
+        "device_id",
+        "records",
+        "first_ts",
+        "last_ts",
+        state.cart_state(F.col("cart_moving")).alias("state"),
+        state.cart_position_text(F.col("cart_position")).alias("position"),
+        "count_total",
+        "value_total",
+        "errors",
+        *box_ops.leading_box_columns(),
+        "weight_1",
     )
 
 
@@ -262,10 +255,9 @@ def device_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def status_report_table(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per machine in the export: coverage and the unrepaired latest record, with a Spanish summary."""
-    cover = state.coverage(snapshots)
-    last = state.latest_record(snapshots)
+    last = state.latest_unrepaired(state.current_state(snapshots), keep=("records", "first_ts", "last_ts"))
     machines = pushes.select("device_id").distinct()
-    joined = machines.join(cover, "device_id", "left").join(last.drop("ts", "seq"), "device_id", "left")
+    joined = machines.join(last.drop("ts", "seq"), "device_id", "left")
     has_rows = F.col("records").isNotNull()
     cart_state = F.when(has_rows, state.cart_state(F.col("cart_moving")))
     cart_position = F.when(has_rows, state.cart_position_text(F.col("cart_position")))
