@@ -180,9 +180,10 @@ def with_values(snapshots: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the session's shared checkpoint folder.
 
-    The typed records feed several branches (numbering, the per-device date flag and their
-    joins); reading them back from the checkpoint parses every JSON body exactly once, and a
-    lost executor re-reads the checkpoint instead of re-parsing the export.
+    Used where several branches read one expensive result. The typed records, for example, feed
+    numbering, the per-device date flag and their joins; reading them back from the checkpoint
+    parses every JSON body exactly once, and a lost executor re-reads the checkpoint instead of
+    re-parsing the export.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

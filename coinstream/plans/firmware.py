@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.timefmt import utc_date, utc_hour, wire_time
 from coinstream.operators import beams, loadcell, triggers
+from coinstream.operators.cleaning import materialize
 from coinstream.operators.owners import with_owner
 from coinstream.operators.scan import Running, number_rows, segmented_running
 from coinstream.session import input_tag, work_path
@@ -45,7 +46,12 @@ def _boots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return triggers.trigger_events(scan(spark, root))
+    """Every trigger firing, checkpointed to the shared folder.
+
+    Snapshots, dispatches, records and commands all branch off the firings; the checkpoint runs
+    the fold once and lets a lost executor re-read the firings instead of replaying the logs.
+    """
+    return materialize(triggers.trigger_events(scan(spark, root)))
 
 
 # ---- beam samples --------------------------------------------------------------------------

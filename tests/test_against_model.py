@@ -86,3 +86,33 @@ def test_trajectories(spark, dataset):
     assert spark_set(carts.detect_stalls(spark, root), cols) == as_set(stalls, cols)
     cols = ["run_id", "track_id", "outcome", "step", "elapsed_s"]
     assert spark_set(carts.run_outcomes(spark, root), cols) == as_set(outcomes, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("segment_ticks", [7, 64, 1000])
+def test_triggers_on_short_segments(spark, dataset, segment_ticks):
+    """Cutting boots into short segments exercises the carry of marks across segment borders."""
+    from coinstream.operators import beams, triggers
+    from coinstream.sources.tables import read_table
+
+    root = data_dir(dataset)
+    snaps, dispatches = model.triggers(root)
+    events = triggers.trigger_events(beams.sample_scan(read_table(spark, root, "beam_samples")), segment_ticks)
+    cols = ["device_id", "boot_id", "tick", "count_total", "count_1", "count_2", "count_3"]
+    assert spark_set(triggers.snapshot_trigger(events), cols) == as_set(snaps, cols)
+    cols = ["device_id", "boot_id", "tick", "box", "count"]
+    assert spark_set(triggers.dispatch_trigger(events), cols) == as_set(dispatches, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_sample_scan_on_short_segments(spark, dataset, monkeypatch):
+    """Levels and counts carried across many segment borders equal one pass over each boot."""
+    from coinstream.operators import beams
+
+    monkeypatch.setattr(beams, "SEGMENT_TICKS", 16)
+    root = data_dir(dataset)
+    edges, counts = model.edges_and_counts(root)
+    cols = ["device_id", "boot_id", "tick", "box", "direction", "sample_ts"]
+    assert spark_set(firmware.detect_edges(spark, root), cols) == as_set(edges, cols)
+    cols = ["device_id", "boot_id", "tick", "count_1", "count_2", "count_3", "count_total"]
+    assert spark_set(firmware.running_counts(spark, root), cols) == as_set(counts, cols)
