@@ -187,22 +187,100 @@ _EDGE_SPACE_RE2 = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-CLASSIFIED_COMMANDS_SQL = f"""
-WITH commands AS (
+_COMMAND_LOG_CTE = f"""
+normalized AS (
     SELECT DISTINCT device_id, seq, ts,
            regexp_replace(upper(payload), '^{_EDGE_SPACE_RE2}+|{_EDGE_SPACE_RE2}+$', '', 'g') AS command
     FROM cart_commands
     WHERE payload IS NOT NULL
+),
+classified AS (
+    SELECT device_id, seq, ts, command,
+           CASE WHEN command IN ('START_TRACK_1', 'START_TRACK_2', 'START_TRACK_3') THEN 'start'
+                WHEN command = 'STOP_SIMULATION' THEN 'stop'
+                WHEN command = 'STATUS' THEN 'status'
+                ELSE 'invalid' END AS kind,
+           CASE command WHEN 'START_TRACK_1' THEN 1 WHEN 'START_TRACK_2' THEN 2
+                        WHEN 'START_TRACK_3' THEN 3 END AS track
+    FROM normalized
+    WHERE command <> ''
+),
+replayed AS (
+    SELECT *, coalesce(last_value(CASE kind WHEN 'start' THEN true WHEN 'stop' THEN false END IGNORE NULLS) OVER (
+               PARTITION BY device_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ), false) AS active_before
+    FROM classified
+),
+replies AS (
+    SELECT device_id, seq, kind,
+           CASE kind WHEN 'start' THEN 'OK' WHEN 'stop' THEN CASE WHEN active_before THEN 'OK' ELSE 'INFO' END
+                     WHEN 'status' THEN 'OK' ELSE 'ERROR' END AS reply,
+           CASE WHEN kind = 'status' THEN CASE WHEN active_before THEN 'running' ELSE 'idle' END END AS status_state,
+           CASE kind WHEN 'start' THEN true WHEN 'stop' THEN false ELSE active_before END AS active_after
+    FROM replayed
+),
+start_stop AS (
+    SELECT device_id, seq, ts, kind, track,
+           lead(seq) OVER w AS next_seq, lead(ts) OVER w AS next_ts, lead(kind) OVER w AS next_kind
+    FROM classified
+    WHERE kind IN ('start', 'stop')
+    WINDOW w AS (PARTITION BY device_id ORDER BY seq)
+),
+sessions AS (
+    SELECT device_id, seq AS start_seq, track, ts AS start_ts, next_seq AS end_seq, next_ts AS end_ts,
+           CASE next_kind WHEN 'start' THEN 'replaced' WHEN 'stop' THEN 'stopped' ELSE 'open' END AS end_reason
+    FROM start_stop
+    WHERE kind = 'start'
+)
+"""
+
+CLASSIFIED_COMMANDS_SQL = f"""
+WITH {_COMMAND_LOG_CTE}
+SELECT * FROM classified
+"""
+
+COMMAND_REPLIES_SQL = f"""
+WITH {_COMMAND_LOG_CTE}
+SELECT * FROM replies
+"""
+
+COMMAND_SESSIONS_SQL = f"""
+WITH {_COMMAND_LOG_CTE}
+SELECT * FROM sessions
+"""
+
+COMMAND_AUDIT_SQL = f"""
+WITH {_COMMAND_LOG_CTE},
+logged AS (
+    SELECT device_id, count(DISTINCT seq) AS logged FROM cart_commands GROUP BY device_id
+),
+kinds AS (
+    SELECT device_id, count(*) AS kept,
+           count(*) FILTER (WHERE kind = 'start') AS starts, count(*) FILTER (WHERE kind = 'stop') AS stops,
+           count(*) FILTER (WHERE kind = 'status') AS statuses, count(*) FILTER (WHERE kind = 'invalid') AS invalid
+    FROM classified GROUP BY device_id
+),
+reply_counts AS (
+    SELECT device_id, count(*) FILTER (WHERE reply = 'ERROR') AS errors, count(*) FILTER (WHERE reply = 'INFO') AS infos
+    FROM replies GROUP BY device_id
+),
+session_counts AS (
+    SELECT device_id, count(*) FILTER (WHERE end_reason = 'replaced') AS replaced,
+           count(*) FILTER (WHERE end_reason = 'stopped') AS stopped,
+           count(*) FILTER (WHERE end_reason = 'open') AS open
+    FROM sessions GROUP BY device_id
 )
-SELECT device_id, seq, ts, command,
-       CASE WHEN command IN ('START_TRACK_1', 'START_TRACK_2', 'START_TRACK_3') THEN 'start'
-            WHEN command = 'STOP_SIMULATION' THEN 'stop'
-            WHEN command = 'STATUS' THEN 'status'
-            ELSE 'invalid' END AS kind,
-       CASE command WHEN 'START_TRACK_1' THEN 1 WHEN 'START_TRACK_2' THEN 2
-                    WHEN 'START_TRACK_3' THEN 3 END AS track
-FROM commands
-WHERE command <> ''
+SELECT l.device_id, CAST(l.logged AS BIGINT) AS logged,
+       CAST(l.logged - coalesce(k.kept, 0) AS BIGINT) AS dropped,
+       CAST(coalesce(k.starts, 0) AS BIGINT) AS starts, CAST(coalesce(k.stops, 0) AS BIGINT) AS stops,
+       CAST(coalesce(k.statuses, 0) AS BIGINT) AS statuses, CAST(coalesce(k.invalid, 0) AS BIGINT) AS invalid,
+       CAST(coalesce(r.errors, 0) AS BIGINT) AS errors, CAST(coalesce(r.infos, 0) AS BIGINT) AS infos,
+       CAST(coalesce(s.replaced, 0) AS BIGINT) AS replaced, CAST(coalesce(s.stopped, 0) AS BIGINT) AS stopped,
+       CAST(coalesce(s.open, 0) AS BIGINT) AS open
+FROM logged l
+LEFT JOIN kinds k USING (device_id)
+LEFT JOIN reply_counts r USING (device_id)
+LEFT JOIN session_counts s USING (device_id)
 """
 
 OVERSPEED_POSES_SQL = """

@@ -31,6 +31,9 @@ CASES = {
     "hold_weight": (firmware.hold_weight, firmware.HELD_WEIGHT_SQL),
     "load_cell_quality_report": (firmware.load_cell_quality_report, firmware.LOAD_CELL_QUALITY_SQL),
     "classify_commands": (carts.classify_commands, carts.CLASSIFIED_COMMANDS_SQL),
+    "command_replies": (carts.command_replies, carts.COMMAND_REPLIES_SQL),
+    "command_sessions": (carts.command_sessions, carts.COMMAND_SESSIONS_SQL),
+    "cart_command_audit": (carts.cart_command_audit, carts.COMMAND_AUDIT_SQL),
     "overspeed": (carts.overspeed, carts.OVERSPEED_POSES_SQL),
     "with_track": (carts.with_track, carts.RUNS_WITH_TRACK_SQL),
     "normalize_messages": (assistant.normalize_messages, assistant.SPOKEN_MESSAGES_SQL),
