@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.text import count_text, money_text, two_decimals_text
 from coinstream.functions.timefmt import report_time, wire_time
+from coinstream.operators.cleaning import value_columns
 from coinstream.operators.scan import number_rows
 
 # The ten series the dashboard plots per machine, in display order.
@@ -49,23 +50,33 @@ def history_series(repaired: DataFrame) -> DataFrame:
     return dated.unpivot(["device_id", "seq", "ts"], HISTORY_METRICS, "metric", "value")
 
 
-def daily_collections(repaired: DataFrame) -> DataFrame:
+def daily_collections(snapshots: DataFrame) -> DataFrame:
     """Coins and money gained per device and calendar day, from the repaired cumulative history.
 
-    A day's end figures come from its last row by (ts, seq); gains subtract the previous day
-    with rows. Days are few per device, so the lag runs over the small per-day table.
+    A day's end figures are the repaired count_total and value_total of its last row by
+    (ts, seq). A running maximum at a day's last row is the maximum over that day and every
+    earlier day, so the end figures are running maxima of per-day maxima: one aggregation of the
+    rows (repaired or not) by device and day, then a window over the small per-day table.
+    Gains subtract the previous day with rows.
     """
-    dated = repaired.where(F.col("ts").isNotNull())
-    order = F.struct("ts", "seq")
+    dated = snapshots.where(F.col("ts").isNotNull())
     days = dated.groupBy("device_id", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.max_by("count_total", order).alias("end_count"),
-        F.max_by("value_total", order).alias("end_value"),
+        F.max("count_total").alias("_day_total"),
+        *[F.max(f"count_{box}").alias(f"_day_{box}") for box in (1, 2, 3)],
     )
     w = Window.partitionBy("device_id").orderBy("day")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    ends = days.select(
+        "device_id",
+        "day",
+        "records",
+        F.max("_day_total").over(upto).alias("end_count"),
+        *[F.max(f"_day_{box}").over(upto).alias(f"count_{box}") for box in (1, 2, 3)],
+    ).select("device_id", "day", "records", "end_count", value_columns()[-1].alias("end_value"))
     prev_count = F.coalesce(F.lag("end_count").over(w), F.lit(0))
     prev_value = F.coalesce(F.lag("end_value").over(w), F.lit(0))
-    return days.select(
+    return ends.select(
         "device_id",
         "day",
         "records",

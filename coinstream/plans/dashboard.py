@@ -193,7 +193,7 @@ def repair_adjustments(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_collections(spark: SparkSession, root: str) -> DataFrame:
     """Coins and money each machine gained per calendar day."""
-    return history.daily_collections(repaired(spark, root))
+    return history.daily_collections(clean(spark, root))
 
 
 def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -59,3 +59,26 @@ def test_status_report_figures_come_from_the_unrepaired_last_row(spark, snapshot
     cover = state.coverage(snapshots)
     cols = ["device_id", "records", "first_ts", "last_ts"]
     assert spark_set(report, cols) == spark_set(cover, cols)
+
+
+def test_daily_collections_equal_on_repaired_and_clean_history(snapshots):
+    """Daily end figures are those of each day's last repaired row, whichever history goes in."""
+    from pyspark.sql import Window
+
+    from coinstream.operators import history
+
+    fixed = repair.repair_monotonic(snapshots).where(F.col("ts").isNotNull())
+    last = F.struct("ts", "seq")
+    days = fixed.groupBy("device_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max_by("count_total", last).alias("end_count"),
+        F.max_by("value_total", last).alias("end_value"),
+    )
+    w = Window.partitionBy("device_id").orderBy("day")
+    long_way = days.select(
+        "*",
+        F.greatest(F.col("end_count") - F.coalesce(F.lag("end_count").over(w), F.lit(0)), F.lit(0)).alias("coins"),
+        F.greatest(F.col("end_value") - F.coalesce(F.lag("end_value").over(w), F.lit(0)), F.lit(0)).alias("value"),
+    )
+    short_way = history.daily_collections(snapshots)
+    assert spark_set(short_way, short_way.columns) == spark_set(long_way, short_way.columns)
