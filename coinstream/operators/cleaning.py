@@ -196,7 +196,11 @@ def clean_snapshots(pushes: DataFrame) -> DataFrame:
     undated records are dropped, so a record keeps its number whatever happens to its
     neighbours.
     """
-    typed = materialize(typed_records(extract_records(pushes)))
+    return clean_typed(materialize(typed_records(extract_records(pushes))))
+
+
+def clean_typed(typed: DataFrame) -> DataFrame:
+    """The clean snapshot table from typed records (see :func:`clean_snapshots`)."""
     numbered = number_rows(typed, ["device_id"], ["push_id", "position"], "seq")
     kept = drop_undated(numbered)
     return with_values(kept).select(

@@ -95,17 +95,23 @@ def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     out = work_path(spark, "snapshots", input_tag(root))
     pushes = _pushes(spark, root)
-    quarantine = quarantined_pushes(pushes)
-    write_table(quarantine, f"{out}/quarantine")
-    table = cleaning.clean_snapshots(pushes).withColumn("date", F.to_date("ts"))
+    # Records are extracted and typed once; the quarantine and the clean table both read them.
+    typed = cleaning.materialize(cleaning.typed_records(export.extract_records(pushes)))
+    write_table(quarantined_pushes(pushes, typed), f"{out}/quarantine")
+    table = cleaning.clean_typed(typed).withColumn("date", F.to_date("ts"))
     written = write_table(table, f"{out}/clean", partition_by=["date"])
     return written.drop("date")
 
 
-def quarantined_pushes(pushes: DataFrame) -> DataFrame:
-    """Distinct pushes that yield no snapshot record, with the reason."""
+def quarantined_pushes(pushes: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Distinct pushes that yield no snapshot record, with the reason.
+
+    ``records`` are the pushes' extracted records when already at hand (any frame with
+    push_id); otherwise they are extracted here.
+    """
     kinds = export.classify_pushes(pushes)
-    has_records = export.extract_records(pushes).select("push_id").distinct()
+    extracted = records if records is not None else export.extract_records(pushes)
+    has_records = extracted.select("push_id").distinct()
     empty = kinds.join(has_records, "push_id", "left_anti")
     reason = F.when(F.col("kind").isin("object", "array"), F.lit("no record in array")).otherwise(
         F.concat(F.lit("body is "), F.col("kind"))

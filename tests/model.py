@@ -439,3 +439,16 @@ def trajectories(root):
         o = outcome or ("open", None, None)
         outcomes.append({"run_id": run, "track_id": track_id, "outcome": o[0], "step": o[1], "elapsed_s": o[2]})
     return progress, stalls, outcomes
+
+
+def quarantine(root):
+    """Distinct pushes without any record, with the JSON kind of their body and the reason."""
+    with_records = {p["push_id"] for p, _, _ in records(root)}
+    out = []
+    for p in pushes(root):
+        if p["push_id"] in with_records:
+            continue
+        kind, _ = _kind(p["body"])
+        reason = "no record in array" if kind in ("object", "array") else f"body is {kind}"
+        out.append({"device_id": p["device_id"], "push_id": p["push_id"], "kind": kind, "reason": reason})
+    return out

@@ -116,3 +116,18 @@ def test_sample_scan_on_short_segments(spark, dataset, monkeypatch):
     assert spark_set(firmware.detect_edges(spark, root), cols) == as_set(edges, cols)
     cols = ["device_id", "boot_id", "tick", "count_1", "count_2", "count_3", "count_total"]
     assert spark_set(firmware.running_counts(spark, root), cols) == as_set(counts, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_quarantine_of_ingest(spark, dataset):
+    """Pushes that yield no record go to the quarantine with the kind of their body."""
+    from coinstream.sources.tables import read_table
+
+    root = data_dir(dataset)
+    ingested = dashboard.snapshot_ingest(spark, root)
+    assert ingested.count() == len(model.clean_snapshots(root))
+    written = dashboard.work_path(spark, "snapshots", dashboard.input_tag(root), "quarantine")
+    cols = ["device_id", "push_id", "kind", "reason"]
+    expected = as_set(model.quarantine(root), cols)
+    assert spark_set(spark.read.parquet(written), cols) == expected
+    assert spark_set(dashboard.quarantined_pushes(read_table(spark, root, "snapshot_pushes")), cols) == expected
