@@ -45,6 +45,11 @@ def _boots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "boots")
 
 
+def firings(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot and dispatch firing of the replayed firmware, with its sample time."""
+    return _events(spark, root)
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     """Every trigger firing, checkpointed to the shared folder.
 

@@ -452,3 +452,23 @@ def quarantine(root):
         reason = "no record in array" if kind in ("object", "array") else f"body is {kind}"
         out.append({"device_id": p["device_id"], "push_id": p["push_id"], "kind": kind, "reason": reason})
     return out
+
+
+def device_activity(root):
+    """Per device and UTC day: clean samples, coins, snapshot and dispatch firings, pushes received."""
+    out = defaultdict(lambda: [0, 0, 0, 0, 0])
+    edges, counts = edges_and_counts(root)
+    sample_ts = {(s["boot_id"], s["tick"]): s["sample_ts"] for s in counts}
+    for s in counts:
+        out[(s["device_id"], s["sample_ts"].date())][0] += 1
+    for e in edges:
+        if e["direction"] == "fall":
+            out[(e["device_id"], e["sample_ts"].date())][1] += 1
+    snaps, dispatches = triggers(root)
+    for index, fired in ((2, snaps), (3, dispatches)):
+        for f in fired:
+            out[(f["device_id"], sample_ts[(f["boot_id"], f["tick"])].date())][index] += 1
+    for p in pushes(root):
+        out[(p["device_id"], p["received_at"].date())][4] += 1
+    names = ["samples", "coins", "snapshots", "dispatches", "pushes"]
+    return [{"device_id": d, "day": day, **dict(zip(names, v))} for (d, day), v in out.items()]

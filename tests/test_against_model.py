@@ -131,3 +131,12 @@ def test_quarantine_of_ingest(spark, dataset):
     expected = as_set(model.quarantine(root), cols)
     assert spark_set(spark.read.parquet(written), cols) == expected
     assert spark_set(dashboard.quarantined_pushes(read_table(spark, root, "snapshot_pushes")), cols) == expected
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_device_activity(spark, dataset):
+    from coinstream.plans import monitoring
+
+    root = data_dir(dataset)
+    cols = ["device_id", "day", "samples", "coins", "snapshots", "dispatches", "pushes"]
+    assert spark_set(monitoring.device_activity(spark, root), cols) == as_set(model.device_activity(root), cols)
