@@ -11,8 +11,11 @@ and never retracted. Each micro-batch:
    sample time is older than the newest arrival minus ``allowed_lateness``: with arrivals at
    most that late, no earlier sample of its boot can still come.
 
-When the backlog is exhausted the job drains: everything computed is final. Sinks are keyed
-appends, so a restart emits nothing twice.
+Only final events reach the sinks (snapshot records, wire bodies and cart commands), so nothing
+emitted is ever retracted when late samples come in after a stop and restart. The job returns
+the emitted records together with the provisional records of events computed from everything
+seen so far but not yet final; once the whole log is consumed that is the full replay. Sinks are
+keyed appends, so a restart emits nothing twice.
 """
 
 from __future__ import annotations
@@ -38,20 +41,29 @@ def _bucket():
     return F.pmod(F.xxhash64("boot_id"), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def _emit(spark: SparkSession, output: str, final: DataFrame, weights: DataFrame, boots: DataFrame) -> None:
-    """Append final events not yet emitted: records, wire bodies and cart commands."""
-    if table_exists(spark, f"{output}/emitted"):
-        done = spark.read.parquet(f"{output}/emitted").select("boot_id", "tick", "kind")
-        final = final.join(done, ["boot_id", "tick", "kind"], "left_anti")
-    final = final.checkpoint(eager=True)
-    snaps = triggers.snapshot_trigger(final)
-    dispatches = triggers.dispatch_trigger(final)
+def _not_emitted(spark: SparkSession, output: str, events: DataFrame) -> DataFrame:
+    if not table_exists(spark, f"{output}/emitted"):
+        return events
+    done = spark.read.parquet(f"{output}/emitted").select("boot_id", "tick", "kind")
+    return events.join(done, ["boot_id", "tick", "kind"], "left_anti")
+
+
+def _records(spark: SparkSession, output: str, events: DataFrame, weights: DataFrame, boots: DataFrame) -> DataFrame:
+    """Snapshot records of the snapshot firings among ``events``."""
+    snaps = triggers.snapshot_trigger(events)
     # Cart fields come from a dispatch on the same tick, which is final together with the snapshot.
     all_dispatches = triggers.dispatch_trigger(spark.read.parquet(f"{output}/events"))
     ticks = snaps.select("device_id", "boot_id", "tick")
-    records = triggers.assemble_snapshots(
+    return triggers.assemble_snapshots(
         snaps, all_dispatches, loadcell.hold_weight(ticks, weights), beams.stamp_ticks(ticks, boots)
     ).select(*RECORD_COLUMNS)
+
+
+def _emit(spark: SparkSession, output: str, final: DataFrame, weights: DataFrame, boots: DataFrame) -> None:
+    """Append final events not yet emitted: records, wire bodies and cart commands."""
+    final = _not_emitted(spark, output, final).checkpoint(eager=True)
+    dispatches = triggers.dispatch_trigger(final)
+    records = _records(spark, output, final, weights, boots)
     append_new(records, f"{output}/snapshots", ["boot_id", "tick"])
     append_new(snapshot_bodies(records), f"{output}/snapshot_bodies", ["boot_id", "tick"], partition_by=["day"])
     append_new(dispatches, f"{output}/dispatches", ["boot_id", "tick"])
@@ -99,11 +111,13 @@ def stream_device_events(
     run_available(samples.writeStream.foreachBatch(update), checkpoint, "stream_device_events")
     if not table_exists(spark, events):
         return _empty_records(spark)
-    # The backlog is exhausted: drain every computed event.
-    _emit(spark, output, spark.read.parquet(events).where(F.col("kind").isNotNull()), weights, boots)
+    # Events computed from everything seen so far but not final yet: shown, never emitted.
+    pending = _not_emitted(spark, output, spark.read.parquet(events).where(F.col("kind").isNotNull()))
+    provisional = _records(spark, output, pending, weights, boots)
     if not table_exists(spark, f"{output}/snapshots"):
-        return _empty_records(spark)
-    return spark.read.parquet(f"{output}/snapshots").select(*RECORD_COLUMNS)
+        return provisional
+    emitted = spark.read.parquet(f"{output}/snapshots").select(*RECORD_COLUMNS)
+    return emitted.unionByName(provisional)
 
 
 def _empty_records(spark: SparkSession) -> DataFrame:
