@@ -5,8 +5,9 @@ and never retracted. Each micro-batch:
 
 1. appends its raw rows to a sample store bucketed by boot (this batch's partitions are
    overwritten, so a replayed batch is idempotent);
-2. replays the firmware for the boots it touched from all their stored samples, and replaces
-   those boots' partitions of the computed-events table;
+2. replays the firmware for the boots it touched from all their stored samples, and rewrites
+   the hash buckets of the computed-events table that hold those boots (a bounded number of
+   folders, however many boots the fleet has);
 3. emits the computed events that are final and not yet emitted. An event is final once its
    sample time is older than the newest arrival minus ``allowed_lateness``: with arrivals at
    most that late, no earlier sample of its boot can still come.
@@ -92,15 +93,24 @@ def stream_device_events(
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         stored = session.read.parquet(store).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
         affected = stored.join(touched.select("boot_id"), "boot_id", "left_semi")
-        computed = triggers.trigger_events(beams.sample_scan(affected))
-        # A touched boot without events still has its old partition replaced by a marker row.
-        markers = touched.select("boot_id").join(computed.select("boot_id").distinct(), "boot_id", "left_anti")
-        marker_rows = markers.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "boot_id" else F.col("boot_id")
-              for f in triggers.EVENT_SCHEMA.fields]
+        computed = triggers.trigger_events(beams.sample_scan(affected)).withColumn("bucket", _bucket())
+        # The events table is bucketed like the store. A touched bucket is rewritten whole: its
+        # untouched boots' events as they were, plus the touched boots' recomputed events, plus
+        # one marker row so that a bucket left without events is still replaced.
+        markers = touched.select("bucket").distinct().select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in triggers.EVENT_SCHEMA.fields], "bucket"
         )
-        computed.unionByName(marker_rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "boot_id"
+        merged = computed.unionByName(markers)
+        if table_exists(session, events):
+            kept = (
+                session.read.parquet(events)
+                .where(F.col("bucket").isin(buckets) & F.col("kind").isNotNull())
+                .join(touched.select("boot_id"), "boot_id", "left_anti")
+            )
+            merged = merged.unionByName(kept.select(*merged.columns))
+        # Cut the lineage first: the write replaces the very partitions it reads.
+        merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket"
         ).parquet(events)
         newest = session.read.parquet(store).agg(F.max("received_at")).first()[0]
         horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
