@@ -3,10 +3,11 @@
 A coin is a 1 to 0 fall between consecutive clean samples of a boot, so a late sample can
 create or cancel a fall next to it. Each micro-batch appends its raw rows to a sample store,
 recomputes the falls of only the boots it touched (from all their stored samples, in tick
-order) into a per-boot, per-hour table whose boot partitions are overwritten, and then
-re-totals the hours of the machines involved. Every step is keyed and idempotent, so replayed
-batches and restarts give the same tables, and after the last batch the result equals the
-batch job's.
+order) into a per-boot, per-hour table, and re-totals the hours of the machines involved.
+Both tables are split into hash buckets of the machine (a bounded number of folders, however
+many boots and machines there are), and a batch rewrites only the buckets it touched. Every
+step is keyed and idempotent, so replayed batches and restarts give the same tables, and after
+the last batch the result equals the batch job's.
 """
 
 from __future__ import annotations
@@ -29,6 +30,17 @@ def _bucket():
     return F.pmod(F.xxhash64("boot_id"), F.lit(STORE_BUCKETS)).cast("int")
 
 
+def _device_bucket():
+    return F.pmod(F.xxhash64("device_id"), F.lit(STORE_BUCKETS)).cast("int")
+
+
+def _rewrite(df: DataFrame, path: str) -> None:
+    """Replace the device buckets present in ``df``; lineage is cut first because ``df`` reads them."""
+    df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "device_bucket"
+    ).parquet(path)
+
+
 def stream_hourly_coin_arrivals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     checkpoint, output = stream_paths(spark, "hourly_arrivals", root)
     store, per_boot, result = f"{output}/samples", f"{output}/boot_hours", f"{output}/hourly"
@@ -48,29 +60,49 @@ def stream_hourly_coin_arrivals(spark: SparkSession, root: str, max_files_per_tr
         falls = beams.falls(beams.sample_scan(affected))
         counts = falls.groupBy("boot_id", "device_id", utc_hour(F.col("sample_ts")).alias("hour")).agg(
             *[F.count(F.when(F.col("box") == k, 1)).alias(f"coins_{k}") for k in beams.BOXES]
-        )
-        # A touched boot whose falls all vanished still needs its partition replaced.
-        cleared = touched.select("boot_id").join(counts.select("boot_id").distinct(), "boot_id", "left_anti")
-        empty = cleared.select(
-            "boot_id",
+        ).withColumn("device_bucket", _device_bucket())
+        # Device buckets that touched boots' old or new hours belong to.
+        device_buckets = counts.select("device_bucket")
+        if table_exists(session, per_boot):
+            old_hours = session.read.parquet(per_boot).join(touched.select("boot_id"), "boot_id", "left_semi")
+            device_buckets = device_buckets.unionByName(old_hours.select("device_bucket"))
+        rewritten = [r["device_bucket"] for r in device_buckets.distinct().collect()]
+        # One marker row per rewritten bucket, so a bucket left without hours is still replaced.
+        markers = session.createDataFrame([(b,) for b in rewritten], "device_bucket int").select(
+            F.lit(None).cast("long").alias("boot_id"),
             F.lit(None).cast("long").alias("device_id"),
             F.lit(None).cast("timestamp").alias("hour"),
             *[F.lit(0).cast("long").alias(f"coins_{k}") for k in beams.BOXES],
+            "device_bucket",
+        )
+        merged = counts.select(*markers.columns).unionByName(markers)
+        if table_exists(session, per_boot):
+            kept = (
+                session.read.parquet(per_boot)
+                .where(F.col("device_bucket").isin(rewritten) & F.col("hour").isNotNull())
+                .join(touched.select("boot_id"), "boot_id", "left_anti")
+            )
+            merged = merged.unionByName(kept.select(*merged.columns))
+        _rewrite(merged, per_boot)
+        hours = session.read.parquet(per_boot).where(F.col("device_bucket").isin(rewritten) & F.col("hour").isNotNull())
+        totals = hours.groupBy("device_bucket", "device_id", "hour").agg(
+            *[F.sum(f"coins_{k}").alias(f"coins_{k}") for k in beams.BOXES]
         )
-        counts.unionByName(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "boot_id"
-        ).parquet(per_boot)
-        hours = session.read.parquet(per_boot).where(F.col("hour").isNotNull())
-        totals = hours.groupBy("device_id", "hour").agg(*[F.sum(f"coins_{k}").alias(f"coins_{k}") for k in beams.BOXES])
-        totals.select(
+        table = totals.select(
             "device_id",
             "hour",
             *[F.col(f"coins_{k}").cast("long").alias(f"coins_{k}") for k in beams.BOXES],
             (F.col("coins_1") + F.col("coins_2") + F.col("coins_3")).cast("long").alias("coins_total"),
             beams.coin_value(F.col("coins_1"), F.col("coins_2"), F.col("coins_3")).cast("long").alias("value"),
-        ).write.mode("overwrite").parquet(result)
+            "device_bucket",
+        )
+        table_markers = markers.select(
+            "device_id", "hour", *[f"coins_{k}" for k in beams.BOXES],
+            F.lit(0).cast("long").alias("coins_total"), F.lit(0).cast("long").alias("value"), "device_bucket",
+        )
+        _rewrite(table.unionByName(table_markers), result)
 
     run_available(samples.writeStream.foreachBatch(update), checkpoint, "stream_hourly_coin_arrivals")
     if not table_exists(spark, result):
         return spark.createDataFrame([], "device_id bigint, hour timestamp, coins_1 bigint, coins_2 bigint, coins_3 bigint, coins_total bigint, value bigint")
-    return spark.read.parquet(result).select(*HOURLY_COLUMNS)
+    return spark.read.parquet(result).where(F.col("hour").isNotNull()).select(*HOURLY_COLUMNS)
