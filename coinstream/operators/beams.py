@@ -55,14 +55,32 @@ def read_samples(raw: DataFrame) -> DataFrame:
     return clean.select("device_id", "boot_id", "tick", "sample_ts", *LEVELS, "send_ok", "link_up")
 
 
-def sample_scan(raw: DataFrame) -> DataFrame:
+def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Clean samples with the previous levels and running fall counts of their boot.
 
     Columns: device_id, boot_id, tick, sample_ts, ir_1..3, send_ok, link_up, prev_1..3 (the
     boot's previous clean levels, null on its first sample), count_1..3, count_total and
     _segment.
+
+    ``start`` resumes boots from a known point: one row per boot with boot_id, device_id, tick,
+    the clean levels ir_1..3 at that tick and the counts count_1..3 after it. ``raw`` then holds
+    only that boot's samples after the tick; its first sample compares with the start levels
+    and its counts continue from the start counts.
     """
     complete = raw.where(F.col("ir_1").isNotNull() & F.col("ir_2").isNotNull() & F.col("ir_3").isNotNull())
+    if start is not None:
+        # A start row enters as the boot's first sample (no sample time), seeding the levels.
+        seeds = start.select(
+            "device_id",
+            "boot_id",
+            "tick",
+            F.lit(None).cast("timestamp").alias("sample_ts"),
+            F.lit(None).cast("timestamp").alias("received_at"),
+            *LEVELS,
+            F.lit(True).alias("send_ok"),
+            F.lit(True).alias("link_up"),
+        )
+        complete = complete.select(*seeds.columns).unionByName(seeds)
     staged = complete.withColumn("_segment", tick_segment(F.col("tick"))).repartition("boot_id", "_segment")
     clean = _dedupe_agg(staged, ["boot_id", "_segment", "tick"])
 
@@ -129,6 +147,17 @@ def sample_scan(raw: DataFrame) -> DataFrame:
         *counts,
         "_segment",
     )
+    if start is not None:
+        offsets = start.select("boot_id", *[F.col(f"count_{k}").alias(f"_off_{k}") for k in BOXES])
+        resumed = out.where(F.col("sample_ts").isNotNull()).join(offsets, "boot_id", "left")
+        out = resumed.select(
+            *[
+                (F.col(c) + F.coalesce(F.col(f"_off_{c[-1]}"), F.lit(0))).alias(c)
+                if c in ("count_1", "count_2", "count_3")
+                else F.col(c)
+                for c in out.columns
+            ]
+        )
     return out.withColumn("count_total", F.col("count_1") + F.col("count_2") + F.col("count_3"))
 
 

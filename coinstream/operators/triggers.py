@@ -183,22 +183,28 @@ def _segment_tables(batches):
 
 
 def _carry_marks(batches):
-    """Step 2: walk each boot's segment tables in order, from marks 0, to every segment's marks."""
+    """Step 2: walk each boot's segment tables in order, from its start marks, to every segment's marks."""
     import pandas as pd
 
     boot, mark, marks = None, 0, (0, 0, 0)
     for batch in batches:
         out = []
-        for b, segment, first_total, first_counts, snap_out, disp_out in zip(
+        for b, segment, first_total, first_counts, snap_out, disp_out, start_mark, start_marks in zip(
             batch["boot_id"].tolist(),
             batch["_segment"].tolist(),
             batch["first_total"].tolist(),
             batch["first_counts"].tolist(),
             batch["snapshot_out"].tolist(),
             batch["dispatch_out"].tolist(),
+            batch["start_mark"].tolist(),
+            batch["start_marks"].tolist(),
         ):
             if b != boot:
-                boot, mark, marks = b, 0, (0, 0, 0)
+                boot = b
+                if start_mark is None or start_mark != start_mark:
+                    mark, marks = 0, (0, 0, 0)
+                else:
+                    mark, marks = int(start_mark), tuple(int(m) for m in start_marks)
             # The class of each mark, and the representative mark of that class: equivalent for
             # the whole segment because counts never fall within a boot.
             snap_class = min(first_total - mark, EVERY)
@@ -243,18 +249,34 @@ def _emit_firings(batches):
             yield pd.DataFrame(out, columns=EVENT_SCHEMA.fieldNames())
 
 
-def trigger_events(scan: DataFrame, segment_ticks: int | None = None) -> DataFrame:
+def trigger_events(scan: DataFrame, segment_ticks: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """Snapshot and dispatch firings of every boot: kind, box and count per firing.
 
     ``segment_ticks`` re-cuts the fold's segments (by default those of the sample scan); any
-    length gives the same firings.
+    length gives the same firings. ``start`` resumes boots whose scan starts after a known
+    point: one row per boot with boot_id, snapshot_mark and dispatch_marks (three marks), the
+    marks in force after that point; other boots start from marks 0.
     """
     rows = relevant_ticks(scan)
     if segment_ticks is not None:
         rows = rows.withColumn("_segment", F.floor(F.col("tick") / F.lit(segment_ticks)).cast("long"))
+    marks = None
+    if start is not None:
+        marks = start.select("boot_id", F.col("snapshot_mark").alias("start_mark"), F.col("dispatch_marks").alias("start_marks"))
+        # A resumed boot has no segment 0: that number promises a fold from the boot's start.
+        resumed = marks.select("boot_id", F.lit(True).alias("_resumed"))
+        rows = rows.join(resumed, "boot_id", "left").withColumn(
+            "_segment", F.when(F.col("_resumed"), F.col("_segment") + 1).otherwise(F.col("_segment"))
+        )
     rows = rows.select(*_FOLD_COLUMNS).repartition("boot_id", "_segment")
     ordered = rows.sortWithinPartitions("boot_id", "_segment", "tick")
     tables = ordered.mapInPandas(_segment_tables, SEGMENT_TABLE_SCHEMA)
+    if marks is None:
+        tables = tables.select(
+            "*", F.lit(None).cast("long").alias("start_mark"), F.lit(None).cast("array<long>").alias("start_marks")
+        )
+    else:
+        tables = tables.join(marks, "boot_id", "left")
     starts = (
         tables.repartition("boot_id").sortWithinPartitions("boot_id", "_segment").mapInPandas(
             _carry_marks, SEGMENT_START_SCHEMA

@@ -140,3 +140,40 @@ def test_device_activity(spark, dataset):
     root = data_dir(dataset)
     cols = ["device_id", "day", "samples", "coins", "snapshots", "dispatches", "pushes"]
     assert spark_set(monitoring.device_activity(spark, root), cols) == as_set(model.device_activity(root), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("cut", [5, 500, 3000])
+def test_scan_and_triggers_resume_from_a_boot_state(spark, dataset, cut):
+    """Resuming every boot after tick ``cut`` from its state there gives the rest of the full run."""
+    from pyspark.sql import functions as F
+
+    from coinstream.operators import beams, triggers
+    from coinstream.sources.tables import read_table
+
+    root = data_dir(dataset)
+    raw = read_table(spark, root, "beam_samples")
+    full = beams.sample_scan(raw)
+    events = triggers.trigger_events(full)
+    before = full.where(F.col("tick") <= cut)
+    at_cut = before.groupBy("boot_id").agg(F.max_by(F.struct(*full.columns), "tick").alias("r")).select("r.*")
+    start = at_cut.select("device_id", "boot_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3")
+    fired = events.where(F.col("tick") <= F.lit(cut))
+    snap = fired.where(F.col("kind") == "snapshot").groupBy("boot_id").agg(F.max_by("count_total", "tick").alias("snapshot_mark"))
+    disp = fired.where(F.col("kind") == "dispatch").groupBy("boot_id").agg(
+        *[F.max_by(F.when(F.col("box") == k, F.col("count")), F.when(F.col("box") == k, F.col("tick"))).alias(f"m{k}")
+          for k in (1, 2, 3)]
+    )
+    marks = start.select("boot_id").join(snap, "boot_id", "left").join(disp, "boot_id", "left").select(
+        "boot_id",
+        F.coalesce("snapshot_mark", F.lit(0)).cast("long").alias("snapshot_mark"),
+        F.array(*[F.coalesce(f"m{k}", F.lit(0)).cast("long") for k in (1, 2, 3)]).alias("dispatch_marks"),
+    )
+    tail = raw.join(start.select("boot_id", F.col("tick").alias("_cut")), "boot_id", "left").where(
+        F.col("_cut").isNull() | (F.col("tick") > F.col("_cut"))
+    ).drop("_cut")
+    resumed = beams.sample_scan(tail, start)
+    cols = ["device_id", "boot_id", "tick", "count_1", "count_2", "count_3", "count_total", "prev_1", "prev_2", "prev_3"]
+    assert spark_set(resumed, cols) == spark_set(full.where(F.col("tick") > cut), cols)
+    cols = ["boot_id", "tick", "kind", "box", "count", "count_total"]
+    assert spark_set(triggers.trigger_events(resumed, start=marks), cols) == spark_set(events.where(F.col("tick") > cut), cols)
