@@ -5,7 +5,9 @@ and never retracted. Each micro-batch:
 
 1. appends its raw rows to a sample store bucketed by boot (this batch's partitions are
    overwritten, so a replayed batch is idempotent);
-2. replays the firmware for the boots it touched from all their stored samples, and rewrites
+2. replays the firmware for the boots it touched, each from its settled state (levels, counts
+   and marks at the last tick no allowed-late sample can change) over the samples after it,
+   advances those states, and rewrites
    the hash buckets of the computed-events table that hold those boots (a bounded number of
    folders, however many boots the fleet has);
 3. emits the computed events that are final and not yet emitted. An event is final once its
@@ -71,6 +73,69 @@ def _emit(spark: SparkSession, output: str, final: DataFrame, weights: DataFrame
     append_new(final.select("boot_id", "tick", "kind"), f"{output}/emitted", ["boot_id", "tick", "kind"])
 
 
+STATE_COLUMNS = [
+    "device_id", "boot_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3",
+    "snapshot_mark", "dispatch_marks",
+]
+
+
+def _settle(
+    spark: SparkSession,
+    path: str,
+    scanned: DataFrame,
+    computed: DataFrame,
+    start: DataFrame | None,
+    horizon,
+    buckets: list[int],
+) -> None:
+    """Advance each replayed boot's settled state to its last tick older than the horizon.
+
+    A boot settles up to the tick before its first sample newer than the horizon: with
+    arrivals no later than the allowed lateness, nothing at or before that tick can still
+    change. The state there is the tick's levels and counts and the marks after it, which the
+    next replay of the boot starts from. States live in the store's hash buckets; the touched
+    buckets are rewritten with the other boots' states as they were.
+    """
+    pending = scanned.where(F.col("sample_ts") > horizon).groupBy("boot_id").agg(F.min("tick").alias("_open"))
+    ready = scanned.join(pending, "boot_id", "left").where(F.col("_open").isNull() | (F.col("tick") < F.col("_open")))
+    last = ready.groupBy("boot_id").agg(
+        F.max_by(F.struct("device_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3"), "tick").alias("s")
+    ).select("boot_id", *[F.col(f"s.{c}").alias(c) for c in ("device_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3")])
+    upto = computed.join(last.select("boot_id", F.col("tick").alias("_upto")), "boot_id").where(F.col("tick") <= F.col("_upto"))
+    snap = upto.where(F.col("kind") == "snapshot").groupBy("boot_id").agg(F.max_by("count_total", "tick").alias("_snap"))
+    disp = upto.where(F.col("kind") == "dispatch").groupBy("boot_id").agg(
+        *[F.max_by(F.when(F.col("box") == k, F.col("count")), F.when(F.col("box") == k, F.col("tick"))).alias(f"_d{k}")
+          for k in beams.BOXES]
+    )
+    advanced = last.join(snap, "boot_id", "left").join(disp, "boot_id", "left")
+    if start is not None:
+        before = start.select(
+            "boot_id", F.col("snapshot_mark").alias("_old_snap"), F.col("dispatch_marks").alias("_old_disp")
+        )
+        advanced = advanced.join(before, "boot_id", "left")
+    else:
+        advanced = advanced.select(
+            "*", F.lit(None).cast("long").alias("_old_snap"), F.lit(None).cast("array<long>").alias("_old_disp")
+        )
+    new_states = advanced.select(
+        "device_id", "boot_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3",
+        F.coalesce("_snap", "_old_snap", F.lit(0)).cast("long").alias("snapshot_mark"),
+        F.array(
+            *[F.coalesce(F.col(f"_d{k}"), F.col("_old_disp")[k - 1], F.lit(0)).cast("long") for k in beams.BOXES]
+        ).alias("dispatch_marks"),
+    )
+    states = new_states
+    if table_exists(spark, path):
+        # Boots not advanced this time (touched or not) keep the state they had.
+        kept = spark.read.parquet(path).where(F.col("bucket").isin(buckets)).join(
+            new_states.select("boot_id"), "boot_id", "left_anti"
+        )
+        states = states.unionByName(kept.select(*STATE_COLUMNS))
+    states.withColumn("bucket", _bucket()).checkpoint(eager=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(path)
+
+
 def stream_device_events(
     spark: SparkSession,
     root: str,
@@ -79,7 +144,7 @@ def stream_device_events(
 ) -> DataFrame:
     """Run the firmware over the beam sample stream; returns the emitted snapshot records."""
     checkpoint, output = stream_paths(spark, "device_events", root)
-    store, events = f"{output}/samples", f"{output}/events"
+    store, events, settled = f"{output}/samples", f"{output}/events", f"{output}/settled"
     signed = loadcell.signed_samples(read_table(spark, root, "load_cell_samples"))
     weights = loadcell.calibrate_weight(loadcell.block_average(signed), loadcell.tare_offset(signed))
     boots = read_table(spark, root, "boots")
@@ -93,7 +158,20 @@ def stream_device_events(
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         stored = session.read.parquet(store).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
         affected = stored.join(touched.select("boot_id"), "boot_id", "left_semi")
-        computed = triggers.trigger_events(beams.sample_scan(affected)).withColumn("bucket", _bucket())
+        newest = session.read.parquet(store).agg(F.max("received_at")).first()[0]
+        horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
+        # Replay each touched boot only after its settled tick, from the state kept there.
+        start = None
+        if table_exists(session, settled):
+            start = session.read.parquet(settled).join(touched.select("boot_id"), "boot_id", "left_semi").drop("bucket")
+            cut = start.select("boot_id", F.col("tick").alias("_settled"))
+            affected = affected.join(cut, "boot_id", "left").where(
+                F.col("_settled").isNull() | (F.col("tick") > F.col("_settled"))
+            ).drop("_settled")
+        scanned = beams.sample_scan(affected, start).checkpoint(eager=True)
+        computed = triggers.trigger_events(scanned, start=start).checkpoint(eager=True)
+        _settle(session, settled, scanned, computed, start, horizon, buckets)
+        computed = computed.withColumn("bucket", _bucket())
         # The events table is bucketed like the store. A touched bucket is rewritten whole: its
         # untouched boots' events as they were, plus the touched boots' recomputed events, plus
         # one marker row so that a bucket left without events is still replaced.
@@ -112,8 +190,6 @@ def stream_device_events(
         merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(events)
-        newest = session.read.parquet(store).agg(F.max("received_at")).first()[0]
-        horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
         final = session.read.parquet(events).where(F.col("kind").isNotNull() & (F.col("sample_ts") <= horizon))
         _emit(session, output, final, weights, boots)
 
