@@ -86,22 +86,20 @@ def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
 
     in_seg = Window.partitionBy("boot_id", "_segment").orderBy("tick")
     running = in_seg.rowsBetween(Window.unboundedPreceding, 0)
-    local = clean.select(
+    lagged = clean.select(
         "*", *[F.lag(f"ir_{k}").over(in_seg).alias(f"_lp_{k}") for k in BOXES]
     ).select(
         "*",
-        *[
-            F.sum(F.when((F.col(f"_lp_{k}") == 1) & (F.col(f"ir_{k}") == 0), 1).otherwise(0))
-            .over(running)
-            .alias(f"_lf_{k}")
-            for k in BOXES
-        ],
+        *[F.when((F.col(f"_lp_{k}") == 1) & (F.col(f"ir_{k}") == 0), 1).otherwise(0).alias(f"_fall_{k}") for k in BOXES],
     )
+    local = lagged.select("*", *[F.sum(f"_fall_{k}").over(running).alias(f"_lf_{k}") for k in BOXES])
 
-    summary = local.groupBy("boot_id", "_segment").agg(
+    # The summary needs only each segment's fall totals, not the running sums, so this branch
+    # stops after the lag.
+    summary = lagged.groupBy("boot_id", "_segment").agg(
         *[F.min_by(f"ir_{k}", "tick").alias(f"_first_{k}") for k in BOXES],
         *[F.max_by(f"ir_{k}", "tick").alias(f"_last_{k}") for k in BOXES],
-        *[F.max(f"_lf_{k}").alias(f"_int_{k}") for k in BOXES],
+        *[F.sum(f"_fall_{k}").alias(f"_int_{k}") for k in BOXES],
     )
     by_seg = Window.partitionBy("boot_id").orderBy("_segment")
     entering = summary.select(
