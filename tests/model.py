@@ -472,3 +472,23 @@ def device_activity(root):
         out[(p["device_id"], p["received_at"].date())][4] += 1
     names = ["samples", "coins", "snapshots", "dispatches", "pushes"]
     return [{"device_id": d, "day": day, **dict(zip(names, v))} for (d, day), v in out.items()]
+
+
+def site_value_rollup(root):
+    """Money and coins held per (city, site), per city and overall, from the KPIs and the register."""
+    register = {d["device_id"]: d for d in rows(root, "devices")}
+    totals = defaultdict(lambda: [0, 0, 0])
+    for k in device_kpis(root):
+        d = register.get(k["device_id"])
+        if d is None:
+            city, site = "unknown", "unknown"
+        else:
+            city = d["city"]
+            site = " ".join((d["site"] or "").split()).lower() or "unknown"
+        for key in (("site", city, site), ("city", city, None), ("all", None, None)):
+            t = totals[key]
+            t[0] += 1
+            t[1] += k["value_total"]
+            t[2] += k["count_total"]
+    return [{"level": l, "city": c, "site": s, "devices": t[0], "value_total": t[1], "count_total": t[2]}
+            for (l, c, s), t in totals.items()]

@@ -177,3 +177,10 @@ def test_scan_and_triggers_resume_from_a_boot_state(spark, dataset, cut):
     assert spark_set(resumed, cols) == spark_set(full.where(F.col("tick") > cut), cols)
     cols = ["boot_id", "tick", "kind", "box", "count", "count_total"]
     assert spark_set(triggers.trigger_events(resumed, start=marks), cols) == spark_set(events.where(F.col("tick") > cut), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_site_value_rollup(spark, dataset):
+    root = data_dir(dataset)
+    cols = ["level", "city", "site", "devices", "value_total", "count_total"]
+    assert spark_set(dashboard.site_value_rollup(spark, root), cols) == as_set(model.site_value_rollup(root), cols)
