@@ -492,3 +492,41 @@ def site_value_rollup(root):
             t[2] += k["count_total"]
     return [{"level": l, "city": c, "site": s, "devices": t[0], "value_total": t[1], "count_total": t[2]}
             for (l, c, s), t in totals.items()]
+
+
+REPAIRED = ["count_total", "count_1", "count_2", "count_3", "weight_1", "weight_2", "weight_3"]
+
+
+def repair_adjustments(root):
+    """Per device and repaired column: rows lifted by the repair and the largest lift."""
+    before = {(r["device_id"], r["seq"]): r for r in clean_snapshots(root)}
+    out = {}
+    for r in repaired(root):
+        original = before[(r["device_id"], r["seq"])]
+        for c in REPAIRED:
+            lifted, largest = out.get((r["device_id"], c), (0, 0.0))
+            lift = float(r[c] - original[c])
+            if lift > 0:
+                lifted, largest = lifted + 1, max(largest, lift)
+            out[(r["device_id"], c)] = (lifted, largest)
+    return [{"device_id": d, "column_name": c, "rows_lifted": n, "max_lift": m} for (d, c), (n, m) in out.items()]
+
+
+def numbered(root, newest_first_order):
+    """Rows numbered per device: ascending (ts, seq) on clean rows, or newest first on repaired rows."""
+    source = repaired(root) if newest_first_order else clean_snapshots(root)
+    by_device = defaultdict(list)
+    for r in source:
+        by_device[r["device_id"]].append(r)
+    out = []
+    for items in by_device.values():
+        if newest_first_order:
+            dated = sorted((r for r in items if r["ts"] is not None), key=lambda r: (r["ts"], r["seq"]), reverse=True)
+            undated = sorted((r for r in items if r["ts"] is None), key=lambda r: r["seq"], reverse=True)
+            ordered = dated + undated
+        else:
+            ordered = sorted(items, key=_order)
+        for pos, r in enumerate(ordered, start=1):
+            out.append({"device_id": r["device_id"], "seq": r["seq"], "ts": r["ts"], "pos": pos,
+                        "value_total": r["value_total"]})
+    return out

@@ -184,3 +184,14 @@ def test_site_value_rollup(spark, dataset):
     root = data_dir(dataset)
     cols = ["level", "city", "site", "devices", "value_total", "count_total"]
     assert spark_set(dashboard.site_value_rollup(spark, root), cols) == as_set(model.site_value_rollup(root), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_repair_adjustments_and_numbering(spark, dataset):
+    root = data_dir(dataset)
+    cols = ["device_id", "column_name", "rows_lifted", "max_lift"]
+    assert spark_set(dashboard.repair_adjustments(spark, root), cols) == as_set(model.repair_adjustments(root), cols)
+    cols = ["device_id", "seq", "ts", "pos"]
+    assert spark_set(dashboard.chronological(spark, root), cols) == as_set(model.numbered(root, False), cols)
+    cols = ["device_id", "seq", "ts", "pos", "value_total"]
+    assert spark_set(dashboard.newest_first(spark, root), cols) == as_set(model.numbered(root, True), cols)
