@@ -530,3 +530,28 @@ def numbered(root, newest_first_order):
             out.append({"device_id": r["device_id"], "seq": r["seq"], "ts": r["ts"], "pos": pos,
                         "value_total": r["value_total"]})
     return out
+
+
+FACES = {1: (50, "50 pesos"), 2: (200, "200 pesos"), 3: (1000, "1000 pesos")}
+
+
+def box_views(root):
+    """Per-box rows of each latest repaired record, with denominations, shares and leaders."""
+    boxes, leaders = [], []
+    for r in latest_record(root):
+        rows_ = [(k, r[f"count_{k}"], r[f"count_{k}"] * FACES[k][0]) for k in (1, 2, 3)]
+        coin_sum = sum(c for _, c, _ in rows_)
+        value_sum = sum(v for _, _, v in rows_)
+        for k, c, v in rows_:
+            boxes.append({
+                "device_id": r["device_id"], "box": k, "coins": c, "value": v,
+                "face_value": FACES[k][0], "name": FACES[k][1], "label": f"Caja {k} ({FACES[k][1]})",
+                "coin_share": c / coin_sum if coin_sum else None,
+                "value_share": v / value_sum if value_sum else None,
+                "total_value": value_sum,
+            })
+        coin_box = min(rows_, key=lambda t: (-t[1], t[0]))
+        value_box = min(rows_, key=lambda t: (-t[2], t[0]))
+        leaders.append({"device_id": r["device_id"], "coin_box": coin_box[0], "max_coins": coin_box[1],
+                        "value_box": value_box[0], "max_value": value_box[2]})
+    return boxes, leaders

@@ -195,3 +195,15 @@ def test_repair_adjustments_and_numbering(spark, dataset):
     assert spark_set(dashboard.chronological(spark, root), cols) == as_set(model.numbered(root, False), cols)
     cols = ["device_id", "seq", "ts", "pos", "value_total"]
     assert spark_set(dashboard.newest_first(spark, root), cols) == as_set(model.numbered(root, True), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_box_views(spark, dataset):
+    root = data_dir(dataset)
+    boxes, leaders = model.box_views(root)
+    cols = ["device_id", "box", "coins", "value", "face_value", "name", "label"]
+    assert spark_set(dashboard.with_denomination(spark, root), cols) == as_set(boxes, cols)
+    cols = ["device_id", "box", "coin_share", "value_share", "total_value"]
+    assert spark_set(dashboard.box_shares(spark, root), cols) == as_set(boxes, cols)
+    cols = ["device_id", "coin_box", "max_coins", "value_box", "max_value"]
+    assert spark_set(dashboard.leading_box(spark, root), cols) == as_set(leaders, cols)
