@@ -555,3 +555,29 @@ def box_views(root):
         leaders.append({"device_id": r["device_id"], "coin_box": coin_box[0], "max_coins": coin_box[1],
                         "value_box": value_box[0], "max_value": value_box[2]})
     return boxes, leaders
+
+
+SERIES = ["count_1", "count_2", "count_3", "value_1", "value_2", "value_3", "value_total", "weight_1", "weight_2", "weight_3"]
+
+
+def history_series(root):
+    """Ten rows per dated repaired row: each plotted series as a double."""
+    return [{"device_id": r["device_id"], "seq": r["seq"], "ts": r["ts"], "metric": m, "value": float(r[m])}
+            for r in repaired(root) if r["ts"] is not None for m in SERIES]
+
+
+def daily_collections(root):
+    """Per device and day: rows, the day's last repaired totals, and the gain over the previous day."""
+    by_day = defaultdict(list)
+    for r in repaired(root):
+        if r["ts"] is not None:
+            by_day[(r["device_id"], r["ts"].date())].append(r)
+    out, previous = [], {}
+    for (device, day) in sorted(by_day):
+        last = max(by_day[(device, day)], key=_order)
+        prev_count, prev_value = previous.get(device, (0, 0))
+        out.append({"device_id": device, "day": day, "records": len(by_day[(device, day)]),
+                    "end_count": last["count_total"], "end_value": last["value_total"],
+                    "coins": max(last["count_total"] - prev_count, 0), "value": max(last["value_total"] - prev_value, 0)})
+        previous[device] = (last["count_total"], last["value_total"])
+    return out

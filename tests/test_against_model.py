@@ -207,3 +207,12 @@ def test_box_views(spark, dataset):
     assert spark_set(dashboard.box_shares(spark, root), cols) == as_set(boxes, cols)
     cols = ["device_id", "coin_box", "max_coins", "value_box", "max_value"]
     assert spark_set(dashboard.leading_box(spark, root), cols) == as_set(leaders, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_history_series_and_daily_collections(spark, dataset):
+    root = data_dir(dataset)
+    cols = ["device_id", "seq", "ts", "metric", "value"]
+    assert spark_set(dashboard.history_series(spark, root), cols) == as_set(model.history_series(root), cols)
+    cols = ["device_id", "day", "records", "end_count", "end_value", "coins", "value"]
+    assert spark_set(dashboard.daily_collections(spark, root), cols) == as_set(model.daily_collections(root), cols)
