@@ -581,3 +581,22 @@ def daily_collections(root):
                     "coins": max(last["count_total"] - prev_count, 0), "value": max(last["value_total"] - prev_value, 0)})
         previous[device] = (last["count_total"], last["value_total"])
     return out
+
+
+def display_text(root):
+    """Display strings of each latest repaired record, and wire and report forms of every time."""
+    measures = [{
+        "device_id": r["device_id"],
+        "value_text": f"${r['value_total']:,} COP",
+        "count_text_total": f"{r['count_total']:,}",
+        "count_text_1": f"{r['count_1']:,}",
+        "count_text_2": f"{r['count_2']:,}",
+        "count_text_3": f"{r['count_3']:,}",
+        "weight_text": format(r["weight_1"], ".2f"),
+    } for r in latest_record(root)]
+    times = [{
+        "device_id": r["device_id"], "seq": r["seq"],
+        "wire_ts": r["ts"].strftime("%Y-%m-%d %H:%M:%S") if r["ts"] else None,
+        "report_ts": r["ts"].strftime("%Y-%m-%d %H:%M") if r["ts"] else "N/A",
+    } for r in clean_snapshots(root)]
+    return measures, times

@@ -216,3 +216,13 @@ def test_history_series_and_daily_collections(spark, dataset):
     assert spark_set(dashboard.history_series(spark, root), cols) == as_set(model.history_series(root), cols)
     cols = ["device_id", "day", "records", "end_count", "end_value", "coins", "value"]
     assert spark_set(dashboard.daily_collections(spark, root), cols) == as_set(model.daily_collections(root), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_display_text(spark, dataset):
+    root = data_dir(dataset)
+    measures, times = model.display_text(root)
+    cols = ["device_id", "value_text", "count_text_total", "count_text_1", "count_text_2", "count_text_3", "weight_text"]
+    assert spark_set(dashboard.format_measures(spark, root), cols) == as_set(measures, cols)
+    cols = ["device_id", "seq", "wire_ts", "report_ts"]
+    assert spark_set(dashboard.format_times(spark, root), cols) == as_set(times, cols)
