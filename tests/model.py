@@ -600,3 +600,29 @@ def display_text(root):
         "report_ts": r["ts"].strftime("%Y-%m-%d %H:%M") if r["ts"] else "N/A",
     } for r in clean_snapshots(root)]
     return measures, times
+
+
+NUMERIC_WIRE = ["conteo_global", "conteo_caja1", "conteo_caja2", "conteo_caja3", "caja1", "caja2", "caja3",
+                "errores_clasificacion"]
+
+
+def snapshot_quality(root):
+    """Per device in the export: rows, pushes, empty pushes, records, coerced cells, undated and alternate spellings."""
+    out = defaultdict(lambda: {"push_rows": 0, "pushes": 0, "empty_pushes": 0, "records": 0, "coerced_cells": 0,
+                               "undated": 0, "alt_spelling": 0})
+    for r in rows(root, "snapshot_pushes"):
+        out[r["device_id"]]["push_rows"] += 1
+    with_records = {p["push_id"] for p, _, _ in records(root)}
+    for p in pushes(root):
+        out[p["device_id"]]["pushes"] += 1
+        if p["push_id"] not in with_records:
+            out[p["device_id"]]["empty_pushes"] += 1
+    kept = {(r["push_id"], r["position"]) for r in clean_snapshots(root)}
+    for p, pos, rec in records(root):
+        d = out[p["device_id"]]
+        d["records"] += 1
+        d["coerced_cells"] += sum(1 for f in NUMERIC_WIRE if rec.get(f) is not None and not _is_numeric(rec[f]))
+        d["undated"] += (p["push_id"], pos) not in kept
+        d["alt_spelling"] += ("Posicion_Carro" in rec and "posicion_carro" not in rec) or (
+            "Movimiento_carro" in rec and "movimiento_carro" not in rec)
+    return [{"device_id": dev, **v} for dev, v in out.items()]

@@ -226,3 +226,10 @@ def test_display_text(spark, dataset):
     assert spark_set(dashboard.format_measures(spark, root), cols) == as_set(measures, cols)
     cols = ["device_id", "seq", "wire_ts", "report_ts"]
     assert spark_set(dashboard.format_times(spark, root), cols) == as_set(times, cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_snapshot_quality_report(spark, dataset):
+    root = data_dir(dataset)
+    cols = ["device_id", "push_rows", "pushes", "empty_pushes", "records", "coerced_cells", "undated", "alt_spelling"]
+    assert spark_set(dashboard.snapshot_quality_report(spark, root), cols) == as_set(model.snapshot_quality(root), cols)
