@@ -626,3 +626,35 @@ def snapshot_quality(root):
         d["alt_spelling"] += ("Posicion_Carro" in rec and "posicion_carro" not in rec) or (
             "Movimiento_carro" in rec and "movimiento_carro" not in rec)
     return [{"device_id": dev, **v} for dev, v in out.items()]
+
+
+# Symbols spoken as words, then symbols removed, in speech text (code points written out).
+SPOKEN = [("❌", "Error:"), ("✅", "Éxito:"), ("\U0001f4a1", "Idea:"), ("⚠️", "Advertencia:"),
+          ("\U0001f4cd", "Posición:")]
+DROPPED = ["\U0001f4ca", "\U0001fa99", "⚖️", "\U0001f527", "\U0001f697", "\U0001f4b0", "\U0001f680", "⚙️"]
+
+
+def question_rows(root):
+    """Each user question with its machine's unrepaired record count and latest money value."""
+    latest, counts = {}, defaultdict(int)
+    for r in clean_snapshots(root):
+        counts[r["device_id"]] += 1
+        if r["device_id"] not in latest or _order(r) > _order(latest[r["device_id"]]):
+            latest[r["device_id"]] = r
+    messages = {}
+    for m in rows(root, "chat_messages"):
+        messages.setdefault((m["conv_id"], m["turn"]), m)
+    out = []
+    for (conv, turn), m in messages.items():
+        text = m["text"]
+        if text is None or m["role"].strip().casefold() != "user":
+            continue
+        for symbol, word in SPOKEN:
+            text = text.replace(symbol, word)
+        for symbol in DROPPED:
+            text = text.replace(symbol, "")
+        device = m["device_id"]
+        out.append({"conv_id": conv, "turn": turn, "device_id": device, "question": text.strip(),
+                    "records": counts.get(device, 0),
+                    "value_total": latest[device]["value_total"] if device in latest else None})
+    return out

@@ -233,3 +233,16 @@ def test_snapshot_quality_report(spark, dataset):
     root = data_dir(dataset)
     cols = ["device_id", "push_rows", "pushes", "empty_pushes", "records", "coerced_cells", "undated", "alt_spelling"]
     assert spark_set(dashboard.snapshot_quality_report(spark, root), cols) == as_set(model.snapshot_quality(root), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_question_context(spark, dataset):
+    from coinstream.plans import assistant
+
+    root = data_dir(dataset)
+    prompts = assistant.question_context(spark, root)
+    cols = ["conv_id", "turn", "device_id", "question", "records", "value_total"]
+    assert spark_set(prompts, cols) == as_set(model.question_rows(root), cols)
+    for row in prompts.select("question", "prompt").collect():
+        assert row["question"] in row["prompt"]
+        assert all(face in row["prompt"] for face in ("50", "200", "1000"))
