@@ -658,3 +658,17 @@ def question_rows(root):
                     "records": counts.get(device, 0),
                     "value_total": latest[device]["value_total"] if device in latest else None})
     return out
+
+
+def coin_gaps(root):
+    """Per box, every gap in seconds between consecutive falls of that box within a boot, sorted."""
+    edges, _ = edges_and_counts(root)
+    by_key = defaultdict(list)
+    for e in edges:
+        if e["direction"] == "fall":
+            by_key[(e["boot_id"], e["box"])].append((e["tick"], e["sample_ts"]))
+    gaps = {1: [], 2: [], 3: []}
+    for (_, box), falls in by_key.items():
+        falls.sort()
+        gaps[box] += [(b[1] - a[1]).total_seconds() for a, b in zip(falls, falls[1:])]
+    return {box: sorted(values) for box, values in gaps.items()}

@@ -246,3 +246,23 @@ def test_question_context(spark, dataset):
     for row in prompts.select("question", "prompt").collect():
         assert row["question"] in row["prompt"]
         assert all(face in row["prompt"] for face in ("50", "200", "1000"))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_coin_gap_quantiles_within_rank_tolerance(spark, dataset):
+    import math
+
+    root = data_dir(dataset)
+    gaps = model.coin_gaps(root)
+    rows = {r["box"]: r for r in firmware.coin_gap_quantiles(spark, root).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    for box, values in gaps.items():
+        n = len(values)
+        assert rows[box]["gaps"] == n
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            got = rows[box][name]
+            if n == 0:
+                assert got is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-6]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
