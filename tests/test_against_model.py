@@ -266,3 +266,24 @@ def test_coin_gap_quantiles_within_rank_tolerance(spark, dataset):
                 continue
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-6]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_approx_active_devices(spark, dataset):
+    from collections import defaultdict
+
+    root = data_dir(dataset)
+    edges, _ = model.edges_and_counts(root)
+    coins, machines = defaultdict(int), defaultdict(set)
+    for e in edges:
+        if e["direction"] == "fall":
+            day = e["sample_ts"].date()
+            coins[day] += 1
+            machines[day].add(e["device_id"])
+    rows = {r["day"]: r for r in firmware.approx_active_devices(spark, root).collect()}
+    assert sorted(rows) == sorted(coins)
+    for day, n in coins.items():
+        assert rows[day]["coins"] == n
+        exact = len(machines[day])
+        assert rows[day]["active_devices"] >= 1
+        assert abs(rows[day]["active_devices"] - exact) <= 0.05 * exact
