@@ -672,3 +672,21 @@ def coin_gaps(root):
         falls.sort()
         gaps[box] += [(b[1] - a[1]).total_seconds() for a, b in zip(falls, falls[1:])]
     return {box: sorted(values) for box, values in gaps.items()}
+
+
+def lowpass(root):
+    """y += 0.1 (x - y) over each boot's good samples from 24 on, seeded by the mean of good samples 1 to 3."""
+    by_boot = defaultdict(dict)
+    for (boot, no), (_, value) in signed_samples(root).items():
+        by_boot[boot][no] = value
+    out = []
+    for boot, samples in by_boot.items():
+        seed = [samples[n] for n in (1, 2, 3) if samples.get(n) is not None]
+        y = sum(seed) / len(seed) if seed else None
+        for no in sorted(samples):
+            x = samples[no]
+            if no < 24 or x is None:
+                continue
+            y = float(x) if y is None else y + 0.1 * (x - y)
+            out.append({"boot_id": boot, "sample_no": no, "filtered": y})
+    return out

@@ -287,3 +287,10 @@ def test_approx_active_devices(spark, dataset):
         exact = len(machines[day])
         assert rows[day]["active_devices"] >= 1
         assert abs(rows[day]["active_devices"] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_lowpass(spark, dataset):
+    root = data_dir(dataset)
+    cols = ["boot_id", "sample_no", "filtered"]
+    assert spark_set(firmware.lowpass(spark, root), cols) == as_set(model.lowpass(root), cols)
