@@ -294,3 +294,26 @@ def test_lowpass(spark, dataset):
     root = data_dir(dataset)
     cols = ["boot_id", "sample_no", "filtered"]
     assert spark_set(firmware.lowpass(spark, root), cols) == as_set(model.lowpass(root), cols)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_track_outcome_summary(spark, dataset):
+    from collections import defaultdict
+
+    root = data_dir(dataset)
+    _, _, outcomes = model.trajectories(root)
+    per_track = defaultdict(lambda: {"runs": 0, "laps": 0, "ends": 0, "timeouts": 0, "opens": 0, "_done": []})
+    plural = {"lap": "laps", "end": "ends", "timeout": "timeouts", "open": "opens"}
+    for o in outcomes:
+        t = per_track[o["track_id"]]
+        t["runs"] += 1
+        t[plural[o["outcome"]]] += 1
+        if o["outcome"] in ("lap", "end"):
+            t["_done"].append(o["elapsed_s"])
+    expected = [
+        {"track_id": track, **{k: v for k, v in t.items() if k != "_done"},
+         "mean_elapsed": sum(t["_done"]) / len(t["_done"]) if t["_done"] else None}
+        for track, t in per_track.items()
+    ]
+    cols = ["track_id", "runs", "laps", "ends", "timeouts", "opens", "mean_elapsed"]
+    assert spark_set(carts.track_outcome_summary(spark, root), cols) == as_set(expected, cols)
