@@ -7,11 +7,14 @@ own; on a cluster a missing setting is an error, because a machine-local folder
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,7 +41,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -64,6 +68,38 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([ensure_checkpoint_dir(spark), "coinstream", *parts])
 
 
+_run = uuid4().hex
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared work folder and return the written table.
+
+    Later steps read the files instead of recomputing the plan, also after the loss of an executor,
+    and Spark knows their size when it picks a join. The folder of this run is removed when the
+    Python process ends.
+    """
+    spark = df.sparkSession
+    folder = work_path(spark, "scratch", _run)
+    if folder not in _scratch_folders:
+        _scratch_folders.add(folder)
+        atexit.register(_remove, spark, folder)
+    path = f"{folder}/{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+_scratch_folders: set[str] = set()
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+    except (Py4JError, AttributeError, OSError):
+        pass  # the JVM ended first; the folder's name keeps it apart from later runs
+
+
 def input_tag(root: str) -> str:
     """A short stable tag for an input folder, so outputs of different inputs never collide."""
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
