@@ -12,17 +12,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from coinstream.tasks import ship_module
+
 #: Rows are handled together until their texts reach this many bytes. One longer text is a chunk
 #: of its own, so memory is bounded by this figure or by the longest text.
 CHUNK_BYTES = 1 << 20
 
+ship_module(__name__)
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offset at which each row starts; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """The bytes of a string or binary column and the offset at which each row starts; null counts as empty."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = pc.fill_null(column.cast(pa.large_binary() if binary else pa.large_string()), b"" if binary else "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(column) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
@@ -56,6 +61,11 @@ class Hasher:
             self._powers = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _MULTIPLIER, np.uint64)])
             self._inverses = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, inverse, np.uint64)])
 
+    def inverses(self, size: int) -> np.ndarray:
+        """Factors that turn differences of running sums into hashes that do not depend on the place."""
+        self._grow(size)
+        return self._inverses[:size]
+
     def sums(self, data: np.ndarray) -> np.ndarray:
         """Running sums for ``substring``; position i holds the sum of the bytes before i."""
         self._grow(len(data) + 1)

@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words, run_hashes
+from coinstream.tasks import ship_module
 
 WINDOW_WORDS = 10
 RARITY_SLOTS = 1 << 16
 FILTER_BITS = 1 << 23
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-work.ship(__name__)
+ship_module(__name__)
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     """The distinct windows of all items: their text, number of words and the items they occur in."""
@@ -162,7 +163,7 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all of their columns."""
-    found = find_contamination(documents, benchmark).where("contaminated").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    found = work.stored(find_contamination(documents, benchmark).where("contaminated").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
     same = F.col("_id").eqNullSafe(documents["doc_id"]) & (F.col("_hash") == F.xxhash64(documents["text"]))
     return documents.join(found, same, "left_anti")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words
 from coinstream.llm.labelled import fold, labelled_sample, prior_shift
+from coinstream.tasks import ship_module
 
 PASSAGE_BYTES = 512
 HIDDEN = 24
@@ -26,7 +27,7 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 GOOD_SCORE = 0.3
 FEATURES = 128 + 4
 
-work.ship(__name__)
+ship_module(__name__)
 
 
 def _passages(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +156,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (fold(FOLDS) == HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
-def drop_poor_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least GOOD_SCORE, with all of their columns."""
-    model = train(documents, labels)
+def drop_poor_documents(documents: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least GOOD_SCORE, with all of their columns.
+
+    The classifier learns from the labelled ones among the examples (doc_id, text).
+    """
+    model = train(examples, labels)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()

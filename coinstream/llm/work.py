@@ -1,12 +1,15 @@
-"""Helpers that the text jobs share: stored intermediate tables and code shipped to tasks."""
+"""Helpers that the text jobs share: reading, stored intermediate tables, filters and code shipped to tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstream.session import ensure_checkpoint_dir
+from coinstream.session import scratch_table as stored
 from coinstream.tasks import ship_module
 
 
@@ -14,13 +17,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there, so that every later branch
-    reads the same rows and a lost executor costs no recomputation."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def bit_map(df: DataFrame, column: str, bits: int) -> np.ndarray:
     """A map of fixed size with a bit set for every value of a long column, taken modulo ``bits``.
 
@@ -41,7 +37,18 @@ def unpacked(bits: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits, bitorder="little").astype(bool)
 
 
-def ship(*modules: str) -> None:
-    """Send the code of these modules with the tasks; workers then need no copy of this package."""
-    for name in ("coinstream.llm.arrow_text", "coinstream.llm.work", *modules):
-        ship_module(name)
+def rows_in_map(df: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
+    """The rows whose long column hits a bit of the map, and so all whose value is in it."""
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = unpacked(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(flags[batch.column(column).to_numpy(zero_copy_only=False) % len(flags)]))
+
+    return df.mapInArrow(keep, df.schema)
+
+
+ship_module(__name__)
+
+__all__ = ["bit_map", "read", "rows_in_map", "stored", "unpacked"]
