@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinstream.session import scratch_table
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -118,10 +120,11 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str | Column], name:
     The rows are range-partitioned on (keys, order), so the sampled range boundaries cut even a
     single dominant key into many partitions. Each partition numbers its rows in sorted order;
     a small per-(key, partition) count table, carried forward per key, supplies the offset of
-    every partition.
+    every partition. Rows and counts read the same stored table: range boundaries are sampled
+    anew for every exchange, so two plans of it would not agree on who numbers which row.
     """
     sort_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (
+    ranged = scratch_table(
         df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
