@@ -15,7 +15,7 @@ from coinstream.functions.numeric import coerce_count, coerce_double, is_numeric
 from coinstream.functions.timefmt import parse_wire_time
 from coinstream.operators.scan import number_rows
 from coinstream.session import ensure_checkpoint_dir
-from coinstream.sources.snapshot_export import CART_FIELD_ALTERNATES, extract_records
+from coinstream.sources.snapshot_export import CART_FIELD_ALTERNATES, STRICT_JSON, extract_records
 
 # Box number -> coin face value in pesos and its name, for boxes 1 to 3.
 DENOMINATIONS = [(1, 50, "50 pesos"), (2, 200, "200 pesos"), (3, 1000, "1000 pesos")]
@@ -39,7 +39,6 @@ NUMERIC_FIELDS = COUNT_FIELDS + MEASURE_FIELDS
 TIME_FIELD = "fecha_hora_recoleccion"
 EXPECTED_FIELDS = [w for w, _ in COUNT_FIELDS] + [w for w, _ in MEASURE_FIELDS] + [TIME_FIELD]
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def _field(name: str) -> Column:
@@ -108,24 +107,13 @@ def parse_event_time(records: DataFrame) -> DataFrame:
     )
 
 
-def cart_position(fields: Column) -> Column:
-    """The integer cart position, from the wire name or else the alternate spelling."""
+def _cart_field(record: Column, name: str, kind: str) -> Column:
+    """A cart field of the record's JSON text, from the wire name or else the alternate spelling.
 
-    def as_int(name: str) -> Column:
-        text = fields.getItem(name)
-        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
-
-    return F.coalesce(as_int("posicion_carro"), as_int(CART_FIELD_ALTERNATES["posicion_carro"]))
-
-
-def cart_moving(fields: Column) -> Column:
-    """The boolean cart-moving flag, from the wire name or else the alternate spelling."""
-
-    def as_bool(name: str) -> Column:
-        text = fields.getItem(name)
-        return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
-
-    return F.coalesce(as_bool("movimiento_carro"), as_bool(CART_FIELD_ALTERNATES["movimiento_carro"]))
+    Read with its type, so that text such as "true" or "2" is not taken for a boolean or a number.
+    """
+    spellings = (name, CART_FIELD_ALTERNATES[name])
+    return F.coalesce(*[F.from_json(record, f"{s} {kind}", STRICT_JSON)[s] for s in spellings])
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -139,8 +127,8 @@ def typed_records(records: DataFrame) -> DataFrame:
         F.map_contains_key(fields, TIME_FIELD).alias("has_time_key"),
         *[coerce_count(_field(w)).alias(c) for w, c in COUNT_FIELDS],
         *[coerce_double(_field(w)).alias(c) for w, c in MEASURE_FIELDS],
-        cart_position(fields).alias("cart_position"),
-        cart_moving(fields).alias("cart_moving"),
+        _cart_field(F.col("record"), "posicion_carro", "int").alias("cart_position"),
+        _cart_field(F.col("record"), "movimiento_carro", "boolean").alias("cart_moving"),
     )
 
 

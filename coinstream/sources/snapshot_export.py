@@ -54,15 +54,21 @@ def _as_field_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", STRICT_JSON)
 
 
+def _element_types(text: Column) -> Column:
+    values = F.from_json(text, "array<variant>", STRICT_JSON)
+    return F.transform(values, lambda v: F.call_function("schema_of_variant", v))
+
+
 def classify_body(body: Column) -> Column:
     """The JSON type of a whole body: object, array, string, number, boolean, null, invalid or missing.
 
-    A body is valid when wrapping it in brackets parses as an array of exactly one element: that
-    rejects trailing text after a complete value, which a lenient parser would ignore.
+    A lenient parser ignores text after a complete value. A body is valid when it parses as the one
+    element of an array and as the one value of an object: no trailing text can close both.
     """
     trimmed = F.btrim(body, F.lit(_JSON_SPACE))
     single = _as_string_array(F.concat(F.lit("["), body, F.lit("]")))
-    valid = single.isNotNull() & (F.size(single) == 1)
+    member = _as_field_map(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    valid = single.isNotNull() & (F.size(single) == 1) & member.isNotNull() & (F.size(member) == 1)
     first = F.substring(trimmed, 1, 1)
     return (
         F.when(body.isNull(), F.lit("missing"))
@@ -119,9 +125,16 @@ def extract_records(pushes: DataFrame, unique: bool = False) -> DataFrame:
         F.when(F.col("kind") == "object", F.array(F.col("body")))
         .otherwise(_as_string_array(F.col("body")))
         .alias("items"),
+        F.when(F.col("kind") == "array", _element_types(F.col("body"))).alias("types"),
+    )
+    items = nodes.select(
+        "device_id", "push_id", "received_at", "types", F.posexplode("items").alias("position", "item")
     )
-    items = nodes.select("device_id", "push_id", "received_at", F.posexplode("items").alias("position", "item"))
-    records = items.where(F.substring(F.btrim("item", F.lit(_JSON_SPACE)), 1, 1) == "{")
+    # A string element can hold the text of an object; its JSON type tells them apart. Bodies with
+    # repeated keys have no types and are judged by their text.
+    looks_like_object = F.substring(F.btrim("item", F.lit(_JSON_SPACE)), 1, 1) == "{"
+    is_object = F.get("types", F.col("position")).startswith("OBJECT")
+    records = items.where(looks_like_object & F.coalesce(is_object, F.lit(True)))
     return records.select(
         "device_id",
         "push_id",
