@@ -1,24 +1,19 @@
 """Firmware events (cart dispatches and snapshot records) emitted continuously from beam samples.
 
-Samples arrive out of tick order, repeated and hours late, yet every event must be emitted once
-and never retracted. Each micro-batch:
+Samples arrive out of tick order, repeated and late without limit, yet once they are consumed the
+sinks must hold exactly the events of a replay of the whole log. Each micro-batch:
 
 1. appends its raw rows to a sample store bucketed by boot (this batch's partitions are
    overwritten, so a replayed batch is idempotent);
-2. replays the firmware for the boots it touched, each from its settled state (levels, counts
-   and marks at the last tick no allowed-late sample can change) over the samples after it,
-   advances those states, and rewrites
-   the hash buckets of the computed-events table that hold those boots (a bounded number of
-   folders, however many boots the fleet has);
-3. emits the computed events that are final and not yet emitted. An event is final once its
-   sample time is older than the newest arrival minus ``allowed_lateness``: with arrivals at
-   most that late, no earlier sample of its boot can still come.
-
-Only final events reach the sinks (snapshot records, wire bodies and cart commands), so nothing
-emitted is ever retracted when late samples come in after a stop and restart. The job returns
-the emitted records together with the provisional records of events computed from everything
-seen so far but not yet final; once the whole log is consumed that is the full replay. Sinks are
-keyed appends, so a restart emits nothing twice.
+2. replays the firmware for the boots it touched. A boot has a settled state, its levels, counts
+   and marks at a tick some hours back. Samples after that tick are replayed from the state; an
+   older sample makes the boot start over from its first tick. No sample is too late to count;
+   how far back states are kept only decides how much is replayed;
+3. replaces the boots' events after the tick that their replay began from, in the tables of
+   events, snapshots, wire bodies, dispatches and cart commands. Events that a late sample changes
+   are thereby corrected in the sinks, and a repeated micro-batch writes the same rows again.
+
+Tables are bucketed by boot, so a micro-batch rewrites a bounded number of folders.
 """
 
 from __future__ import annotations
@@ -27,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinstream.operators import beams, loadcell, triggers
-from coinstream.plans.firmware import dispatch_commands, snapshot_bodies
-from coinstream.sources.sinks import append_new, table_exists
+from coinstream.plans.firmware import snapshot_bodies
+from coinstream.session import scratch_table
+from coinstream.sources.sinks import table_exists
 from coinstream.sources.tables import read_table, read_table_stream
 from coinstream.streaming.runner import run_available, stream_paths
 
-DEFAULT_ALLOWED_LATENESS_S = 6 * 3600
+SETTLE_AFTER_S = 6 * 3600
 STORE_BUCKETS = 64
 RECORD_COLUMNS = [
     "device_id", "boot_id", "tick", "ts", "count_total", "count_1", "count_2", "count_3",
@@ -44,33 +40,27 @@ def _bucket():
     return F.pmod(F.xxhash64("boot_id"), F.lit(STORE_BUCKETS)).cast("int")
 
 
-def _not_emitted(spark: SparkSession, output: str, events: DataFrame) -> DataFrame:
-    if not table_exists(spark, f"{output}/emitted"):
-        return events
-    done = spark.read.parquet(f"{output}/emitted").select("boot_id", "tick", "kind")
-    return events.join(done, ["boot_id", "tick", "kind"], "left_anti")
+def _replace(spark: SparkSession, path: str, fresh: DataFrame, begun: DataFrame, buckets: list[int]) -> None:
+    """Put ``fresh`` in place of what the replayed boots had after the tick their replay began from.
 
-
-def _records(spark: SparkSession, output: str, events: DataFrame, weights: DataFrame, boots: DataFrame) -> DataFrame:
-    """Snapshot records of the snapshot firings among ``events``."""
-    snaps = triggers.snapshot_trigger(events)
-    # Cart fields come from a dispatch on the same tick, which is final together with the snapshot.
-    all_dispatches = triggers.dispatch_trigger(spark.read.parquet(f"{output}/events"))
-    ticks = snaps.select("device_id", "boot_id", "tick")
-    return triggers.assemble_snapshots(
-        snaps, all_dispatches, loadcell.hold_weight(ticks, weights), beams.stamp_ticks(ticks, boots)
-    ).select(*RECORD_COLUMNS)
+    ``begun`` has a boot_id and that tick (null: from the start) for each of them. A row without a
+    boot for each bucket replaces it even when no event is left in it.
+    """
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    merged = fresh.withColumn("bucket", _bucket()).unionByName(markers, allowMissingColumns=True)
+    if table_exists(spark, path):
+        old = spark.read.schema(merged.schema).parquet(path).where(F.col("bucket").isin(buckets) & F.col("boot_id").isNotNull())
+        replayed = begun.select("boot_id", F.coalesce("_from", F.lit(-1)).alias("_from"))
+        kept = old.join(replayed, "boot_id", "left").where(F.col("_from").isNull() | (F.col("tick") <= F.col("_from")))
+        merged = merged.unionByName(kept.select(*merged.columns))
+    # Stored first: the write replaces the very partitions that it reads.
+    scratch_table(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def _emit(spark: SparkSession, output: str, final: DataFrame, weights: DataFrame, boots: DataFrame) -> None:
-    """Append final events not yet emitted: records, wire bodies and cart commands."""
-    final = _not_emitted(spark, output, final).checkpoint(eager=True)
-    dispatches = triggers.dispatch_trigger(final)
-    records = _records(spark, output, final, weights, boots)
-    append_new(records, f"{output}/snapshots", ["boot_id", "tick"])
-    append_new(snapshot_bodies(records), f"{output}/snapshot_bodies", ["boot_id", "tick"], partition_by=["day"])
-    append_new(dispatches, f"{output}/dispatches", ["boot_id", "tick"])
-    append_new(final.select("boot_id", "tick", "kind"), f"{output}/emitted", ["boot_id", "tick", "kind"])
+def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the tables that the stream keeps: snapshots, snapshot_bodies, dispatches or commands."""
+    _, output = stream_paths(spark, "device_events", root)
+    return spark.read.parquet(f"{output}/{name}").where("boot_id is not null").drop("bucket")
 
 
 STATE_COLUMNS = [
@@ -90,9 +80,8 @@ def _settle(
 ) -> None:
     """Advance each replayed boot's settled state to its last tick older than the horizon.
 
-    A boot settles up to the tick before its first sample newer than the horizon: with
-    arrivals no later than the allowed lateness, nothing at or before that tick can still
-    change. The state there is the tick's levels and counts and the marks after it, which the
+    A boot settles up to the tick before its first sample newer than the horizon, as few samples
+    arrive later than that; one that does makes the boot start over. The state there is the tick's levels and counts and the marks after it, which the
     next replay of the boot starts from. States live in the store's hash buckets; the touched
     buckets are rewritten with the other boots' states as they were.
     """
@@ -131,20 +120,19 @@ def _settle(
             new_states.select("boot_id"), "boot_id", "left_anti"
         )
         states = states.unionByName(kept.select(*STATE_COLUMNS))
-    states.withColumn("bucket", _bucket()).checkpoint(eager=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("bucket").parquet(path)
+    states = states.withColumn("bucket", _bucket())
+    scratch_table(states).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def stream_device_events(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
-    allowed_lateness_s: int = DEFAULT_ALLOWED_LATENESS_S,
+    settle_after_s: int = SETTLE_AFTER_S,
 ) -> DataFrame:
-    """Run the firmware over the beam sample stream; returns the emitted snapshot records."""
+    """Run the firmware over the beam sample stream; returns the rows of the snapshot sink."""
     checkpoint, output = stream_paths(spark, "device_events", root)
-    store, events, settled = f"{output}/samples", f"{output}/events", f"{output}/settled"
+    store, settled = f"{output}/samples", f"{output}/settled"
     signed = loadcell.signed_samples(read_table(spark, root, "load_cell_samples"))
     weights = loadcell.calibrate_weight(loadcell.block_average(signed), loadcell.tare_offset(signed))
     boots = read_table(spark, root, "boots")
@@ -159,51 +147,33 @@ def stream_device_events(
         stored = session.read.parquet(store).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
         affected = stored.join(touched.select("boot_id"), "boot_id", "left_semi")
         newest = session.read.parquet(store).agg(F.max("received_at")).first()[0]
-        horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(allowed_lateness_s))
+        horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(settle_after_s))
         # Replay each touched boot only after its settled tick, from the state kept there.
+        arrived = batch.groupBy("boot_id").agg(F.min("tick").alias("_oldest"))
         start = None
+        begun = arrived.select("boot_id", F.lit(None).cast("long").alias("_from"))
         if table_exists(session, settled):
-            start = session.read.parquet(settled).join(touched.select("boot_id"), "boot_id", "left_semi").drop("bucket")
-            cut = start.select("boot_id", F.col("tick").alias("_settled"))
-            affected = affected.join(cut, "boot_id", "left").where(
-                F.col("_settled").isNull() | (F.col("tick") > F.col("_settled"))
-            ).drop("_settled")
-        scanned = beams.sample_scan(affected, start).checkpoint(eager=True)
-        computed = triggers.trigger_events(scanned, start=start).checkpoint(eager=True)
+            start = scratch_table(
+                session.read.parquet(settled).join(arrived, "boot_id").where(F.col("_oldest") > F.col("tick")).drop("bucket", "_oldest"))
+            begun = arrived.join(start.select("boot_id", F.col("tick").alias("_from")), "boot_id", "left").select("boot_id", "_from")
+            affected = affected.join(begun, "boot_id").where(F.col("_from").isNull() | (F.col("tick") > F.col("_from"))).drop("_from")
+        scanned = scratch_table(beams.sample_scan(affected, start))
+        computed = scratch_table(triggers.trigger_events(scanned, start=start))
         _settle(session, settled, scanned, computed, start, horizon, buckets)
-        computed = computed.withColumn("bucket", _bucket())
-        # The events table is bucketed like the store. A touched bucket is rewritten whole: its
-        # untouched boots' events as they were, plus the touched boots' recomputed events, plus
-        # one marker row so that a bucket left without events is still replaced.
-        markers = touched.select("bucket").distinct().select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in triggers.EVENT_SCHEMA.fields], "bucket"
-        )
-        merged = computed.unionByName(markers)
-        if table_exists(session, events):
-            kept = (
-                session.read.parquet(events)
-                .where(F.col("bucket").isin(buckets) & F.col("kind").isNotNull())
-                .join(touched.select("boot_id"), "boot_id", "left_anti")
-            )
-            merged = merged.unionByName(kept.select(*merged.columns))
-        # Cut the lineage first: the write replaces the very partitions it reads.
-        merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(events)
-        final = session.read.parquet(events).where(F.col("kind").isNotNull() & (F.col("sample_ts") <= horizon))
-        _emit(session, output, final, weights, boots)
+        snaps, dispatches = triggers.snapshot_trigger(computed), triggers.dispatch_trigger(computed)
+        ticks = snaps.select("device_id", "boot_id", "tick")
+        records = scratch_table(triggers.assemble_snapshots(
+            snaps, dispatches, loadcell.hold_weight(ticks, weights), beams.stamp_ticks(ticks, boots)).select(*RECORD_COLUMNS))
+        commands = dispatches.select(
+            "device_id", "boot_id", "tick", F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"))
+        for name, fresh in (("snapshots", records), ("snapshot_bodies", snapshot_bodies(records)), ("dispatches", dispatches), ("commands", commands)):
+            _replace(session, f"{output}/{name}", fresh, begun, buckets)
 
     samples = read_table_stream(spark, root, "beam_samples", max_files_per_trigger)
     run_available(samples.writeStream.foreachBatch(update), checkpoint, "stream_device_events")
-    if not table_exists(spark, events):
-        return _empty_records(spark)
-    # Events computed from everything seen so far but not final yet: shown, never emitted.
-    pending = _not_emitted(spark, output, spark.read.parquet(events).where(F.col("kind").isNotNull()))
-    provisional = _records(spark, output, pending, weights, boots)
     if not table_exists(spark, f"{output}/snapshots"):
-        return provisional
-    emitted = spark.read.parquet(f"{output}/snapshots").select(*RECORD_COLUMNS)
-    return emitted.unionByName(provisional)
+        return _empty_records(spark)
+    return read_sink(spark, root, "snapshots").select(*RECORD_COLUMNS)
 
 
 def _empty_records(spark: SparkSession) -> DataFrame:
@@ -213,9 +183,3 @@ def _empty_records(spark: SparkSession) -> DataFrame:
         "count_2 bigint, count_3 bigint, weight_1 double, weight_2 double, weight_3 double, errors bigint, "
         "cart_position int, cart_moving boolean",
     )
-
-
-def emitted_commands(spark: SparkSession, root: str) -> DataFrame:
-    """The cart commands for the dispatches the stream emitted, numbered as the batch job does."""
-    _, output = stream_paths(spark, "device_events", root)
-    return dispatch_commands(spark.read.parquet(f"{output}/dispatches"), read_table(spark, root, "boots"))

@@ -51,16 +51,6 @@ def _run_in_two_legs(spark, source: str, streamed: str, job, **options):
     return job(spark, root, max_files_per_trigger=1, **options), root
 
 
-def _arrival_lateness_s(source: str) -> int:
-    """How far, in file order, a sample's time lies behind the newest arrival before it."""
-    table = pq.read_table(os.path.join(source, "beam_samples.parquet"), columns=["sample_ts", "received_at"])
-    newest, worst = None, 0.0
-    for sampled, received in zip(table.column("sample_ts").to_pylist(), table.column("received_at").to_pylist()):
-        newest = received if newest is None else max(newest, received)
-        worst = max(worst, (newest - sampled).total_seconds())
-    return int(worst) + 1
-
-
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_stream_kpis_equal_device_kpis(spark, dataset):
     source = data_dir(dataset)
@@ -99,19 +89,15 @@ def test_stream_hourly_arrivals_equal_batch(spark, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_stream_device_events_equal_replay(spark, dataset):
-    """Emitted records are never retracted; with everything consumed the view is the full replay.
-
-    The no-retraction promise holds for arrivals within the allowed lateness, so the bound is
-    taken from the data: the odd copy stores rows hundreds of hours out of arrival order.
-    """
+    """With default settings and samples of any lateness, the sinks end up with the full replay."""
     source = data_dir(dataset)
-    lateness = max(device_events.DEFAULT_ALLOWED_LATENESS_S, _arrival_lateness_s(source))
-    result, root = _run_in_two_legs(
-        spark, source, "beam_samples", device_events.stream_device_events, allowed_lateness_s=lateness
-    )
+    result, root = _run_in_two_legs(spark, source, "beam_samples", device_events.stream_device_events)
     expected = firmware.assemble_snapshots(spark, source)
     assert result.count() == expected.count()
     assert spark_set(result, result.columns) == spark_set(expected, result.columns)
-    _, output = device_events.stream_paths(spark, "device_events", root)
-    sunk = spark.read.parquet(f"{output}/snapshots")
-    assert sunk.join(expected, result.columns, "left_anti").count() == 0
+    dispatches = firmware.dispatch_trigger(spark, source)
+    sunk = device_events.read_sink(spark, root, "dispatches")
+    assert spark_set(sunk, dispatches.columns) == spark_set(dispatches, dispatches.columns)
+    commands = device_events.read_sink(spark, root, "commands")
+    expected = firmware.append_commands(spark, source)
+    assert spark_set(commands, ["device_id", "payload"]) == spark_set(expected, ["device_id", "payload"])
