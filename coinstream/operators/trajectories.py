@@ -29,8 +29,6 @@ OPEN_TRACKS = (2, 3)
 # Defaults for a run whose track is missing from the track table.
 UNKNOWN_TRACK_NAME = "Pista Desconocida"
 UNKNOWN_TRACK_LIMIT_S = 180
-# The track table is a small fixed dimension shipped to every task; refuse anything larger.
-MAX_TRACKS = 10_000
 
 
 def unique_poses(poses: DataFrame) -> DataFrame:
@@ -43,9 +41,7 @@ def with_track(poses: DataFrame, tracks: DataFrame) -> DataFrame:
     runs = unique_poses(poses).groupBy("run_id").agg(
         F.min_by(F.struct("device_id", "track_id"), F.col("step")).alias("first")
     )
-    dim = F.broadcast(
-        tracks.select("track_id", "name", "limit_s", F.size("waypoints").cast("int").alias("n_points"))
-    )
+    dim = tracks.select("track_id", "name", "limit_s", F.size("waypoints").cast("int").alias("n_points"))
     joined = runs.select("run_id", F.col("first.device_id").alias("device_id"), F.col("first.track_id").alias("track_id")).join(
         dim, "track_id", "left"
     )
@@ -77,15 +73,12 @@ FOLD_SCHEMA = T.StructType([
 
 
 def _wrap(angle: float) -> float:
-    while angle > math.pi:
-        angle -= 2 * math.pi
-    while angle < -math.pi:
-        angle += 2 * math.pi
-    return angle
+    """The same direction between -pi and pi; an infinite or missing angle has none."""
+    return math.remainder(angle, math.tau) if math.isfinite(angle) else math.nan
 
 
-def _make_fold(waypoints: dict[int, list[tuple[float, float]]]):
-    """The per-partition fold over poses sorted by (run_id, step), for the given track polylines."""
+def _make_fold():
+    """The per-partition fold over poses sorted by (run_id, step); a run's first row has its waypoints."""
 
     def fold(batches):
         import pandas as pd
@@ -97,17 +90,17 @@ def _make_fold(waypoints: dict[int, list[tuple[float, float]]]):
         points = None
         for batch in batches:
             out = []
-            for run_id, step, track_id, x, y, yaw in zip(
+            for run_id, step, waypoints, x, y, yaw in zip(
                 batch["run_id"].tolist(),
                 batch["step"].tolist(),
-                batch["track_id"].tolist(),
+                batch["waypoints"].tolist(),
                 batch["x"].tolist(),
                 batch["y"].tolist(),
                 batch["yaw"].tolist(),
             ):
                 if run_id != run:
                     run, target, anchor, counter = run_id, 0, (0.0, 0.0), 0
-                    points = waypoints.get(track_id)
+                    points = None if waypoints is None else [(p["x"], p["y"]) for p in waypoints]
                 if math.hypot(x - anchor[0], y - anchor[1]) < STALL_RADIUS:
                     counter += 1
                 else:
@@ -133,26 +126,19 @@ def _make_fold(waypoints: dict[int, list[tuple[float, float]]]):
     return fold
 
 
-def _polylines(tracks: DataFrame) -> dict[int, list[tuple[float, float]]]:
-    """The track dimension as plain polylines; it is a handful of rows, checked before shipping."""
-    small = tracks.select("track_id", "waypoints").limit(MAX_TRACKS + 1).collect()
-    if len(small) > MAX_TRACKS:
-        raise ValueError(f"track table has more than {MAX_TRACKS} rows; it is meant to be a small dimension")
-    return {r["track_id"]: [(p["x"], p["y"]) for p in (r["waypoints"] or [])] for r in small}
-
-
 def progress_fold(poses: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per pose: waypoint progress, distance and heading error (known tracks only) and stall flag.
 
     A run's track is the track of its first step.
     """
     unique = unique_poses(poses)
-    run_track = unique.groupBy("run_id").agg(F.min_by("track_id", F.col("step")).alias("_track"))
-    rows = unique.join(run_track, "run_id").select(
-        "run_id", "step", F.col("_track").alias("track_id"), "x", "y", "yaw"
+    run_track = unique.groupBy("run_id").agg(F.min_by("track_id", F.col("step")).alias("track_id"), F.min("step").alias("_begin"))
+    lines = run_track.join(tracks.select("track_id", "waypoints"), "track_id", "left").drop("track_id")
+    rows = unique.join(lines, "run_id").select(
+        "run_id", "step", F.when(F.col("step") == F.col("_begin"), F.col("waypoints")).alias("waypoints"), "x", "y", "yaw"
     )
     ordered = rows.repartition("run_id").sortWithinPartitions("run_id", "step")
-    return ordered.mapInPandas(_make_fold(_polylines(tracks)), FOLD_SCHEMA)
+    return ordered.mapInPandas(_make_fold(), FOLD_SCHEMA)
 
 
 def waypoint_progress(fold: DataFrame) -> DataFrame:
@@ -173,13 +159,7 @@ def detect_stalls(fold: DataFrame, poses: DataFrame) -> DataFrame:
 def run_outcomes(fold: DataFrame, poses: DataFrame, tracks: DataFrame) -> DataFrame:
     """How each run ended (timeout, lap, end or open) and at which step, checked per pose in order."""
     runs = with_track(poses, tracks)
-    dims = F.broadcast(
-        tracks.select(
-            "track_id",
-            F.element_at("waypoints", 1).alias("_first"),
-            F.element_at("waypoints", -1).alias("_last"),
-        )
-    )
+    dims = tracks.select("track_id", F.get("waypoints", F.lit(0)).alias("_first"), F.try_element_at("waypoints", F.lit(-1)).alias("_last"))
     per_pose = (
         unique_poses(poses)
         .select("run_id", "step", "elapsed_s", "x", "y")
