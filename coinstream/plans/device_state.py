@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstream.operators.cleaning import FACE_VALUES, typed_records
+from coinstream.operators.cleaning import typed_records, value_columns
 from coinstream.session import input_tag, work_path
 from coinstream.sources.sinks import append_new, table_exists
 from coinstream.sources.snapshot_export import extract_records
@@ -46,9 +46,6 @@ def state_from_records(records: DataFrame) -> DataFrame:
         F.max_by(F.struct("ts", "push_id", "errors", "cart_position", "cart_moving"), last).alias("_last"),
         *[F.max(c).alias(c) for c in ("count_total", "count_1", "count_2", "count_3")],
     )
-    value = (
-        F.col("count_1") * F.lit(FACE_VALUES[1]) + F.col("count_2") * F.lit(FACE_VALUES[2]) + F.col("count_3") * F.lit(FACE_VALUES[3])
-    )
     return agg.select(
         "device_id",
         "records",
@@ -58,7 +55,7 @@ def state_from_records(records: DataFrame) -> DataFrame:
         "count_1",
         "count_2",
         "count_3",
-        value.cast("long").alias("value_total"),
+        value_columns()[-1],
         F.col("_last.errors").alias("errors"),
         F.col("_last.cart_position").alias("cart_position"),
         F.col("_last.cart_moving").alias("cart_moving"),
@@ -76,14 +73,16 @@ def merge_batch(pushes: DataFrame, folder: str) -> None:
         return
     stored = spark.read.parquet(store).where(F.col("bucket").isin(buckets))
     fresh = state_from_records(stored).withColumn("bucket", _bucket())
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state)
+    # A row without a device for each touched bucket replaces it even when no machine is left in it.
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    fresh.unionByName(markers, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state)
 
 
 def read_state(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/device_state"
     if not table_exists(spark, path):
         raise FileNotFoundError(f"no device state has been merged into {folder} yet")
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    return spark.read.parquet(path).where("device_id is not null").select(*STATE_COLUMNS)
 
 
 def merge_device_state(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:

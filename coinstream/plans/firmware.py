@@ -129,7 +129,8 @@ def snapshot_bodies(records: DataFrame) -> DataFrame:
             F.col("errors").alias("errores_clasificacion"),
             F.col("cart_position").alias("posicion_carro"),
             F.col("cart_moving").alias("movimiento_carro"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return records.select("device_id", "boot_id", "tick", F.to_date("ts").alias("day"), body.alias("body"))
 

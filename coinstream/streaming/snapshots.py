@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstream.operators.cleaning import FACE_VALUES, typed_records, value_columns
+from coinstream.operators.cleaning import typed_records, value_columns
 from coinstream.sources.sinks import append_new, table_exists
 from coinstream.sources.snapshot_export import classify_body, extract_records
 from coinstream.sources.tables import read_table_stream
@@ -55,16 +55,12 @@ def kpis_from_aggregates(aggs: DataFrame) -> DataFrame:
         return F.when(F.col("sends_time"), F.col(f"dated_{name}")).otherwise(F.col(f"all_{name}"))
 
     records = F.when(F.col("sends_time"), F.col("dated_records")).otherwise(F.col("all_records"))
-    value = (
-        pick("count_1") * F.lit(FACE_VALUES[1])
-        + pick("count_2") * F.lit(FACE_VALUES[2])
-        + pick("count_3") * F.lit(FACE_VALUES[3])
-    )
-    return aggs.where(records > 0).select(
+    counts = {f"count_{box}": pick(f"count_{box}") for box in (1, 2, 3)}
+    return aggs.where(records > 0).withColumns(counts).select(
         "device_id",
         records.cast("long").alias("records"),
         pick("count_total").alias("count_total"),
-        value.cast("long").alias("value_total"),
+        value_columns()[-1],
         pick("errors").alias("errors"),
     )
 
