@@ -16,7 +16,7 @@ from coinstream.llm import work
 
 DEPTH = 3
 MIN_DOCUMENTS = 5
-AGREEMENT = 0.6
+AGREEMENT = 0.5
 ANY = "<*>"
 
 

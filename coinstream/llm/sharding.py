@@ -20,6 +20,7 @@ from coinstream.sources.sinks import table_exists
 SLOTS = 8192
 SHARDS = 40
 ROW_BYTES = 16  # what a row takes besides its text
+TOLERANCE = 0.01  # of a shard's fair share; smaller differences are not worth moving documents for
 
 
 def virtual_slot() -> Column:
@@ -40,10 +41,11 @@ def slot_loads(documents: DataFrame) -> list[int]:
 
 
 def rebalance(loads: list[int], shards: int, current: list[int] | None = None) -> list[int]:
-    """The shard of each slot: ``current`` edited until no handed-over slot would bring shards closer.
+    """The shard of each slot: ``current`` with as few edits as even out the shards.
 
     Slots without a shard, or with one that no longer exists, go to the lightest shard, largest
-    first. Then the heaviest shard hands slots to the lightest as long as that narrows their gap.
+    first. Then the heaviest shard hands slots to the lightest while their gap is above the tolerance
+    and a slot would narrow it.
     """
     owner = [-1 if current is None or current[slot] >= shards else current[slot] for slot in range(len(loads))]
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
@@ -63,7 +65,7 @@ def rebalance(loads: list[int], shards: int, current: list[int] | None = None) -
         heavy, light = max(range(shards), key=total.__getitem__), min(range(shards), key=total.__getitem__)
         gap = total[heavy] - total[light]
         moves = [(abs(gap - 2 * load), load, slot) for load, slot in held[heavy] if 0 < load < gap]
-        if not moves:
+        if not moves or gap <= TOLERANCE * sum(total) / shards:
             return owner
         _, load, slot = min(moves)
         held[heavy].remove((load, slot))
