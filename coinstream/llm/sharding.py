@@ -93,7 +93,7 @@ def update_map(documents: DataFrame, path: str, shards: int = SHARDS) -> tuple[i
     owner = rebalance(slot_loads(documents), shards, current)
     if owner != current:
         version += 1
-        rows = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"), looked_up(owner, F.col("id")).alias("shard"))
+        rows = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"), looked_up(owner, F.col("id")).cast("int").alias("shard"))
         rows.coalesce(1).withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
     return version, owner
 
