@@ -44,8 +44,8 @@ def rebalance(loads: list[int], shards: int, current: list[int] | None = None) -
     """The shard of each slot: ``current`` with as few edits as even out the shards.
 
     Slots without a shard, or with one that no longer exists, go to the lightest shard, largest
-    first. Then the heaviest shard hands slots to the lightest while their gap is above the tolerance
-    and a slot would narrow it.
+    first. Then the heaviest shard that can hands slots to the lightest, while their gap is above the
+    tolerance and a slot would narrow it.
     """
     owner = [-1 if current is None or current[slot] >= shards else current[slot] for slot in range(len(loads))]
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
@@ -62,10 +62,15 @@ def rebalance(loads: list[int], shards: int, current: list[int] | None = None) -
         held[shard].append((load, slot))
         heapq.heappush(lightest, (size + load, shard))
     while True:
-        heavy, light = max(range(shards), key=total.__getitem__), min(range(shards), key=total.__getitem__)
-        gap = total[heavy] - total[light]
-        moves = [(abs(gap - 2 * load), load, slot) for load, slot in held[heavy] if 0 < load < gap]
-        if not moves or gap <= TOLERANCE * sum(total) / shards:
+        light = min(range(shards), key=total.__getitem__)
+        for heavy in sorted(range(shards), key=total.__getitem__, reverse=True):
+            gap = total[heavy] - total[light]
+            if gap <= TOLERANCE * sum(total) / shards:
+                return owner
+            # A shard that is heavy through one large slot has nothing to give; the next one may.
+            if moves := [(abs(gap - 2 * load), load, slot) for load, slot in held[heavy] if 0 < load < gap]:
+                break
+        else:
             return owner
         _, load, slot = min(moves)
         held[heavy].remove((load, slot))
