@@ -9,7 +9,6 @@ import string
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from coinstream.llm import decontamination, line_templates, mixing, near_duplicates, quality, quality_rules, repeated_strings, sharding, toxicity
 
