@@ -7,17 +7,15 @@ on; block b is read on beam tick 20·b.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coinstream.functions.numeric import sign_extend_24
 from coinstream.functions.text import round_to_hundredths
 from coinstream.operators.owners import with_owner
 from coinstream.operators.scan import Running, segmented_running
-from coinstream.tasks import ship_module
-
-ship_module(__name__)
 
 SEED_SAMPLES = (1, 3)
 TARE_SAMPLES = (4, 23)
@@ -27,6 +25,7 @@ TICKS_PER_BLOCK = 20
 SCALE_UNITS_PER_GRAM = 992.0
 LOWPASS_ALPHA = 0.1
 SEGMENT_TICKS = 1 << 16
+FILTER_SEGMENT = 1024
 
 
 def signed_samples(raw: DataFrame) -> DataFrame:
@@ -117,56 +116,40 @@ def hold_weight(ticks: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-LOWPASS_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("boot_id", T.LongType()),
-    T.StructField("sample_no", T.LongType()),
-    T.StructField("filtered", T.DoubleType()),
-])
-
-
-def _lowpass_partition(batches):
-    """Run the filter over one partition's rows, sorted by (boot_id, sample_no), batch by batch."""
-    import pandas as pd
-
-    boot = None
-    y = None
-    for batch in batches:
-        out_dev, out_boot, out_no, out_y = [], [], [], []
-        for dev, b, no, seed, x in zip(
-            batch["device_id"].tolist(),
-            batch["boot_id"].tolist(),
-            batch["sample_no"].tolist(),
-            batch["seed"].tolist(),
-            batch["value"].tolist(),
-        ):
-            if b != boot:
-                boot = b
-                y = None if pd.isna(seed) else float(seed)
-            if no < FIRST_BLOCK_SAMPLE or x is None or pd.isna(x):
-                continue
-            y = float(x) if y is None else y + LOWPASS_ALPHA * (float(x) - y)
-            out_dev.append(dev)
-            out_boot.append(b)
-            out_no.append(no)
-            out_y.append(y)
-        if out_dev:
-            yield pd.DataFrame({"device_id": out_dev, "boot_id": out_boot, "sample_no": out_no, "filtered": out_y})
-
-
-def lowpass(signed: DataFrame, alpha: float = LOWPASS_ALPHA) -> DataFrame:
+def lowpass(signed: DataFrame, alpha: float = LOWPASS_ALPHA, segment: int = FILTER_SEGMENT) -> DataFrame:
     """First-order low-pass filter y += alpha·(x − y) over each boot's good samples from 24 on.
 
-    The seed is the mean of the boot's good samples 1 to 3. The recurrence is a sequential fold,
-    so rows are hash-partitioned by boot, sorted, and folded batch by batch in Arrow batches:
-    memory stays at one batch whatever a boot's length.
+    The seed is the mean of the boot's good samples 1 to 3, or the first filtered sample itself. The
+    filter is linear: n samples after a value y it holds (1 − alpha)ⁿ·y plus what it makes of those
+    samples from zero. So boots are cut into segments that are filtered from zero in parallel, and the
+    value that enters each segment is added, faded, to its rows. That value comes from the segments
+    before it, as far back as they still count in a double.
     """
-    if alpha != LOWPASS_ALPHA:
-        raise ValueError("only the firmware's alpha of 0.1 is supported")
-    lo, hi = SEED_SAMPLES
-    seeds = signed.groupBy("boot_id").agg(F.avg(F.when(F.col("sample_no").between(lo, hi), F.col("value"))).alias("seed"))
-    rows = signed.where(F.col("sample_no") >= FIRST_BLOCK_SAMPLE).join(seeds, "boot_id", "left")
-    ordered = rows.repartition("boot_id").sortWithinPartitions("boot_id", "sample_no")
-    return ordered.select("device_id", "boot_id", "sample_no", "seed", "value").mapInPandas(
-        _lowpass_partition, LOWPASS_SCHEMA
+    if not 0 < alpha <= 0.4 or not 0 < segment <= FILTER_SEGMENT:
+        raise ValueError(f"alpha must be above 0 and at most 0.4, segment from 1 to {FILTER_SEGMENT}")
+    number, fade = F.col("sample_no"), F.lit(1 - alpha)
+    reach = math.ceil(-45 / math.log(1 - alpha))
+    good = signed.where(F.col("value").isNotNull())
+    seed = F.coalesce(
+        F.avg(F.when(number.between(*SEED_SAMPLES), F.col("value"))),
+        F.min_by("value", F.when(number >= FIRST_BLOCK_SAMPLE, number)),
+    )
+    seeds = good.groupBy("boot_id").agg(F.lit(-1).cast("long").alias("_segment"), F.lit(0).alias("_n"), seed.alias("_own"))
+
+    rows = good.where(number >= FIRST_BLOCK_SAMPLE).withColumn(
+        "_segment", F.floor((number - FIRST_BLOCK_SAMPLE) / segment).cast("long")
+    )
+    inside = Window.partitionBy("boot_id", "_segment").orderBy("sample_no")
+    weighted = F.col("value") * alpha * F.pow(fade, -F.col("_n"))
+    own = F.sum(weighted).over(inside.rowsBetween(Window.unboundedPreceding, 0)) * F.pow(fade, F.col("_n"))
+    local = rows.repartition("boot_id", "_segment").withColumn("_n", F.row_number().over(inside)).withColumn("_own", own)
+
+    ends = local.groupBy("boot_id", "_segment").agg(F.max("_n").alias("_n"), F.max_by("_own", "_n").alias("_own"))
+    boots = Window.partitionBy("boot_id")
+    counted = seeds.unionByName(ends).withColumn("_through", F.sum("_n").over(boots.orderBy("_segment")))
+    before = F.collect_list(F.struct("_n", "_own")).over(boots.orderBy("_through").rangeBetween(-(segment + reach), -1))
+    entering = F.aggregate(before, F.lit(0.0), lambda y, s: y * F.pow(fade, s["_n"]) + s["_own"])
+    carried = counted.select("boot_id", "_segment", entering.alias("_entering"))
+    return local.join(carried, ["boot_id", "_segment"]).select(
+        "device_id", "boot_id", "sample_no", (F.col("_own") + F.col("_entering") * F.pow(fade, F.col("_n"))).alias("filtered")
     )

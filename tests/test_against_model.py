@@ -290,10 +290,17 @@ def test_approx_active_devices(spark, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_lowpass(spark, dataset):
+@pytest.mark.parametrize("segment", [1, 7, 1024])
+def test_lowpass(spark, dataset, segment):
+    """The filter equals a step-by-step one, also when boots are cut into short segments."""
+    from coinstream.operators import loadcell
+    from coinstream.sources.tables import read_table
+
     root = data_dir(dataset)
-    cols = ["boot_id", "sample_no", "filtered"]
-    assert spark_set(firmware.lowpass(spark, root), cols) == as_set(model.lowpass(root), cols)
+    signed = loadcell.signed_samples(read_table(spark, root, "load_cell_samples"))
+    got = {(r["boot_id"], r["sample_no"]): r["filtered"] for r in loadcell.lowpass(signed, segment=segment).collect()}
+    expected = {(r["boot_id"], r["sample_no"]): r["filtered"] for r in model.lowpass(root)}
+    assert got == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
