@@ -24,15 +24,18 @@ def _has_word(line: Column) -> Column:
     return F.translate(line, " \t\n\x0b\f\r", "") != ""
 
 
+def _tokens(line: str) -> Column:
+    return F.split(F.trim(line), r"\s+")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """The distinct lines of each document with their tokens and their leaf of the tree."""
+    """The distinct lines of each document with their leaf of the tree."""
     lines = F.array_distinct(F.filter(F.split("text", "\n"), _has_word))
-    tokens = F.split(F.trim("line"), r"\s+")
     masked = F.transform(F.slice("tokens", 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), ANY).otherwise(t))
     return (
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("line"))
-        .select("doc_id", "text_hash", F.xxhash64("line").alias("line_hash"), tokens.alias("tokens"))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.array_join(masked, " ")))
+        .select("doc_id", "text_hash", "line", F.xxhash64("line").alias("line_hash"), _tokens("line").alias("tokens"))
+        .select("doc_id", "text_hash", "line", "line_hash", F.xxhash64(F.size("tokens"), F.array_join(masked, " ")).alias("leaf"))
     )
 
 
@@ -43,15 +46,16 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, ag
     leaves = counted.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where(F.col("n") >= min_documents)
     fixed = counted.join(leaves.where("kinds = 1").select("leaf"), "leaf").select("leaf", "line_hash")
 
+    # Lines travel as text and are cut into tokens where they are needed: the arrays take twice the space.
     varied = work.stored(
         lines.join(leaves.where("kinds > 1").select("leaf"), "leaf")
-        .groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens")))
-    tokens = varied.select("leaf", "n", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
+        .groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.first("line").alias("line")))
+    tokens = varied.select("leaf", "n", F.posexplode(_tokens("line")).alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
     common = tokens.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
     constant = F.when(F.col("top.n") * 2 > F.col("n"), F.col("top.token")).otherwise(ANY)
     templates = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("template"))
-    agrees = F.aggregate(F.zip_with("tokens", "template.token", lambda t, c: (t == c).cast("int")), F.lit(0), lambda a, b: a + b)
-    follows = agrees >= agreement * F.size("tokens")
+    agrees = F.aggregate(F.zip_with(_tokens("line"), "template.token", lambda t, c: (t == c).cast("int")), F.lit(0), lambda a, b: a + b)
+    follows = agrees >= agreement * F.size("template")
     judged = varied.join(templates, "leaf").select("leaf", "line_hash", "n", F.when(follows, F.lit(0)).otherwise(F.col("line_hash")).alias("kind"))
     enough = judged.groupBy("leaf", "kind").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf", "kind")
     return fixed.union(judged.join(enough, ["leaf", "kind"]).select("leaf", "line_hash"))
