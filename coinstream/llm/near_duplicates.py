@@ -31,6 +31,7 @@ HASHES, STEP = 128, 16
 BANDS, BAND_ROWS = 25, 5
 ROUNDS = 3
 FILTER_BITS = 1 << 23
+BLOCK = 2048
 
 ship_module(__name__)
 
@@ -59,7 +60,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in chunks(batches, "text"):
         shingles, first = _shingles(data, offsets, hasher)
         filled = np.flatnonzero(np.diff(first))
-        digests, signatures, bands = ([None] * rows.num_rows for _ in range(3))
+        digests, signatures, bits, bands = ([None] * rows.num_rows for _ in range(4))
         if len(filled):
             least = np.empty((len(filled), HASHES), np.uint32)
             for k, factor in enumerate(_FACTORS):
@@ -71,23 +72,29 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = np.unique(shingles[first[row] : first[row + 1]])
                 digests[row] = np.array([mix(own).sum(), np.bitwise_xor.reduce(mix(own + np.uint64(1)))]).tobytes()
                 signatures[row] = least[i].tobytes()
+                bits[row] = np.packbits((least[i] & 1).astype(bool)).view(np.int64)
                 bands[row] = keys[i].view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [rows.column("doc_id"), rows.column("text_hash"), pa.array(digests, pa.binary()),
-             pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "text_hash", "node", "signature", "bands"])
+             pa.array(signatures, pa.binary()), pa.array(bits, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "text_hash", "node", "signature", "bits", "bands"])
 
 
-def least_agreements(threshold: float, tolerance: float) -> dict[int, int]:
-    """After how many compared MinHash values how many must agree for a pair to stay.
+def least_agreement(n: int, threshold: float, tolerance: float) -> int:
+    """How many of n compared values must agree for a pair to stay.
 
-    With a uniform prior, m agreements of n make the similarity Beta(m + 1, n - m + 1) distributed;
-    its probability of reaching the threshold is a binomial sum.
+    With a uniform prior, m agreements of n make the rate of agreement Beta(m + 1, n - m + 1)
+    distributed; its probability of reaching the threshold is a binomial sum.
     """
-    def reaches(m: int, n: int) -> float:
+    def reaches(m: int) -> float:
         return sum(comb(n + 1, j) * threshold**j * (1 - threshold) ** (n + 1 - j) for j in range(m + 1))
 
-    return {n: next(m for m in range(n + 1) if reaches(m, n) >= tolerance) for n in range(STEP, HASHES + 1, STEP)}
+    return next(m for m in range(n + 1) if reaches(m) >= tolerance)
+
+
+def least_agreements(threshold: float, tolerance: float) -> dict[int, int]:
+    """After how many compared MinHash values how many must agree; they do at the rate of the similarity."""
+    return {n: least_agreement(n, threshold, tolerance) for n in range(STEP, HASHES + 1, STEP)}
 
 
 def _prune(least: dict[int, int]):
@@ -164,6 +171,25 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def unconnected_pairs(members: DataFrame, links: DataFrame, threshold: float, tolerance: float, block: int = BLOCK) -> DataFrame:
+    """The pairs (a, b) of nodes that share a bucket, that links do not connect and that may be similar.
+
+    Single bits of MinHash values agree for the similar part of two sets and for half of the rest.
+    One side of a large bucket is cut into blocks of about ``block`` nodes, each of which meets the
+    other side in a task of its own.
+    """
+    placed = members.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
+    blocks = mixed.where("low < high").select("bucket", F.ceil(F.col("size") / block).alias("blocks"))
+    placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "bits").alias("of")))
+    left = placed.select("bucket", F.pmod(F.xxhash64("of.node"), "blocks").alias("block"), F.col("of").alias("a"))
+    right = placed.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("of").alias("b"))
+    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(HASHES // 64))
+    most = HASHES - least_agreement(HASHES, (1 + threshold) / 2, tolerance)
+    return (left.join(right, ["bucket", "block"]).where("a.node < b.node and a.label != b.label").where(differing <= most)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
     """Per document: doc_id, text_hash, class_id, n_links, keep.
 
@@ -175,9 +201,9 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = work.stored(texts.mapInArrow(
-        _sign, "doc_id long, text_hash long, node binary, signature binary, bands array<long>"
+        _sign, "doc_id long, text_hash long, node binary, signature binary, bits array<long>, bands array<long>"
     ).withColumn("row", F.monotonically_increasing_id()))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("text_hash", "signature", "bands")).alias("first")).select("node", "first.*")
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("text_hash", "signature", "bits", "bands")).alias("first")).select("node", "first.*")
     nodes = work.stored(nodes)
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -185,6 +211,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     members = work.stored(members.join(shared, "bucket"))
     central = members.groupBy("node").agg(F.sum("size").alias("met"))
     members = work.stored(members.join(central, "node").select("bucket", "node", F.struct("met", "node").alias("rank")))
+    everyone = members.select("bucket", "node").join(nodes.select("node", "bits"), "node")
     links = None
     for _ in range(rounds):
         leaders = members.groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
@@ -198,6 +225,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
         members = work.stored(led.join(links, alike, "left_anti").select("bucket", "node", "rank"))
         if members.isEmpty():
             break
+    links = links.union(_judge(unconnected_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance))
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     labelled = work.stored(signed.select("row", "doc_id", "text_hash", "node")

@@ -86,7 +86,8 @@ def test_repeated_strings_equal_brute_force(rows, documents):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
 
 
-def test_near_duplicate_classes_equal_brute_force(rows, documents):
+@pytest.mark.parametrize("rounds", [1, 3])
+def test_near_duplicate_classes_equal_brute_force(rows, documents, rounds):
     sets = []
     for _, text, *_ in rows:
         words = _words(text)
@@ -100,7 +101,7 @@ def test_near_duplicate_classes_equal_brute_force(rows, documents):
     for g, row in zip(group, rows):
         members.setdefault(g, []).append(row[0])
     got = {}
-    for r in near_duplicates.near_duplicates(documents).collect():
+    for r in near_duplicates.near_duplicates(documents, rounds=rounds).collect():
         got.setdefault(r.class_id, []).append(r.doc_id)
     assert sorted((sorted(m, key=repr) for m in members.values()), key=repr) == sorted((sorted(m, key=repr) for m in got.values()), key=repr)
     assert near_duplicates.drop_near_duplicates(documents).count() == len(members)
