@@ -39,3 +39,9 @@ def utc_hour(instant: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
+def utc_micros(local: Column) -> Column:
+    """Microseconds since 1970 of a local time read as UTC, whatever the session time zone."""
+    since = local - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coinstream.functions.text import count_text, money_text, two_decimals_text
 from coinstream.operators.cleaning import DENOMINATIONS, FACE_VALUES
+from coinstream.operators.repair import history_segment
+from coinstream.operators.scan import Running, segmented_running
 
 
 def box_breakdown(latest: DataFrame) -> DataFrame:
@@ -92,3 +95,42 @@ def leading_box_columns() -> list[Column]:
     coins = lead(lambda box: F.col(f"count_{box}"))
     value = lead(lambda box: F.try_multiply(F.col(f"count_{box}"), F.lit(FACE_VALUES[box]).cast("long")))
     return [coins.alias("coin_box"), value.alias("value_box")]
+
+
+def lifetime_collections(snapshots: DataFrame) -> DataFrame:
+    """Coins and money each box took in, counted on across restarts, per device and box.
+
+    A count below the one before means that the machine started again from zero. Counts of zero or
+    less are failed readings. ``hidden`` is what the greatest count misses; figures beyond a bigint
+    are null.
+    """
+    boxes = F.array(*[F.struct(F.lit(k).alias("box"), F.when(F.col(f"count_{k}") > 0, F.col(f"count_{k}")).alias("count")) for k in (1, 2, 3)])
+    counts = snapshots.select("device_id", "ts", F.when(F.col("ts").isNull(), F.col("seq")).alias("seq"), F.inline(boxes))
+    scanned = segmented_running(
+        counts, ["device_id", "box"], history_segment(), ["ts", "seq", "count"], [Running("before", "count", "last", inclusive=False)])
+    restarted = F.col("count") < F.col("before")
+    gained = F.when(F.col("before").isNull() | restarted, F.col("count")).otherwise(F.col("count") - F.col("before"))
+    totals = scanned.groupBy("device_id", "box").agg(
+        F.coalesce(F.sum(gained.cast("decimal(20,0)")), F.lit(0)).alias("coins"),
+        F.count(F.when(restarted, 1)).alias("restarts"), F.coalesce(F.max("count"), F.lit(0)).alias("greatest"))
+    face = F.element_at(F.array(*[F.lit(FACE_VALUES[k]) for k in (1, 2, 3)]), F.col("box"))
+    return totals.select(
+        "device_id", "box", F.col("coins").try_cast("long").alias("coins"), (F.col("coins") * face).try_cast("long").alias("value"),
+        "restarts", (F.col("coins") - F.col("greatest")).try_cast("long").alias("hidden"))
+
+
+def box_line(box: int) -> Column:
+    """One line of Spanish text with a box's coins, money and weight."""
+    name = next(name for k, _, name in DENOMINATIONS if k == box)
+    known = lambda text: F.coalesce(text, F.lit("N/A"))
+    return F.concat(
+        F.lit(f"Caja {box} ({name}): "), known(count_text(F.col(f"count_{box}"))), F.lit(" monedas, "),
+        known(money_text(F.col(f"value_{box}"))), F.lit(", "), known(two_decimals_text(F.col(f"weight_{box}"))), F.lit(" g"))
+
+
+def box_status_lines(latest: DataFrame) -> DataFrame:
+    """Three rows per device: coins, money and weight of each box, and the same as a line of text."""
+    return latest.select("device_id", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("box"), F.col(f"count_{k}").alias("coins"), F.col(f"value_{k}").alias("value"),
+                 F.col(f"weight_{k}").alias("weight"), box_line(k).alias("line"))
+        for k in (1, 2, 3)])))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.functions.text import speech_text
-from coinstream.operators.cleaning import DENOMINATIONS
+from coinstream.functions.text import speech_text, strip_unicode_space
+from coinstream.operators.cleaning import DENOMINATIONS, FACE_VALUES
 
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
@@ -47,3 +47,22 @@ def question_context(messages: DataFrame, reports: DataFrame) -> DataFrame:
         "value_total",
         prompt.alias("prompt"),
     )
+
+
+def money_audit(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per assistant message with money amounts: how many its machine's records support, and the others.
+
+    An amount is supported when it is a coin's face value or any value that the machine ever had.
+    """
+    role = F.lower(strip_unicode_space(F.col("role")))
+    written = F.regexp_extract_all("text", F.lit(r"\$(-?[0-9][0-9,]*) COP"), F.lit(1))
+    amounts = F.array_distinct(F.transform(written, lambda a: F.replace(a, F.lit(",")).try_cast("long")))
+    told = (messages.dropDuplicates(["conv_id", "turn"]).where(role == "assistant")
+            .select("conv_id", "turn", "device_id", F.explode(amounts).alias("amount")).where("amount is not null"))
+    values = F.array("value_1", "value_2", "value_3", "value_total")
+    recorded = snapshots.select("device_id", F.explode(values).alias("amount")).distinct().withColumn("recorded", F.lit(True))
+    supported = F.col("recorded").isNotNull() | F.col("amount").isin(*FACE_VALUES.values())
+    judged = told.join(recorded, ["device_id", "amount"], "left").withColumn("supported", supported)
+    return judged.groupBy("conv_id", "turn", "device_id").agg(
+        F.count(F.lit(1)).cast("int").alias("amounts"), F.count(F.when(F.col("supported"), 1)).cast("int").alias("supported"),
+        F.sort_array(F.collect_list(F.when(~F.col("supported"), F.col("amount")))).alias("unsupported"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coinstream.functions.numeric import sign_extend_24
 from coinstream.functions.text import round_to_hundredths
 from coinstream.operators.owners import with_owner
+from coinstream.operators.repair import history_segment
 from coinstream.operators.scan import Running, segmented_running
 
 SEED_SAMPLES = (1, 3)
@@ -153,3 +154,33 @@ def lowpass(signed: DataFrame, alpha: float = LOWPASS_ALPHA, segment: int = FILT
     return local.join(carried, ["boot_id", "_segment"]).select(
         "device_id", "boot_id", "sample_no", (F.col("_own") + F.col("_entering") * F.pow(fade, F.col("_n"))).alias("filtered")
     )
+
+
+COIN_GRAMS = 5.1
+
+
+def weight_consistency(snapshots: DataFrame, coin_grams: float = COIN_GRAMS) -> DataFrame:
+    """Compare the grams that each snapshot adds to box 1 with the coins it adds.
+
+    An error of over half a coin is a 'mismatch'. The smaller ones add up to the drift, from the
+    machine's first snapshot or last restart on; more than one coin of it is flagged as 'drift'.
+    """
+    order = ["ts", "seq"]
+    rows = snapshots.select("device_id", "ts", "seq", F.struct("count_1", "weight_1").alias("now"))
+    paired = segmented_running(rows, ["device_id"], history_segment(), order, [Running("before", "now", "last", inclusive=False)])
+    changes = paired.select(
+        "device_id", "ts", "seq",
+        (F.col("now.count_1").cast("decimal(19,0)") - F.col("before.count_1").cast("decimal(19,0)")).alias("coins"),
+        F.round(F.col("now.weight_1") - F.col("before.weight_1"), 3).alias("grams"))
+    error = F.round(F.col("grams") - coin_grams * F.col("coins").cast("double"), 3)
+    kind = (F.when(F.col("coins").isNull(), "first").when(F.col("coins") < 0, "reset")
+            .when(F.abs(error) > coin_grams / 2, "mismatch").otherwise("ok"))
+    judged = changes.withColumn("kind", kind).withColumn("error", F.when(F.col("kind") == "ok", error).otherwise(0.0).cast("decimal(18,3)"))
+    summed = segmented_running(judged, ["device_id"], history_segment(), order, [Running("total", "error", "sum")]).drop("_segment")
+    begun = summed.withColumn("base", F.when(F.col("kind").isin("first", "reset"), F.col("total")))
+    drifted = segmented_running(begun, ["device_id"], history_segment(), order, [Running("since", "base", "last")])
+    drift = (F.col("total") - F.col("since")).cast("double")
+    return drifted.select(
+        "device_id", "seq", F.col("coins").cast("decimal(20,0)").alias("coins"), "grams",
+        F.when(F.col("coins") > 0, F.col("grams") / F.col("coins").cast("double")).alias("grams_per_coin"), drift.alias("drift"),
+        F.when((F.col("kind") == "ok") & (F.abs(drift) > coin_grams), "drift").otherwise(F.col("kind")).alias("flag"))

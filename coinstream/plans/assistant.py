@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstream.operators import chat
-from coinstream.plans.dashboard import status_report
+from coinstream.plans.dashboard import clean, status_report
 from coinstream.session import input_tag, work_path
 from coinstream.sources.sinks import write_table
 from coinstream.sources.tables import read_table
@@ -22,6 +22,11 @@ def question_context(spark: SparkSession, root: str) -> DataFrame:
     return write_table(prompts, work_path(spark, "prompts", input_tag(root)))
 
 
+def answer_money_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every money amount the assistant told users, checked against the machine's own records."""
+    return chat.money_audit(read_table(spark, root, "chat_messages"), clean(spark, root))
+
+
 # Reference SQL of normalize_messages for DuckDB over the raw chat_messages table: the five
 # symbols spoken as words, then the eight symbols removed, on one copy of each message.
 SPOKEN_MESSAGES_SQL = """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinstream.functions.timefmt import utc_micros
 from coinstream.operators import commands as cmd
 from coinstream.operators import trajectories as traj
-from coinstream.session import input_tag, work_path
+from coinstream.session import input_tag, scratch_table, work_path
 from coinstream.sources.sinks import write_table
 from coinstream.sources.tables import read_table
 
@@ -86,6 +87,44 @@ def cart_command_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---- cart service --------------------------------------------------------------------------
+
+
+def latency_table(classified: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every start command with the first run it set off and the seconds until that run's first pose."""
+    begun = runs.where("first_pose_at is not null").groupBy("device_id", F.col("start_seq").alias("seq")).agg(
+        F.min(F.struct("first_pose_at", "run_id")).alias("run"))
+    starts = classified.where(F.col("kind") == "start").select("device_id", "seq", "track", "ts")
+    latency = (utc_micros(F.col("run.first_pose_at")) - utc_micros(F.col("ts"))) / 1_000_000
+    return starts.join(begun, ["device_id", "seq"], "left").select(
+        "device_id", "seq", "track", "ts", F.col("run.run_id").alias("run_id"), latency.alias("latency_s"))
+
+
+def command_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from each start command to the first pose of its run; clocks differ, so some are negative."""
+    return latency_table(classify_commands(spark, root), read_table(spark, root, "cart_runs"))
+
+
+def service_table(latency: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per machine how many start commands were answered, how fast, and how their runs ended."""
+    joined = latency.join(outcomes.select("run_id", "outcome"), "run_id", "left")
+    ended = lambda *names: F.count(F.when(F.col("outcome").isin(*names), 1))
+    return joined.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("starts"), F.count("run_id").alias("answered"),
+        F.count(F.when(F.col("run_id").isNull(), 1)).alias("unanswered"),
+        F.avg("latency_s").alias("mean_latency_s"), F.max("latency_s").alias("max_latency_s"),
+        F.count("outcome").alias("recorded"), ended("lap", "end").alias("finished"),
+        ended("timeout").alias("timeouts"), ended("open").alias("open"))
+
+
+def cart_service_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole cart-service job: writes the report per machine and the start commands that no run answered."""
+    out = work_path(spark, "cart_service", input_tag(root))
+    latency = scratch_table(command_latency(spark, root))
+    write_table(latency.where("run_id is null").drop("run_id", "latency_s"), f"{out}/unanswered")
+    return write_table(service_table(latency, run_outcomes(spark, root)), f"{out}/report")
+
+
 # ---- recorded runs -------------------------------------------------------------------------
 
 
@@ -283,6 +322,17 @@ LEFT JOIN reply_counts r USING (device_id)
 LEFT JOIN session_counts s USING (device_id)
 """
 
+COMMAND_LATENCY_SQL = f"""
+WITH {_COMMAND_LOG_CTE},
+first_runs AS (
+    SELECT device_id, start_seq, run_id, first_pose_at FROM cart_runs WHERE first_pose_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY device_id, start_seq ORDER BY first_pose_at, run_id) = 1
+)
+SELECT c.device_id, c.seq, c.track, c.ts, r.run_id, (epoch_us(r.first_pose_at) - epoch_us(c.ts)) / 1e6 AS latency_s
+FROM classified c LEFT JOIN first_runs r ON r.device_id = c.device_id AND r.start_seq = c.seq
+WHERE c.kind = 'start'
+"""
+
 OVERSPEED_POSES_SQL = """
 SELECT DISTINCT run_id, step, sqrt(vx * vx + vy * vy) AS speed
 FROM cart_poses

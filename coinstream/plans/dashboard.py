@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinstream.functions.text import count_text, money_text, two_decimals_text
+from coinstream.functions.text import count_text, money_text
 from coinstream.functions.timefmt import report_time
 from coinstream.operators import boxes as box_ops
-from coinstream.operators import cleaning, history, repair, state
+from coinstream.operators import cleaning, history, loadcell, repair, state
 from coinstream.session import input_tag, work_path
 from coinstream.sources import snapshot_export as export
 from coinstream.sources.sinks import write_table
@@ -202,6 +202,22 @@ def daily_collections(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_collections(clean(spark, root))
 
 
+def lifetime_collections(spark: SparkSession, root: str) -> DataFrame:
+    """Coins and money each box really took in, counted on across restarts, written as a table."""
+    out = work_path(spark, "lifetime_collections", input_tag(root))
+    return write_table(box_ops.lifetime_collections(clean(spark, root)), out)
+
+
+def weight_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """The grams that each snapshot adds to box 1 against its coins, flagging drift and mismatches."""
+    return loadcell.weight_consistency(clean(spark, root))
+
+
+def box_status_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Coins, money and weight of every box in each machine's current status, with a line of text."""
+    return box_ops.box_status_lines(state.latest_unrepaired(state.current_state(clean(spark, root))))
+
+
 def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Money and coins held, totalled per site, per city and overall."""
     kpis = device_kpis(spark, root)
@@ -277,12 +293,9 @@ def status_report_table(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
             ),
             F.concat(F.lit("Carro "), F.when(cart_state == "moving", "en movimiento").otherwise("detenido"),
                      F.lit(", posición "), F.when(cart_position == "unknown", "desconocida").otherwise(cart_position), F.lit(".")),
-            F.concat(F.lit("Monedas: total "), count_text(F.col("count_total")),
-                     F.lit(", caja 1 "), count_text(F.col("count_1")),
-                     F.lit(", caja 2 "), count_text(F.col("count_2")),
-                     F.lit(", caja 3 "), count_text(F.col("count_3")), F.lit(".")),
+            F.concat(F.lit("Monedas: total "), count_text(F.col("count_total")), F.lit(".")),
             F.concat(F.lit("Valor total "), money_text(F.col("value_total")), F.lit(".")),
-            F.concat(F.lit("Peso caja 1: "), two_decimals_text(F.col("weight_1")), F.lit(" g.")),
+            *[F.concat(box_ops.box_line(k), F.lit(".")) for k in (1, 2, 3)],
             F.concat(F.lit("Errores de clasificación: "), F.floor(F.col("errors")).cast("long").cast("string"), F.lit(".")),
         ),
     ).otherwise(F.format_string("Máquina %d: no hay datos registrados.", F.col("device_id")))

@@ -396,7 +396,7 @@ def load_cell_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # Plain SQL statements of what some of the jobs above return, written for DuckDB over the raw
 # tables registered as views under their names. The tests run them next to the Spark jobs.
 
-_CLEAN_SAMPLES_CTE = """
+CLEAN_SAMPLES_CTE = """
 complete_rows AS (
     SELECT DISTINCT device_id, boot_id, tick, sample_ts, received_at, ir_1, ir_2, ir_3, send_ok, link_up
     FROM beam_samples
@@ -440,19 +440,19 @@ counted AS (
 """
 
 CLEAN_SAMPLES_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE}
+WITH {CLEAN_SAMPLES_CTE}
 SELECT * FROM clean
 """
 
 BEAM_EDGES_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE}
+WITH {CLEAN_SAMPLES_CTE}
 SELECT device_id, boot_id, tick, CAST(box AS INTEGER) AS box, direction, sample_ts
 FROM edges
 WHERE direction IS NOT NULL
 """
 
 RUNNING_COUNTS_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE},
+WITH {CLEAN_SAMPLES_CTE},
 running AS (
     SELECT device_id, boot_id, tick,
            CAST(sum(coins_1) OVER w AS BIGINT) AS count_1,
@@ -465,7 +465,7 @@ SELECT *, count_1 + count_2 + count_3 AS count_total FROM running
 """
 
 HOURLY_COIN_ARRIVALS_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE},
+WITH {CLEAN_SAMPLES_CTE},
 hourly AS (
     SELECT device_id, date_trunc('hour', sample_ts) AS hour,
            CAST(count(*) FILTER (WHERE box = 1) AS BIGINT) AS coins_1,
@@ -480,7 +480,7 @@ FROM hourly
 """
 
 BOOT_SESSIONS_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE},
+WITH {CLEAN_SAMPLES_CTE},
 owners AS (
     SELECT boot_id, device_id FROM (
         SELECT boot_id, device_id,
@@ -504,7 +504,7 @@ FROM per_boot p JOIN owners o ON o.boot_id = p.boot_id LEFT JOIN boots b ON b.bo
 """
 
 STAMP_TICKS_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE}
+WITH {CLEAN_SAMPLES_CTE}
 SELECT c.device_id, c.boot_id, c.tick, b.boot_ts + to_seconds(c.tick // 10 + 1) AS device_ts
 FROM clean c LEFT JOIN boots b ON b.boot_id = c.boot_id
 """
@@ -611,7 +611,7 @@ SELECT device_id, boot_id, block, tick, grams FROM grams
 """
 
 HELD_WEIGHT_SQL = f"""
-WITH {_CLEAN_SAMPLES_CTE}, {_SIGNED_LOAD_CELL_CTE}
+WITH {CLEAN_SAMPLES_CTE}, {_SIGNED_LOAD_CELL_CTE}
 SELECT c.device_id, c.boot_id, c.tick, coalesce(g.grams, 0.0) AS weight_1
 FROM clean c ASOF LEFT JOIN grams g ON g.boot_id = c.boot_id AND c.tick >= g.tick
 """

@@ -80,6 +80,13 @@ CART_POSES = T.StructType([
     T.StructField("vy", T.DoubleType()),
 ])
 
+CART_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("start_seq", T.LongType()),
+    T.StructField("first_pose_at", T.TimestampNTZType()),
+])
+
 CHAT_MESSAGES = T.StructType([
     T.StructField("conv_id", T.LongType()),
     T.StructField("turn", T.LongType()),
@@ -97,6 +104,7 @@ RAW_TABLES = {
     "cart_commands": CART_COMMANDS,
     "tracks": TRACKS,
     "cart_poses": CART_POSES,
+    "cart_runs": CART_RUNS,
     "chat_messages": CHAT_MESSAGES,
 }
 

@@ -63,6 +63,7 @@ def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{name}").where("boot_id is not null").drop("bucket")
 
 
+COMMAND_SCHEMA = "device_id bigint, boot_id bigint, tick bigint, ts timestamp_ntz, payload string"
 STATE_COLUMNS = [
     "device_id", "boot_id", "tick", "ir_1", "ir_2", "ir_3", "count_1", "count_2", "count_3",
     "snapshot_mark", "dispatch_marks",
@@ -164,8 +165,9 @@ def stream_device_events(
         ticks = snaps.select("device_id", "boot_id", "tick")
         records = scratch_table(triggers.assemble_snapshots(
             snaps, dispatches, loadcell.hold_weight(ticks, weights), beams.stamp_ticks(ticks, boots)).select(*RECORD_COLUMNS))
-        commands = dispatches.select(
-            "device_id", "boot_id", "tick", F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"))
+        times = beams.stamp_ticks(dispatches, boots).select("boot_id", "tick", F.col("device_ts").alias("ts"))
+        commands = dispatches.join(times, ["boot_id", "tick"]).select(
+            "device_id", "boot_id", "tick", "ts", F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"))
         for name, fresh in (("snapshots", records), ("snapshot_bodies", snapshot_bodies(records)), ("dispatches", dispatches), ("commands", commands)):
             _replace(session, f"{output}/{name}", fresh, begun, buckets)
 
@@ -176,6 +178,15 @@ def stream_device_events(
     return read_sink(spark, root, "snapshots").select(*RECORD_COLUMNS)
 
 
+def stream_cart_commands(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the same stream; returns the command log, one START_TRACK command per dispatch."""
+    stream_device_events(spark, root, max_files_per_trigger)
+    _, output = stream_paths(spark, "device_events", root)
+    if not table_exists(spark, f"{output}/commands"):
+        return spark.createDataFrame([], COMMAND_SCHEMA)
+    return read_sink(spark, root, "commands").select("device_id", "boot_id", "tick", "ts", "payload")
+
+
 def _empty_records(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [],

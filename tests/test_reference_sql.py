@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import as_set, data_dir, spark_set
-from coinstream.plans import assistant, carts, firmware
+from coinstream.plans import assistant, carts, firmware, machine_health
 
 duckdb = pytest.importorskip("duckdb")
 
@@ -35,6 +35,9 @@ CASES = {
     "command_sessions": (carts.command_sessions, carts.COMMAND_SESSIONS_SQL),
     "cart_command_audit": (carts.cart_command_audit, carts.COMMAND_AUDIT_SQL),
     "overspeed": (carts.overspeed, carts.OVERSPEED_POSES_SQL),
+    "command_latency": (carts.command_latency, carts.COMMAND_LATENCY_SQL),
+    "beam_blockages": (machine_health.beam_blockages, machine_health.BEAM_BLOCKAGES_SQL),
+    "clock_drift": (machine_health.clock_drift, machine_health.CLOCK_DRIFT_SQL),
     "with_track": (carts.with_track, carts.RUNS_WITH_TRACK_SQL),
     "normalize_messages": (assistant.normalize_messages, assistant.SPOKEN_MESSAGES_SQL),
 }
