@@ -3,8 +3,8 @@
 Each source's documents are cut into equal blocks. As in Pfair scheduling, the j-th block of a source
 with weight w is released at (j - 1) / w and due at j / w; each turn goes to the released block with
 the earliest deadline. While all sources last, a source is then never a whole block ahead of or
-behind its share. The schedule repeats after a fixed number of turns, so only one period is worked
-out, and every document finds its turn by itself.
+behind its share, however long the table is. The schedule is worked out once, a step for each block;
+the documents then find their turns in parallel.
 
 Every document appears once. A source that runs out leaves its turns empty; the others keep their
 proportions to each other.
@@ -13,7 +13,11 @@ proportions to each other.
 from __future__ import annotations
 
 import heapq
+from array import array
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,36 +28,29 @@ PERIOD = 4096
 BUCKETS = 1024
 
 
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Turns of each source in a period: proportional to the weights, at least one, ``period`` in all."""
-    period = max(period, 16 * len(weights))
-    total = sum(weights.values())
-    exact = {source: max(1.0, weight / total * period) for source, weight in weights.items()}
-    turns = {source: int(share) for source, share in exact.items()}
-    order = sorted(exact, key=lambda s: (turns[s] - exact[s], s))
-    while (missing := period - sum(turns.values())) > 0:
-        for source in order[:missing]:
-            turns[source] += 1
-    while sum(turns.values()) > period:
-        turns[max(turns, key=lambda s: (turns[s], s))] -= 1
-    return turns
-
-
-def schedule(turns: dict[str, int]) -> dict[str, list[int]]:
-    """The turns of one period that each source gets, by earliest deadline among the released blocks."""
-    period = sum(turns.values())
-    waiting = [(0, -(-period // n), source, 1) for source, n in turns.items()]  # release, deadline, source, block
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, array]:
+    """The turn of each block of every source, by earliest deadline among the released blocks.
+
+    Weights are taken as exact fractions, so that no rounding adds up over a long table.
+    """
+    scale = max((Fraction(weight).denominator for weight in weights.values()), default=1)  # all are powers of two
+    shares = {source: int(Fraction(weight) * scale) for source, weight in weights.items()}
+    total = sum(shares.values())
+    taken = {source: array("q") for source in weights}
+    waiting = [(0, -(-total // shares[source]), source) for source in weights if blocks.get(source)]  # release, deadline, source
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    taken: dict[str, list[int]] = {source: [] for source in turns}
-    for turn in range(period):
+    ready: list[tuple[int, str]] = []
+    turn = 0
+    while waiting or ready:
+        if not ready:
+            turn = max(turn, waiting[0][0])
         while waiting and waiting[0][0] <= turn:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, source = heapq.heappop(ready)
         taken[source].append(turn)
-        if block < turns[source]:
-            heapq.heappush(waiting, (block * period // turns[source], -(-(block + 1) * period // turns[source]), source, block + 1))
+        turn += 1
+        if (block := len(taken[source])) < blocks[source]:
+            heapq.heappush(waiting, (block * total // shares[source], -(-(block + 1) * total // shares[source]), source))
     return taken
 
 
@@ -64,31 +61,41 @@ def flattened_weights(documents: DataFrame, power: float = 0.5) -> dict[str, flo
 
 
 def with_turns(documents: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All rows and columns, and the columns turn (of the row's block) and place (within the block).
+    """All rows and columns, and the columns turn (of the row's block) and place (within the turn).
 
-    A null source counts as the source named by the empty text. Sources without a weight share one
-    extra turn after each period. Within a source, the order is by a hash of the document, numbered
-    bucket by bucket, so that one large source is spread over many tasks. Existing columns named turn
-    or place are replaced.
+    A null source counts as the source named by the empty text. Sources without a weight add a block
+    each to every ``PERIOD``-th turn, placed behind the block that is due then. Within a source, the
+    order is by a hash of the document, numbered bucket by bucket, so that one large source is spread
+    over many tasks. Existing columns named turn or place are replaced.
     """
     spark = documents.sparkSession
-    taken = schedule(whole_shares(weights)) if weights else {}
-    plan = spark.createDataFrame([(s, len(t), t) for s, t in taken.items()], "_source string, _n int, _turns array<long>")
-    period = sum(map(len, taken.values()))
     rows = documents.withColumns({
         "_source": F.coalesce(F.col("source").cast("string"), F.lit("")), "_hash": F.xxhash64("doc_id", "text"),
     }).withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
-    sizes = rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_size"))
+    sizes = work.stored(rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_size")))
+    counts = sizes.groupBy("_source").agg(F.sum("_size").alias("n")).collect()  # one row per source
+    taken = schedule(weights, {row["_source"]: -(-row["n"] // block_rows) for row in counts})
+    plan = spark.createDataFrame(pa.table({
+        "_source": pa.array([source for source, turns in taken.items() for _ in turns], pa.string()),
+        "_block": pa.array(np.concatenate([np.arange(len(turns)) for turns in taken.values()] or [[]]), pa.int64()),
+        "_turn": pa.array(np.concatenate([np.asarray(turns) for turns in taken.values()] or [[]]), pa.int64()),
+    }))
+
+    # Each bucket gets the turns of its own blocks, so that the documents need no further shuffle.
     before = F.sum("_size").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("_size")
-    starts = sizes.select("_source", "_bucket", before.alias("_before"))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id")) - 1
+    starts = sizes.withColumn("_before", before)
+    block = lambda number: F.floor(number / block_rows)
+    due = (starts.withColumn("_block", F.explode(F.sequence(block(F.col("_before")), block(F.col("_before") + F.col("_size") - 1))))
+           .join(plan, ["_source", "_block"], "left")
+           .groupBy("_source", "_bucket", "_before").agg(F.array_sort(F.collect_list("_turn")).alias("_turns")))
+    row = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id")) - 1
+    number, weighted = F.col("_before") + F.col("_row"), F.size("_turns") > 0
+    place = (number % block_rows).cast("int")
     return (
-        rows.join(starts, ["_source", "_bucket"]).withColumn("_number", number)
-        .join(F.broadcast(plan), "_source", "left")  # PERIOD turns in all
-        .fillna(1, ["_n"]).withColumn("_turns", F.coalesce("_turns", F.array(F.lit(period).cast("long"))))
-        .withColumn("_block", F.floor(F.col("_number") / block_rows))
-        .withColumn("turn", F.floor(F.col("_block") / F.col("_n")) * (period + 1) + F.get("_turns", (F.col("_block") % F.col("_n")).cast("int")))
-        .withColumn("place", (F.col("_number") % block_rows).cast("int"))
+        rows.withColumn("_row", row).join(work.stored(due), ["_source", "_bucket"])
+        .withColumn("turn", F.when(weighted, F.get("_turns", (block(number) - block(F.col("_before"))).cast("int")))
+                    .otherwise((block(number) + 1) * PERIOD - 1))
+        .withColumn("place", F.when(weighted, place).otherwise(place + block_rows))
         .select(*[c for c in documents.columns if c.lower() not in ("turn", "place")], "turn", "place")
     )
 

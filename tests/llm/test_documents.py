@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -142,13 +143,21 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert {got[i].n_dropped for i in range(20)} == {2} and got[98].text is None and got[99].text == ""
 
 
-def test_schedule_never_deviates_by_a_block():
-    turns = mixing.whole_shares({"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, 1000)
-    order = {turn: source for source, taken in mixing.schedule(turns).items() for turn in taken}
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, {f"s{i}": 500**0.5 for i in range(20)}, {"a": 0.7, "b": 0.2, "c": 0.1}])
+def test_schedule_never_deviates_by_a_block(weights):
+    turns, exact = 100_000, {s: int(Fraction(w) * 2**80) for s, w in weights.items()}
+    total = sum(exact.values())
+    order = {turn: s for s, taken in mixing.schedule(weights, dict.fromkeys(weights, turns)).items() for turn in taken}
     done = Counter()
-    for turn in range(1000):
+    for turn in range(turns):
         done[order[turn]] += 1
-        assert all(abs(done[s] - (turn + 1) * n / 1000) < 1 for s, n in turns.items())
+        assert all(abs(done[s] * total - (turn + 1) * w) < total for s, w in exact.items())
+
+
+def test_sources_keep_their_turns_when_others_run_out():
+    taken = mixing.schedule({"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 3, "b": 500, "c": 1000})
+    assert [len(taken[s]) for s in "abc"] == [3, 500, 1000] and len({t for turns in taken.values() for t in turns}) == 1503
+    assert all(4 * j <= turn < 4 * j + 4 for j, turn in enumerate(taken["b"]))
 
 
 def test_mixing_keeps_every_row(rows, documents):
