@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: quality, near-duplicates, benchmark passages, mix and shards.
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with the
-same columns; the last adds the shard. ``run`` writes every stage's result before the next reads it.
+same columns; the last adds the shard and the document's turn and place in the mix. ``run`` writes every
+stage's result before the next reads it. That does not keep the order of rows, so the columns carry it.
 """
 
 from __future__ import annotations
@@ -32,8 +33,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of each document; shards hold near-equal numbers of bytes."""
-    return sharding.shard_corpus(docs)
+    """Add shard, turn and place of each document; shards hold near-equal numbers of bytes.
+
+    Turns depend only on the documents, so they are the ones of the mix. Read by turn and place, each
+    shard has the target mix of sources.
+    """
+    mixed = mixing.with_turns(docs, mixing.flattened_weights(docs))
+    order = ["shard", "turn", "place"]
+    return sharding.shard_corpus(mixed).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [

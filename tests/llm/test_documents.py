@@ -10,7 +10,9 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coinstream.llm import decontamination, line_templates, mixing, near_duplicates, quality, quality_rules, repeated_strings, sharding, toxicity
 
 WORD = re.compile(decontamination.WORD_PATTERN)
@@ -167,6 +169,18 @@ def test_mixing_keeps_every_row(rows, documents):
     assert mixing.mix_corpus(documents).columns == documents.columns
 
 
+def test_shards_keep_the_mix_after_storage(spark, tmp_path):
+    made = [(i, f"text {i}", "hot" if i % 10 else f"s{i % 4}") for i in range(4000)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(made, "doc_id bigint, text string, source string"), str(tmp_path))
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    shuffled = spark.read.parquet(str(tmp_path / "mixed")).orderBy(F.xxhash64("doc_id"))  # storage need not keep the order
+    got = corpus_pipeline.shard(spark, shuffled, str(tmp_path)).collect()
+    assert len(got) == 4000 and len({(r.turn, r.place) for r in got}) == 4000
+    weights = {"hot": 3600**0.5, "s0": 200**0.5, "s2": 200**0.5}
+    first = Counter(r.source for r in got if r.turn < 15)  # all sources last that long
+    assert all(abs(first[s] - 240 * w / sum(weights.values())) < mixing.BLOCK_ROWS for s, w in weights.items())
+
+
 def test_rebalancing_edits_the_map(spark, documents, tmp_path):
     rng = random.Random(1)
     loads = [rng.randrange(1000) for _ in range(sharding.SLOTS)]
