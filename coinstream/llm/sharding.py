@@ -8,13 +8,12 @@ growth or a new shard moves few documents, and a reader of an older version stil
 from __future__ import annotations
 
 import heapq
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.llm import work
-from coinstream.session import work_path
+from coinstream.session import input_tag, work_path
 from coinstream.sources.sinks import table_exists
 
 SLOTS = 8192
@@ -93,9 +92,13 @@ def read_map(spark: SparkSession, path: str, version: int | None = None) -> tupl
 
 def update_map(documents: DataFrame, path: str, shards: int = SHARDS) -> tuple[int, list[int]]:
     """Edit the map stored at ``path`` for the present documents and store the result as its next version."""
-    spark = documents.sparkSession
+    return store_map(documents.sparkSession, slot_loads(documents), path, shards)
+
+
+def store_map(spark: SparkSession, loads: list[int], path: str, shards: int = SHARDS) -> tuple[int, list[int]]:
+    """Edit the map stored at ``path`` for these bytes in each slot; returns the new version and each slot's shard."""
     version, current = read_map(spark, path)
-    owner = rebalance(slot_loads(documents), shards, current)
+    owner = rebalance(loads, shards, current)
     if owner != current:
         version += 1
         rows = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"), looked_up(owner, F.col("id")).cast("int").alias("shard"))
@@ -116,12 +119,14 @@ def with_shard(documents: DataFrame, owner: list[int]) -> DataFrame:
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document and its place there; shards hold near-equal numbers of bytes.
 
+    The map of slots is kept for the input folder, so a later run on grown data moves few documents.
     A null text has no bytes besides the row's own; repeated rows get a place each.
     """
     documents = work.stored(work.read(spark, root, "documents").select(
         "doc_id", row_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), virtual_slot().alias("virtual_slot")))
     stats = {r["virtual_slot"]: r for r in documents.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()}
-    owner = rebalance([stats[s]["bytes"] if s in stats else 0 for s in range(SLOTS)], SHARDS)
+    loads = [stats[s]["bytes"] if s in stats else 0 for s in range(SLOTS)]
+    _, owner = store_map(spark, loads, work_path(spark, "shard_map", input_tag(root)))
     filled, before = [0] * SHARDS, []
     for slot in range(SLOTS):
         before.append(filled[owner[slot]])
@@ -132,7 +137,6 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         (looked_up(before, F.col("virtual_slot")) + within - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
-def shard_corpus(documents: DataFrame) -> DataFrame:
-    """The documents with their shard, by a map stored in the shared work folder."""
-    path = work_path(documents.sparkSession, "shard_map", uuid4().hex)
-    return with_shard(documents, update_map(documents, path)[1])
+def shard_corpus(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """The documents with their shard, by the map stored at ``path``, or by a new one that is not stored."""
+    return with_shard(documents, update_map(documents, path)[1] if path else rebalance(slot_loads(documents), SHARDS))

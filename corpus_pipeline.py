@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coinstream.llm import decontamination, mixing, near_duplicates, quality, sharding, work
+from coinstream.session import input_tag, work_path
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     mixed = mixing.with_turns(docs, mixing.flattened_weights(docs))
     order = ["shard", "turn", "place"]
-    return sharding.shard_corpus(mixed).repartitionByRange(*order).sortWithinPartitions(*order)
+    path = work_path(spark, "corpus_shard_map", input_tag(sf_dir))
+    return sharding.shard_corpus(mixed, path).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [

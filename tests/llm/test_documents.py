@@ -195,6 +195,17 @@ def test_rebalancing_edits_the_map(spark, documents, tmp_path):
     assert version == 2 and sharding.read_map(spark, path) == (2, owner) and set(sharding.read_map(spark, path, 1)[1]) <= set(range(4))
 
 
+def test_grown_data_keeps_most_documents_in_their_shard(spark, tmp_path):
+    root = str(tmp_path)
+    documents = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") * 7 % 900).cast("int")).alias("text"), F.lit("s").alias("source"))
+    for job in (lambda: sharding.sharded_documents(spark, root), lambda: corpus_pipeline.shard(spark, spark.read.parquet(f"{root}/documents.parquet"), root)):
+        found = []
+        for n in (20_000, 22_000):
+            documents(n).write.mode("overwrite").parquet(f"{root}/documents.parquet")
+            found.append({r.doc_id: r.shard for r in job().select("doc_id", "shard").collect()})
+        assert sum(found[1][d] != shard for d, shard in found[0].items()) < 2000
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     rng = random.Random(4)
     texts = [(i, _prose(rng, 80) + (" you dreadful blockhead " if i % 2 else " ") + _prose(rng, 40), i % 2) for i in range(400)]
