@@ -153,8 +153,13 @@ def _text(element: _Element, templates: set[int]) -> Iterator[str]:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = [list({p for e in _content(html or "") for p in _hash_subtrees(e)}) for html in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(prints, pa.list_(pa.int64()))], names=["host", "subtrees"])
+        contents, prints = [], []
+        for html in batch.column("html").to_pylist():
+            elements = _content(html or "")
+            prints.append(list({p for e in elements for p in _hash_subtrees(e)}))
+            contents.append(xxhash.xxh3_64(repr([e.print for e in elements])).intdigest() - (1 << 63))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(contents, pa.int64()), pa.array(prints, pa.list_(pa.int64()))], names=["host", "content", "subtrees"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +179,12 @@ def host(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host the hashes of the subtrees that are on at least this many, and this share, of its pages."""
-    parsed = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(_subtrees, "host string, subtrees array<long>")
+    """Per host the hashes of the subtrees that are on at least this many, and this share, of its pages.
+
+    Pages of equal content count as one, else an article copied often enough would pass for a template.
+    """
+    parsed = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(
+        _subtrees, "host string, content long, subtrees array<long>").dropDuplicates(["host", "content"])
     # A null stands for the page itself, so one count gives both the pages and the subtrees of a host.
     counts = work.stored(parsed.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
                          .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))

@@ -25,3 +25,9 @@ def test_subtrees_common_to_a_site_go(spark):
     pages = [(f"https://site.example/{i}", f"<div><p>Welcome to <b>our</b> site</p></div><p>Story {i}</p>") for i in range(12)]
     other = [("https://small.example/", "<div><p>Welcome to <b>our</b> site</p></div>")]
     assert _texts(spark, pages + other) == [f"Story {i}" for i in range(12)] + ["Welcome to our site"]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    copies = [(f"https://site.example/copy/{i}", "<p>Welcome</p><h1>Storm</h1><p>It rained.</p>") for i in range(30)]
+    pages = [(f"https://site.example/{i}", f"<p>Welcome</p><p>Story {i}</p>") for i in range(12)]
+    assert _texts(spark, copies + pages) == ["Storm\nIt rained."] * 30 + [f"Story {i}" for i in range(12)]
