@@ -3,8 +3,9 @@
 Lines are parsed with a tree of fixed depth: the first level is the number of tokens, the next ones
 the leading tokens, with fields that hold digits masked. The lines of a leaf are generalised to a
 template: positions where most of them agree keep their token, the others become a wildcard. A line
-that agrees with enough of its leaf's template counts for it, any other only for itself. Lines whose
-template occurs in several documents are boilerplate and go.
+that agrees with enough of its leaf's template counts for it. The others move on to a branch for the
+most frequent of their tokens that the template lacks, and each branch gets a template of its own, until
+no branch is large enough. Lines whose template occurs in several documents are boilerplate and go.
 """
 
 from __future__ import annotations
@@ -28,37 +29,67 @@ def _tokens(line: str) -> Column:
     return F.split(F.trim(line), r"\s+")
 
 
+def _documents_lines(documents: DataFrame) -> DataFrame:
+    """The distinct lines of each document; ``row`` tells the documents apart within one job."""
+    lines = F.array_distinct(F.filter(F.split("text", "\n"), _has_word))
+    return (documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+            .select("row", "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("line"))
+            .withColumn("line_hash", F.xxhash64("line")))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """The distinct lines of each document with their leaf of the tree."""
-    lines = F.array_distinct(F.filter(F.split("text", "\n"), _has_word))
     masked = F.transform(F.slice("tokens", 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), ANY).otherwise(t))
     return (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(lines).alias("line"))
-        .select("doc_id", "text_hash", "line", F.xxhash64("line").alias("line_hash"), _tokens("line").alias("tokens"))
-        .select("doc_id", "text_hash", "line", "line_hash", F.xxhash64(F.size("tokens"), F.array_join(masked, " ")).alias("leaf"))
+        _documents_lines(documents).select("line", "line_hash", _tokens("line").alias("tokens"))
+        .select("line", "line_hash", F.xxhash64(F.size("tokens"), F.array_join(masked, " ")).alias("leaf"))
     )
 
 
+def _templates(lines: DataFrame) -> DataFrame:
+    """The template of each leaf: the tokens that most of its lines agree on, else a wildcard."""
+    tokens = lines.select("leaf", "n", F.posexplode(_tokens("line")).alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
+    common = tokens.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
+    constant = F.when(F.col("top.n") * 2 > F.col("n"), F.col("top.token")).otherwise(F.lit(None))
+    return common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("template"))
+
+
+def _branches(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The lines under new leaves, by their most frequent token that is not in the template of the old one."""
+    pairs = F.zip_with(_tokens("line"), "template.token", lambda t, c: F.struct(t.alias("token"), t.eqNullSafe(c).alias("known")))
+    tokens = (lines.select("leaf", "line_hash", "n", F.posexplode(pairs).alias("at", "of")).where("not of.known")
+              .select("leaf", "line_hash", "n", "at", F.col("of.token").alias("token")))
+    frequent = tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("count")).where(F.col("count") >= min_documents)
+    best = tokens.join(frequent, ["leaf", "at", "token"]).groupBy("leaf", "line_hash").agg(F.max(F.struct("count", "at", "token")).alias("best"))
+    moved = work.stored(lines.join(best, ["leaf", "line_hash"]).select(
+        F.xxhash64("leaf", "best.at", "best.token").alias("leaf"), "line_hash", "n", "line"))
+    large = moved.groupBy("leaf").agg(F.sum("n").alias("size"), F.count("*").alias("kinds")).where((F.col("size") >= min_documents) & (F.col("kinds") > 1))
+    return work.stored(moved.join(large.select("leaf"), "leaf"))
+
+
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, agreement: float = AGREEMENT) -> DataFrame:
-    """Hashes (leaf, line_hash) of the distinct lines whose template occurs in enough documents."""
+    """Hashes (line_hash) of the distinct lines whose template occurs in enough documents."""
     lines = _lines(documents)
     counted = work.stored(lines.groupBy("leaf", "line_hash").agg(F.count("*").alias("n")))
-    leaves = counted.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where(F.col("n") >= min_documents)
-    fixed = counted.join(leaves.where("kinds = 1").select("leaf"), "leaf").select("leaf", "line_hash")
+    recurring = counted.where(F.col("n") >= min_documents).select("line_hash")
+    leaves = counted.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where((F.col("n") >= min_documents) & (F.col("kinds") > 1))
 
     # Lines travel as text and are cut into tokens where they are needed: the arrays take twice the space.
-    varied = work.stored(
-        lines.join(leaves.where("kinds > 1").select("leaf"), "leaf")
+    left = work.stored(
+        lines.join(leaves.select("leaf"), "leaf")
         .groupBy("leaf", "line_hash").agg(F.count("*").alias("n"), F.first("line").alias("line")))
-    tokens = varied.select("leaf", "n", F.posexplode(_tokens("line")).alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
-    common = tokens.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("n"))
-    constant = F.when(F.col("top.n") * 2 > F.col("n"), F.col("top.token")).otherwise(ANY)
-    templates = common.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))).alias("template"))
-    agrees = F.aggregate(F.zip_with(_tokens("line"), "template.token", lambda t, c: (t == c).cast("int")), F.lit(0), lambda a, b: a + b)
-    follows = agrees >= agreement * F.size("template")
-    judged = varied.join(templates, "leaf").select("leaf", "line_hash", "n", F.when(follows, F.lit(0)).otherwise(F.col("line_hash")).alias("kind"))
-    enough = judged.groupBy("leaf", "kind").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf", "kind")
-    return fixed.union(judged.join(enough, ["leaf", "kind"]).select("leaf", "line_hash"))
+    followers = None
+    while not left.isEmpty():  # a branch adds a token to what its lines share, so this ends
+        agrees = F.aggregate(F.zip_with(_tokens("line"), "template.token", lambda t, c: t.eqNullSafe(c).cast("int")), F.lit(0), lambda a, b: a + b)
+        judged = work.stored(left.join(_templates(left), "leaf").withColumn("follows", agrees >= agreement * F.size("template")))
+        found = judged.where("follows").select("leaf", "line_hash", "n")
+        followers = found if followers is None else followers.union(found)
+        left = _branches(judged.where("not follows"), min_documents)
+    if followers is None:
+        return recurring
+
+    enough = followers.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    return recurring.union(followers.join(enough, "leaf").select("line_hash")).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, agreement: float = AGREEMENT) -> DataFrame:
@@ -69,7 +100,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     """
     recurring = work.stored(recurring_lines(documents, min_documents, agreement))
     dropped = (
-        _lines(documents).select("doc_id", "text_hash", "leaf", "line_hash").join(recurring, ["leaf", "line_hash"])
+        _documents_lines(documents).select("doc_id", "text_hash", "line_hash").join(recurring, "line_hash")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line_hash").alias("dropped")))
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))
     lines = F.split("text", "\n")

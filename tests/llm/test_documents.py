@@ -145,6 +145,19 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert {got[i].n_dropped for i in range(20)} == {2} and got[98].text is None and got[99].text == ""
 
 
+def _dropped(spark, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.n_dropped for r in line_templates.drop_recurring_lines(documents).orderBy("doc_id").collect()]
+
+
+def test_templates_that_begin_alike_are_all_found(spark):
+    travel = [f"Read more about city{i}x in our travel section" for i in range(12)]
+    sports = [f"Read more about team{i}x on the sports page" for i in range(12)]
+    others = [f"Read more about a{i} b{i} c{i} d{i} e{i}" for i in range(12)]
+    assert _dropped(spark, travel + sports + others) == [1] * 24 + [0] * 12
+    assert _dropped(spark, travel + sports[:6]) == [1] * 18
+
+
 @pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, {f"s{i}": 500**0.5 for i in range(20)}, {"a": 0.7, "b": 0.2, "c": 0.1}])
 def test_schedule_never_deviates_by_a_block(weights):
     turns, exact = 100_000, {s: int(Fraction(w) * 2**80) for s, w in weights.items()}
