@@ -88,8 +88,12 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, ag
     if followers is None:
         return recurring
 
+    # Several lines of a template can be in one document, so documents are counted, not lines.
     enough = followers.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    return recurring.union(followers.join(enough, "leaf").select("line_hash")).distinct()
+    followers = work.stored(followers.join(enough, "leaf").select("leaf", "line_hash"))
+    holders = _documents_lines(documents).select("row", "line_hash").join(followers, "line_hash").select("leaf", "row").distinct()
+    common = holders.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    return recurring.union(followers.join(common, "leaf").select("line_hash")).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, agreement: float = AGREEMENT) -> DataFrame:

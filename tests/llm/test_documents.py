@@ -158,6 +158,11 @@ def test_templates_that_begin_alike_are_all_found(spark):
     assert _dropped(spark, travel + sports[:6]) == [1] * 18
 
 
+def test_a_template_within_one_document_stays(spark):
+    steps = "\n".join(f"Step {i} of the recipe takes {i * 10} minutes" for i in range(9))
+    assert _dropped(spark, [steps, "Another text", "Step 1 of the recipe takes 5 minutes"]) == [0, 0, 0]
+
+
 @pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, {f"s{i}": 500**0.5 for i in range(20)}, {"a": 0.7, "b": 0.2, "c": 0.1}])
 def test_schedule_never_deviates_by_a_block(weights):
     turns, exact = 100_000, {s: int(Fraction(w) * 2**80) for s, w in weights.items()}
