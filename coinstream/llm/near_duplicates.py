@@ -1,8 +1,8 @@
 """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Documents with equal shingle sets are one node from the start, so a text copied a million times is
-compared once. Nodes that agree in a band of their MinHash signatures are candidates. A bucket is
-not expanded into all of its pairs: its members are compared with its most central node, the one
+compared once. Nodes that agree in a band of their MinHash signatures are candidates. Unless every
+link is asked for, a bucket is not expanded into all of its pairs: its members are compared with its most central node, the one
 that meets most others over all bands; members found unlike it meet the next such node, for a few
 rounds. Each pair is judged in steps: MinHash values are compared a few at a time, and the pair is
 dropped as soon as the posterior probability that it reaches the threshold, given the agreements so
@@ -171,14 +171,15 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def unconnected_pairs(members: DataFrame, links: DataFrame, threshold: float, tolerance: float, block: int = BLOCK) -> DataFrame:
-    """The pairs (a, b) of nodes that share a bucket, that links do not connect and that may be similar.
+def candidate_pairs(members: DataFrame, links: DataFrame | None, threshold: float, tolerance: float, block: int = BLOCK) -> DataFrame:
+    """The pairs (a, b) of nodes that share a bucket, that links (if given) do not connect and that may be similar.
 
     Single bits of MinHash values agree for the similar part of two sets and for half of the rest.
     One side of a large bucket is cut into blocks of about ``block`` nodes, each of which meets the
     other side in a task of its own.
     """
-    placed = members.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = members.select("node", F.col("node").alias("label")).distinct() if links is None else components(links)
+    placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
     blocks = mixed.where("low < high").select("bucket", F.ceil(F.col("size") / block).alias("blocks"))
     placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "bits").alias("of")))
@@ -190,11 +191,12 @@ def unconnected_pairs(members: DataFrame, links: DataFrame, threshold: float, to
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS, all_links: bool = False) -> DataFrame:
     """Per document: doc_id, text_hash, class_id, n_links, keep.
 
     ``class_id`` is the smallest doc_id among the documents that are connected by similar pairs,
-    ``n_links`` the number of other shingle sets that its own was compared with and found similar to,
+    ``n_links`` the number of other shingle sets that its own was compared with and found similar to
+    (with ``all_links`` every pair that shares a bucket is compared, else only as many as the classes need),
     and ``keep`` marks one document of each class. Texts without words (null and empty ones too) are
     like no other: each is a class of its own. Repeated rows give a row each. Only ``doc_id`` and
     ``text`` are read, so other columns may have any name.
@@ -213,7 +215,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     members = work.stored(members.join(central, "node").select("bucket", "node", F.struct("met", "node").alias("rank")))
     everyone = members.select("bucket", "node").join(nodes.select("node", "bits"), "node")
     links = None
-    for _ in range(rounds):
+    for _ in range(0 if all_links else rounds):
         leaders = members.groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
         led = members.join(leaders, "bucket").where(F.col("node") != F.col("leader"))
         pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -225,7 +227,8 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
         members = work.stored(led.join(links, alike, "left_anti").select("bucket", "node", "rank"))
         if members.isEmpty():
             break
-    links = links.union(_judge(unconnected_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance))
+    found = _judge(candidate_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance)
+    links = found if links is None else links.union(found)
 
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     labelled = work.stored(signed.select("row", "doc_id", "text_hash", "node")
@@ -239,8 +242,8 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
-    """The class of near-identical documents that every document belongs to."""
-    return near_duplicates(work.read(spark, root, "documents")).drop("text_hash")
+    """The class of near-identical documents that every document belongs to, and the number of its links."""
+    return near_duplicates(work.read(spark, root, "documents"), all_links=True).drop("text_hash")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -110,6 +110,13 @@ def test_near_duplicate_classes_equal_brute_force(rows, documents, rounds):
     assert near_duplicates.drop_near_duplicates(documents).count() == len(members)
 
 
+def test_every_link_of_a_group_counts(spark, tmp_path):
+    words = _prose(random.Random(8), 300).split()
+    texts = [" ".join([*words, f"ending{i}"]) for i in range(12)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(r.class_id, r.n_links) for r in near_duplicates.document_classes(spark, str(tmp_path)).collect()] == [(0, 11)] * 12
+
+
 def test_pairs_that_may_reach_the_threshold_stay():
     least = near_duplicates.least_agreements(0.8, 1e-4)
     assert all(0 < least[n] < 0.8 * n for n in least)
