@@ -1,12 +1,19 @@
 """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Documents with equal shingle sets are one node from the start, so a text copied a million times is
-compared once. Nodes that agree in a band of their MinHash signatures are candidates. Unless every
-link is asked for, a bucket is not expanded into all of its pairs: its members are compared with its most central node, the one
-that meets most others over all bands; members found unlike it meet the next such node, for a few
-rounds. Each pair is judged in steps: MinHash values are compared a few at a time, and the pair is
-dropped as soon as the posterior probability that it reaches the threshold, given the agreements so
-far, is below a tolerance. The pairs left are verified on their full shingle sets.
+compared once. Nodes that agree in a band of their MinHash signatures are candidates. Two steps keep
+the number of compared pairs in proportion to the nodes, also in a bucket of very many similar texts:
+
+* Similar sets share most of their shingles. A node of whose shingles more than a fifth occur in no
+  other candidate is like none of them and leaves before any comparison; what the others share with
+  anyone bounds how similar two of them can be.
+* A bucket is not expanded into its pairs. Its members are compared with its most central node, the one
+  that meets most others over all bands; members found unlike it meet the next such node, for a few
+  rounds. Only nodes that are still unconnected and may be similar by the bound are paired after that.
+
+Each pair is judged in steps: MinHash values are compared a few at a time, and the pair is dropped as
+soon as the posterior probability that it reaches the threshold, given the agreements so far, is below a
+tolerance. The pairs left are verified on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.llm import work
@@ -54,13 +61,18 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, hasher: Hasher) -> tuple[np
     return out, rows
 
 
+def _digest(shingles: np.ndarray) -> np.ndarray:
+    """Two numbers that stand for a set of shingles."""
+    return np.array([mix(shingles).sum(), np.bitwise_xor.reduce(mix(shingles + np.uint64(1)))])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: a digest of its shingle set, its MinHash signature and a key for each band."""
     hasher = Hasher()
     for rows, data, offsets in chunks(batches, "text"):
         shingles, first = _shingles(data, offsets, hasher)
         filled = np.flatnonzero(np.diff(first))
-        digests, signatures, bits, bands = ([None] * rows.num_rows for _ in range(4))
+        digests, owners, sizes, signatures, bits, bands = ([None] * rows.num_rows for _ in range(6))
         if len(filled):
             least = np.empty((len(filled), HASHES), np.uint32)
             for k, factor in enumerate(_FACTORS):
@@ -70,14 +82,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + least[:, k : BANDS * BAND_ROWS : BAND_ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(1 << 40))
             for i, row in enumerate(filled):
                 own = np.unique(shingles[first[row] : first[row + 1]])
-                digests[row] = np.array([mix(own).sum(), np.bitwise_xor.reduce(mix(own + np.uint64(1)))]).tobytes()
+                digest = _digest(own)
+                digests[row], owners[row], sizes[row] = digest.tobytes(), digest.view(np.int64)[0], len(own)
                 signatures[row] = least[i].tobytes()
                 bits[row] = np.packbits((least[i] & 1).astype(bool)).view(np.int64)
                 bands[row] = keys[i].view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("text_hash"), pa.array(digests, pa.binary()),
+            [rows.column("doc_id"), rows.column("text_hash"), pa.array(digests, pa.binary()), pa.array(owners, pa.int64()), pa.array(sizes, pa.int64()),
              pa.array(signatures, pa.binary()), pa.array(bits, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "text_hash", "node", "signature", "bits", "bands"])
+            names=["doc_id", "text_hash", "node", "owner", "size", "signature", "bits", "bands"])
 
 
 def least_agreement(n: int, threshold: float, tolerance: float) -> int:
@@ -110,20 +123,53 @@ def _prune(least: dict[int, int]):
     return prune
 
 
+def _picked_sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows whose text hash is in the map, with their shingle sets."""
+    hasher, bits = Hasher(), work.unpacked(wanted.value)
+    picked = (b.filter(pa.array(bits[b.column("text_hash").to_numpy(zero_copy_only=False) % FILTER_BITS])) for b in batches)
+    for rows, data, offsets in chunks(picked, "text"):
+        shingles, first = _shingles(data, offsets, hasher)
+        yield rows, [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
+
+
 def _sets_of(wanted: Broadcast):
     """The shingle sets of the texts whose hash is in the map."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bits = Hasher(), work.unpacked(wanted.value)
-        picked = (b.filter(pa.array(bits[b.column("text_hash").to_numpy(zero_copy_only=False) % FILTER_BITS])) for b in batches)
-        for rows, data, offsets in chunks(picked, "text"):
-            shingles, first = _shingles(data, offsets, hasher)
-            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([rows.column("text_hash"), pa.array(sets, pa.binary())], names=["text_hash", "shingles"])
+        for rows, sets in _picked_sets(batches, wanted):
+            yield pa.RecordBatch.from_arrays([rows.column("text_hash"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["text_hash", "shingles"])
 
     return sets_of
 
 
+def _owned_shingles(wanted: Broadcast):
+    """A row for each shingle of the texts whose hash is in the map, with a number that stands for the text's node."""
+
+    def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _picked_sets(batches, wanted):
+            sets = [s for s in sets if len(s)]
+            if sets:
+                owners = np.repeat(np.array([_digest(s)[0] for s in sets], np.uint64), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(owners.view(np.int64)), pa.array(np.concatenate(sets).view(np.int64))], names=["owner", "shingle"])
+
+    return owned
+
+
+def with_shared_sizes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``shared``: how many of a node's shingles occur in any other of the nodes too, or a little more."""
+    wanted = nodes.sparkSession.sparkContext.broadcast(work.bit_map(nodes, "text_hash", FILTER_BITS))
+    shingles = texts.select("text_hash", "text").mapInArrow(_owned_shingles(wanted), "owner long, shingle long")
+    lone = (shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
+            .groupBy("owner").agg(F.count("*").alias("lone")))
+    return nodes.join(lone, "owner", "left").withColumn("shared", F.col("size") - F.coalesce("lone", F.lit(0))).drop("owner", "lone")
+
+
+def may_reach(a: str, b: str, threshold: float) -> Column:
+    """Whether two nodes can have that similarity, given their sizes and how much they share with anyone."""
+    common = F.least(f"{a}.shared", f"{b}.shared")
+    return common >= threshold * (F.col(f"{a}.size") + F.col(f"{b}.size") - common)
+
+
 def _verify(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,86 +217,104 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def candidate_pairs(members: DataFrame, links: DataFrame | None, threshold: float, tolerance: float, block: int = BLOCK) -> DataFrame:
-    """The pairs (a, b) of nodes that share a bucket, that links (if given) do not connect and that may be similar.
+def candidate_pairs(members: DataFrame, links: DataFrame, threshold: float, tolerance: float, block: int = BLOCK) -> DataFrame:
+    """The pairs (a, b) of nodes that share a bucket, that links do not connect and that may be similar.
 
     Single bits of MinHash values agree for the similar part of two sets and for half of the rest.
     One side of a large bucket is cut into blocks of about ``block`` nodes, each of which meets the
     other side in a task of its own.
     """
-    labels = members.select("node", F.col("node").alias("label")).distinct() if links is None else components(links)
-    placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-    blocks = mixed.where("low < high").select("bucket", F.ceil(F.col("size") / block).alias("blocks"))
-    placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "bits").alias("of")))
+    placed = members.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
+    blocks = mixed.where("low < high").select("bucket", F.ceil(F.col("n") / block).alias("blocks"))
+    placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "size", "shared", "bits").alias("of")))
     left = placed.select("bucket", F.pmod(F.xxhash64("of.node"), "blocks").alias("block"), F.col("of").alias("a"))
     right = placed.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("of").alias("b"))
     differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(HASHES // 64))
     most = HASHES - least_agreement(HASHES, (1 + threshold) / 2, tolerance)
-    return (left.join(right, ["bucket", "block"]).where("a.node < b.node and a.label != b.label").where(differing <= most)
+    return (left.join(right, ["bucket", "block"]).where("a.node < b.node and a.label != b.label").where(may_reach("a", "b", threshold) & (differing <= most))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS, all_links: bool = False) -> DataFrame:
-    """Per document: doc_id, text_hash, class_id, n_links, keep.
-
-    ``class_id`` is the smallest doc_id among the documents that are connected by similar pairs,
-    ``n_links`` the number of other shingle sets that its own was compared with and found similar to
-    (with ``all_links`` every pair that shares a bucket is compared, else only as many as the classes need),
-    and ``keep`` marks one document of each class. Texts without words (null and empty ones too) are
-    like no other: each is a class of its own. Repeated rows give a row each. Only ``doc_id`` and
-    ``text`` are read, so other columns may have any name.
-    """
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = work.stored(texts.mapInArrow(
-        _sign, "doc_id long, text_hash long, node binary, signature binary, bits array<long>, bands array<long>"
-    ).withColumn("row", F.monotonically_increasing_id()))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("text_hash", "signature", "bits", "bands")).alias("first")).select("node", "first.*")
-    nodes = work.stored(nodes)
-
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """A row (node, bucket, n) for each bucket of a node that holds n > 1 nodes."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = work.stored(members.join(shared, "bucket"))
-    central = members.groupBy("node").agg(F.sum("size").alias("met"))
-    members = work.stored(members.join(central, "node").select("bucket", "node", F.struct("met", "node").alias("rank")))
-    everyone = members.select("bucket", "node").join(nodes.select("node", "bits"), "node")
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+
+
+def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float, rounds: int) -> DataFrame:
+    """Verified pairs (a, b) of similar nodes, enough of them to connect all nodes that any similar pairs connect."""
+    candidates = work.stored(nodes.join(_in_shared_buckets(nodes).select("node").distinct(), "node"))
+    nodes = work.stored(with_shared_sizes(candidates, texts).where(F.col("shared") >= threshold * F.col("size")))
+    members = work.stored(_in_shared_buckets(nodes))
+    central = members.groupBy("node").agg(F.sum("n").alias("met"))
+    sized = nodes.select("node", "size", "shared", "bits").join(central, "node")
+    everyone = work.stored(members.select("bucket", "node").join(sized, "node"))
+    members = everyone.select("bucket", F.struct("met", "node", "size", "shared").alias("of"))
     links = None
-    for _ in range(0 if all_links else rounds):
-        leaders = members.groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
-        led = members.join(leaders, "bucket").where(F.col("node") != F.col("leader"))
-        pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    for _ in range(rounds):
+        leaders = members.groupBy("bucket").agg(F.max("of").alias("leader"))
+        led = members.join(leaders, "bucket").where("of.node != leader.node").withColumns({
+            "a": F.least("of.node", "leader.node"), "b": F.greatest("of.node", "leader.node")})
+        pairs = led.where(may_reach("of", "leader", threshold)).select("a", "b").distinct()
         if links is not None:
             pairs = pairs.join(links, ["a", "b"], "left_anti")
         found = _judge(pairs, nodes, texts, threshold, tolerance)
         links = found if links is None else links.union(found)
-        alike = (F.col("a") == F.least("node", "leader")) & (F.col("b") == F.greatest("node", "leader"))
-        members = work.stored(led.join(links, alike, "left_anti").select("bucket", "node", "rank"))
+        members = work.stored(led.join(links, ["a", "b"], "left_anti").select("bucket", "of"))
         if members.isEmpty():
             break
-    found = _judge(candidate_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance)
-    links = found if links is None else links.union(found)
+    return links.union(_judge(candidate_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance))
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    labelled = work.stored(signed.select("row", "doc_id", "text_hash", "node")
-                           .join(components(links).join(degrees, "node"), "node", "left")
-                           .withColumn("class", F.coalesce("label", "node")))
-    firsts = labelled.where("class is not null").groupBy("class").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    return labelled.join(firsts, "class", "left").select(
-        "doc_id", "text_hash", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("class").isNull() | (F.col("row") == F.col("first.row"))).alias("keep"))
+
+def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
+    """Per document: doc_id, text_hash, class_id, text_id, similar_ids, keep.
+
+    ``class_id`` is the smallest doc_id among the documents that are connected by similar pairs and
+    ``text_id`` the smallest one among those with the same set of shingles. ``similar_ids`` are text_ids of
+    other sets that were compared with this one and found similar. They connect the whole class, but
+    not every two similar texts are paired, as a class can have very many. A pair is listed by the text
+    that has fewer of them. ``keep`` marks one document of each class. Texts without words (null and
+    empty ones too) are like no other: each is a class of its own. Repeated rows give a row each. Only
+    ``doc_id`` and ``text`` are read, so other columns may have any name.
+    """
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    signed = work.stored(texts.mapInArrow(
+        _sign, "doc_id long, text_hash long, node binary, owner long, size long, signature binary, bits array<long>, bands array<long>"
+    ).withColumn("row", F.monotonically_increasing_id()))
+    first = F.min(F.struct("text_hash", "owner", "size", "signature", "bits", "bands")).alias("first")
+    nodes = work.stored(signed.where("node is not null").groupBy("node").agg(first, F.min("doc_id").alias("text_id")).select("node", "first.*", "text_id"))
+
+    links = work.stored(similar_pairs(nodes.drop("text_id"), texts, threshold, tolerance, rounds))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
+    of = lambda side: degrees.join(nodes.select("node", "text_id"), "node").select(F.col("node").alias(side), F.struct("n", "node", "text_id").alias(f"of_{side}"))
+    listed = (links.join(of("a"), "a").join(of("b"), "b").select(F.least("of_a", "of_b").alias("by"), F.greatest("of_a", "of_b").alias("of"))
+              .groupBy("by.node").agg(F.array_sort(F.collect_list("of.text_id")).alias("similar_ids")))
+
+    grouped = nodes.select("node", "text_id").join(components(links), "node", "left").withColumn("class", F.coalesce("label", "node"))
+    classes = grouped.groupBy("class").agg(F.min("text_id").alias("class_id"))
+    grouped = grouped.join(classes, "class").join(listed, "node", "left").select("node", "class", "class_id", "text_id", "similar_ids")
+    placed = work.stored(signed.select("row", "doc_id", "text_hash", "node").join(grouped, "node", "left"))
+    firsts = placed.where("node is not null and doc_id <=> class_id").groupBy("class").agg(F.min("row").alias("first")).select("first")
+    return placed.join(firsts, F.col("row") == F.col("first"), "left").select(
+        "doc_id", "text_hash", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("text_id")).alias("text_id"),
+        F.coalesce("similar_ids", F.array().cast("array<long>")).alias("similar_ids"), (F.col("node").isNull() | F.col("first").isNotNull()).alias("keep"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
-    """The class of near-identical documents that every document belongs to, and the number of its links."""
-    return near_duplicates(work.read(spark, root, "documents"), all_links=True).drop("text_hash")
+    """The class of near-identical documents that every document belongs to, and similar texts that connect the class."""
+    return near_duplicates(work.read(spark, root, "documents")).drop("text_hash")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, with all of its columns; rows equal in doc_id and text count as one."""
-    kept = near_duplicates(documents).where("keep").select(F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash"))
-    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("_kept_id").eqNullSafe(hashed["doc_id"]) & (F.col("_kept_hash") == F.col("_text_hash"))
-    repeats = Window.partitionBy("_text_hash", "doc_id").orderBy("_text_hash")
-    return (hashed.join(kept, same, "left_semi").withColumn("_repeat", F.row_number().over(repeats))
-            .where("_repeat = 1").select(*documents.columns))
+    """One document of each class, with all of its columns, whatever their names.
+
+    Rows equal in doc_id and text count as one; which of them stays does not depend on their order.
+    """
+    kept = near_duplicates(documents).where("keep").select("doc_id", "text_hash")
+    whole = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("document"))
+    same = whole["doc_id"].eqNullSafe(kept["doc_id"]) & (whole["text_hash"] == kept["text_hash"])
+    staying = whole.join(kept, same, "left_semi")
+    repeats = Window.partitionBy("text_hash", "doc_id").orderBy(F.xxhash64("document"))
+    return staying.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("document.*")

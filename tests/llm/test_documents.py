@@ -110,11 +110,41 @@ def test_near_duplicate_classes_equal_brute_force(rows, documents, rounds):
     assert near_duplicates.drop_near_duplicates(documents).count() == len(members)
 
 
-def test_every_link_of_a_group_counts(spark, tmp_path):
-    words = _prose(random.Random(8), 300).split()
-    texts = [" ".join([*words, f"ending{i}"]) for i in range(12)]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    assert [(r.class_id, r.n_links) for r in near_duplicates.document_classes(spark, str(tmp_path)).collect()] == [(0, 11)] * 12
+def _shingle_set(text):
+    words = _words(text)
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+
+@pytest.mark.parametrize("rounds", [1, 3])
+def test_listed_pairs_are_similar_and_connect_classes(spark, rounds):
+    """A chain of texts, each like the next one only, and a group of texts with more and more changed words."""
+    rng = random.Random(8)
+    words = _prose(rng, 300).split()
+    chain = [" ".join(words[:i] + [f"new{k}" for k in range(i)] + words[i:]) for i in range(0, 120, 12)]
+    group = []
+    for i in range(80):
+        changed = _prose(random.Random(9), 200).split()
+        for at in rng.sample(range(200), i // 6):
+            changed[at] = f"other{rng.randrange(50)}"
+        group.append(" ".join(changed))
+    texts = dict(enumerate(chain + group + group[:7]))
+    sets = {i: _shingle_set(t) for i, t in texts.items()}
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    expected = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if alike(a, b) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = {i: low if c == high else c for i, c in expected.items()}
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), rounds=rounds).collect()
+    assert {r.doc_id: r.class_id for r in got} == expected
+    assert {r.doc_id: r.text_id for r in got} == {a: min(b for b in texts if sets[a] == sets[b]) for a in texts}
+    pairs = {(r.text_id, other) for r in got for other in r.similar_ids}
+    assert all(alike(a, b) for a, b in pairs)
+    label = {i: i for i in texts}
+    for a, b in pairs:
+        label = {i: label[a] if c == label[b] else c for i, c in label.items()}
+    assert len({label[r.text_id] for r in got}) == len(set(expected.values()))
 
 
 def test_pairs_that_may_reach_the_threshold_stay():
