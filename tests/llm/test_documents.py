@@ -200,6 +200,64 @@ def test_a_template_within_one_document_stays(spark):
     assert _dropped(spark, [steps, "Another text", "Step 1 of the recipe takes 5 minutes"]) == [0, 0, 0]
 
 
+def test_short_sentences_with_a_common_opening_stay(spark):
+    ends = ["gift from grandmother", "lovely warm evening", "mistake he regretted", "quarter past nine", "secret nobody knew", "dog not wolf"]
+    assert _dropped(spark, [f"It was a {end}" for end in ends]) == [0] * 6
+
+
+def test_copies_of_an_article_keep_its_lines(spark):
+    rng = random.Random(12)
+    article = "\n".join(_prose(rng, 12) for _ in range(6))
+    assert _dropped(spark, [article] * 9 + [f"{_prose(rng, 9)}\nShare this page" for _ in range(7)]) == [0] * 9 + [1] * 7
+
+
+def _templates_by_hand(texts, least):
+    """Number of lines each text loses: the tree of templates worked out over lists."""
+    tokens, holders, leaves = {}, {}, {}
+    for text in set(texts):
+        for line in {x for x in text.split("\n") if x.strip()}:
+            tokens[line] = line.split()
+            holders.setdefault(line, set()).add(text)
+    for line, words in tokens.items():
+        leaves.setdefault((len(words), *["<*>" if re.search("[0-9]", w) else w for w in words[:3]]), []).append(line)
+    gone, size = {x for x in tokens if len(holders[x]) >= least}, lambda lines: sum(len(holders[x]) for x in lines)
+    waiting = list(leaves.values())
+    while waiting:
+        lines = waiting.pop()
+        if size(lines) < least or len(lines) < 2:
+            continue
+        template = []
+        for at in range(len(tokens[lines[0]])):
+            counts = Counter()
+            for x in lines:
+                counts[tokens[x][at]] += len(holders[x])
+            n, token = max((n, t) for t, n in counts.items())
+            template.append(token if 2 * n > size(lines) else None)
+        follow = [x for x in lines if sum(a == b for a, b in list(zip(tokens[x], template))[3:]) >= 0.5 * (len(template) - 3)]
+        if len(set().union(*[holders[x] for x in follow])) >= least:
+            gone |= set(follow)
+        rest, counts = [x for x in lines if x not in follow], Counter()
+        new = lambda x: [(at, t) for at, t in enumerate(tokens[x]) if t != template[at]]
+        for x in rest:
+            for key in new(x):
+                counts[key] += len(holders[x])
+        branches = {}
+        for x in rest:
+            if best := max(((counts[key], *key) for key in new(x) if counts[key] >= least), default=None):
+                branches.setdefault(best[1:], []).append(x)
+        waiting += branches.values()
+    return [sum(line in gone for line in text.split("\n")) for text in texts]
+
+
+def test_dropped_lines_equal_brute_force(spark):
+    rng = random.Random(14)
+    words = [f"w{chr(97 + i)}" for i in range(6)] + ["5", "17"]
+    texts = ["\n".join(" ".join(rng.choices(words, k=rng.randrange(1, 8))) for _ in range(rng.randrange(1, 7))) for _ in range(150)]
+    texts += texts[:40] + [texts[3]] * 8
+    expected = _templates_by_hand(texts, 5)
+    assert _dropped(spark, texts) == expected and 0 < sum(expected) < sum(t.count("\n") + 1 for t in texts)
+
+
 @pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, {f"s{i}": 500**0.5 for i in range(20)}, {"a": 0.7, "b": 0.2, "c": 0.1}])
 def test_schedule_never_deviates_by_a_block(weights):
     turns, exact = 100_000, {s: int(Fraction(w) * 2**80) for s, w in weights.items()}
