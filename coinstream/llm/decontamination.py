@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words, run_hashes
+from coinstream.llm.work import unpacked
 from coinstream.tasks import ship_module
 
 WINDOW_WORDS = 10
@@ -79,7 +80,7 @@ def _scan(filters: Broadcast, lengths: list[int]):
     """Per document its number of words and the windows that pass both filters."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes, whole = map(work.unpacked, filters.value)
+        prefixes, whole = map(unpacked, filters.value)
         hasher = Hasher()
         for rows, data, offsets in chunks(batches, "text"):
             folded, starts, ends, first, hashes = folded_words(data, offsets, hasher)

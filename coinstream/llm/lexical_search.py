@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words
+from coinstream.llm.work import unpacked
 from coinstream.tasks import ship_module
 
 BEST = 50
@@ -76,7 +77,7 @@ def _terms(wanted: Broadcast | None):
     """Per row its key, its number of terms with repeats, and the distinct terms that the map holds with their counts."""
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bits = Hasher(), None if wanted is None else work.unpacked(wanted.value)
+        hasher, bits = Hasher(), None if wanted is None else unpacked(wanted.value)
         for rows, data, offsets in chunks(batches, "text"):
             _, _, _, first, hashes = folded_words(data, offsets, hasher)
             at = np.arange(len(hashes)) if bits is None else np.flatnonzero(bits[hashes.view(np.int64) % FILTER_BITS])

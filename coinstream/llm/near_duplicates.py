@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words, mix, run_hashes
+from coinstream.llm.work import unpacked
 from coinstream.tasks import ship_module
 
 SHINGLE_WORDS = 5
@@ -125,7 +126,7 @@ def _prune(least: dict[int, int]):
 
 def _picked_sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """The rows whose text hash is in the map, with their shingle sets."""
-    hasher, bits = Hasher(), work.unpacked(wanted.value)
+    hasher, bits = Hasher(), unpacked(wanted.value)
     picked = (b.filter(pa.array(bits[b.column("text_hash").to_numpy(zero_copy_only=False) % FILTER_BITS])) for b in batches)
     for rows, data, offsets in chunks(picked, "text"):
         shingles, first = _shingles(data, offsets, hasher)
@@ -165,26 +166,34 @@ def with_shared_sizes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def may_reach(a: str, b: str, threshold: float) -> Column:
-    """Whether two nodes can have that similarity, given their sizes and how much they share with anyone."""
-    common = F.least(f"{a}.shared", f"{b}.shared")
+    """Whether two nodes can have that similarity, given their sizes and how much they share with anyone.
+
+    If both were compared with the same central node, they share at most what either has in common with it
+    and what either shares with anyone beyond that.
+    """
+    central = F.least(f"{a}.central", f"{b}.central") + F.least(*[F.col(f"{of}.shared") - F.col(f"{of}.central") for of in (a, b)])
+    both = F.col(f"{a}.central").isNotNull() & F.col(f"{b}.central").isNotNull()
+    common = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"), F.when(both, central))  # nulls do not count
     return common >= threshold * (F.col(f"{a}.size") + F.col(f"{b}.size") - common)
 
 
 def _verify(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
+            common, similar = [], []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 union = len(np.union1d(x, y))
-                similar.append(len(x) + len(y) - union >= threshold * union)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], names=["a", "b", "similar"])
+                common.append(len(x) + len(y) - union)
+                similar.append(common[-1] >= threshold * union)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(similar, pa.bool_())],
+                                             names=["a", "b", "common", "similar"])
 
     return verify
 
 
 def _judge(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """The pairs (a, b) of nodes that reach the threshold."""
+    """The pairs (a, b) of nodes that come near the threshold, their number of common shingles, and whether they are similar."""
     spark = pairs.sparkSession
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("text_hash").alias(f"hash_{side}"), F.col("signature").alias(f"signature_{side}"))
     kept = work.stored(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(
@@ -195,7 +204,7 @@ def _judge(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: floa
     sets = work.stored(sets.join(needed.distinct(), F.col("text_hash") == F.col("h"), "left_semi").dropDuplicates(["text_hash"]))
     side = lambda s: sets.select(F.col("text_hash").alias(f"hash_{s}"), F.col("shingles").alias(f"set_{s}"))
     verified = kept.join(side("a"), "hash_a").join(side("b"), "hash_b").select("a", "b", "set_a", "set_b")
-    return work.stored(verified.mapInArrow(_verify(threshold), "a binary, b binary, similar boolean").where("similar").select("a", "b"))
+    return work.stored(verified.mapInArrow(_verify(threshold), "a binary, b binary, common long, similar boolean"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -227,7 +236,7 @@ def candidate_pairs(members: DataFrame, links: DataFrame, threshold: float, tole
     placed = members.join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
     blocks = mixed.where("low < high").select("bucket", F.ceil(F.col("n") / block).alias("blocks"))
-    placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "size", "shared", "bits").alias("of")))
+    placed = work.stored(placed.join(blocks, "bucket").select("bucket", "blocks", F.struct("node", "label", "size", "shared", "central", "bits").alias("of")))
     left = placed.select("bucket", F.pmod(F.xxhash64("of.node"), "blocks").alias("block"), F.col("of").alias("a"))
     right = placed.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("of").alias("b"))
     differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(HASHES // 64))
@@ -248,23 +257,28 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, toleranc
     nodes = work.stored(with_shared_sizes(candidates, texts).where(F.col("shared") >= threshold * F.col("size")))
     members = work.stored(_in_shared_buckets(nodes))
     central = members.groupBy("node").agg(F.sum("n").alias("met"))
-    sized = nodes.select("node", "size", "shared", "bits").join(central, "node")
-    everyone = work.stored(members.select("bucket", "node").join(sized, "node"))
-    members = everyone.select("bucket", F.struct("met", "node", "size", "shared").alias("of"))
-    links = None
+    unknown = F.lit(None).cast("long").alias("central")
+    sized = nodes.select("node", "size", "shared", unknown).join(central, "node")
+    members = members.select("bucket", "node").join(sized, "node").select("bucket", F.struct("met", "node", "size", "shared", "central").alias("of"))
+    links = compared = None
     for _ in range(rounds):
         leaders = members.groupBy("bucket").agg(F.max("of").alias("leader"))
-        led = members.join(leaders, "bucket").where("of.node != leader.node").withColumns({
-            "a": F.least("of.node", "leader.node"), "b": F.greatest("of.node", "leader.node")})
-        pairs = led.where(may_reach("of", "leader", threshold)).select("a", "b").distinct()
+        led = members.join(leaders, "bucket").withColumns({"a": F.least("of.node", "leader.node"), "b": F.greatest("of.node", "leader.node")})
+        pairs = led.where("a != b").where(may_reach("of", "leader", threshold)).select("a", "b").distinct()
         if links is not None:
             pairs = pairs.join(links, ["a", "b"], "left_anti")
-        found = _judge(pairs, nodes, texts, threshold, tolerance)
+        judged = _judge(pairs, nodes, texts, threshold, tolerance)
+        found = judged.where("similar").select("a", "b")
         links = found if links is None else links.union(found)
-        members = work.stored(led.join(links, ["a", "b"], "left_anti").select("bucket", "of"))
+        if compared is None:  # all members of the buckets, with what they have in common with the first leader
+            compared = work.stored(led.join(judged, ["a", "b"], "left").select(
+                "bucket", F.col("of.node").alias("node"), F.col("of.size").alias("size"), F.col("of.shared").alias("shared"),
+                F.when(F.col("a") == F.col("b"), F.col("of.shared")).otherwise(F.col("common")).alias("central")))
+        members = work.stored(led.where("a != b").join(links, ["a", "b"], "left_anti").select("bucket", "of"))
         if members.isEmpty():
             break
-    return links.union(_judge(candidate_pairs(everyone, links, threshold, tolerance), nodes, texts, threshold, tolerance))
+    pairs = candidate_pairs(compared.join(nodes.select("node", "bits"), "node"), links, threshold, tolerance)
+    return links.union(_judge(pairs, nodes, texts, threshold, tolerance).where("similar").select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
