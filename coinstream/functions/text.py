@@ -30,24 +30,24 @@ def round_to_hundredths(x: Column) -> Column:
 
 
 # Symbols in assistant answers that speech synthesis reads badly, and their spoken replacements.
-# Five become words; the pairs ending in U+FE0F are emoji presentation sequences.
+# Five become words. Where a symbol has an emoji form, the variation selector U+FE0F belongs to it.
 SPEECH_REPLACEMENTS = [
-    ("\u274c", "Error:"),
-    ("\u2705", "Éxito:"),
-    ("\U0001f4a1", "Idea:"),
-    ("\u26a0\ufe0f", "Advertencia:"),
-    ("\U0001f4cd", "Posición:"),
+    ("❌", "Error:"),
+    ("✅", "Éxito:"),
+    ("💡", "Idea:"),
+    ("⚠️", "Advertencia:"),
+    ("📍", "Posición:"),
 ]
 # Eight symbols are dropped altogether.
 SPEECH_REMOVALS = [
-    "\U0001f4ca",
-    "\U0001fa99",
-    "\u2696\ufe0f",
-    "\U0001f527",
-    "\U0001f697",
-    "\U0001f4b0",
-    "\U0001f680",
-    "\u2699\ufe0f",
+    "📊",
+    "🪙",
+    "⚖️",
+    "🔧",
+    "🚗",
+    "💰",
+    "🚀",
+    "⚙️",
 ]
 
 

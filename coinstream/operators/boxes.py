@@ -52,16 +52,16 @@ def with_denomination(boxes: DataFrame) -> DataFrame:
 
 
 def box_shares(boxes: DataFrame) -> DataFrame:
-    """Each box's share of a device's coins and money, and the device's total money."""
+    """Each box's share of a device's coins and money, and the device's total money (null beyond a bigint)."""
     per_device = Window.partitionBy("device_id")
-    coin_total = F.sum("coins").over(per_device)
-    value_total = F.sum("value").over(per_device)
+    coin_total = F.sum(F.col("coins").cast("decimal(20,0)")).over(per_device)
+    value_total = F.sum(F.col("value").cast("decimal(20,0)")).over(per_device)
     return boxes.select(
         "device_id",
         "box",
         F.try_divide(F.col("coins").cast("double"), F.nullif(coin_total, F.lit(0)).cast("double")).alias("coin_share"),
         F.try_divide(F.col("value").cast("double"), F.nullif(value_total, F.lit(0)).cast("double")).alias("value_share"),
-        value_total.alias("total_value"),
+        value_total.try_cast("long").alias("total_value"),
     )
 
 

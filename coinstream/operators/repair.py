@@ -46,6 +46,11 @@ def repair_monotonic(snapshots: DataFrame, columns: list[str] | None = None) ->
     return replaced.select(*kept, *value_columns())
 
 
+def _exact(column: str) -> Column:
+    """A count as a decimal, in which no difference of two counts overflows; a weight as it is."""
+    return F.col(column).cast("decimal(20,0)") if "count_" in column else F.col(column)
+
+
 def repair_adjustments(snapshots: DataFrame) -> DataFrame:
     """Per device and repaired column: how many rows the repair lifted and the largest lift."""
     specs = [Running(f"_rep_{c}", c, "max") for c in REPAIRED_COLUMNS]
@@ -57,7 +62,7 @@ def repair_adjustments(snapshots: DataFrame) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(c).alias("column_name"),
-                        (F.col(f"_rep_{c}") - F.col(c)).cast("double").alias("lift"),
+                        (_exact(f"_rep_{c}") - _exact(c)).cast("double").alias("lift"),
                     )
                     for c in REPAIRED_COLUMNS
                 ]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.operators.cleaning import FACE_VALUES, value_columns
+from coinstream.operators.cleaning import FACE_VALUES, value_columns, with_values
 from coinstream.operators.repair import REPAIRED_COLUMNS
 
 
@@ -72,6 +72,26 @@ def latest_repaired(state: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return picked.select(*kept, *value_columns())
 
 
+def state_of_records(typed: DataFrame) -> DataFrame:
+    """The same as :func:`current_state` of the clean table, straight from typed records, which may repeat.
+
+    Records need no number for it: within a device, numbers follow push_id and position. Dated and
+    undated records are summed up apart; the undated ones count only for a device that never sends a time.
+    """
+    records = with_values(typed.dropDuplicates(["push_id", "position"]))
+    others = [c for c in records.columns if c not in ("device_id", "has_time_key")]
+    apart = records.groupBy("device_id", F.col("ts").isNotNull().alias("dated")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by(F.struct(*others), F.struct("ts", "push_id", "position")).alias("last"),
+        *[F.max(c).alias(f"max_{c}") for c in REPAIRED_COLUMNS],
+        F.bool_or("has_time_key").alias("sends_time"),
+    )
+    chosen = apart.groupBy("device_id").agg(F.max_by(F.struct(*apart.columns[1:]), "dated").alias("of"))
+    return chosen.where("of.dated or not of.sends_time").select("device_id", "of.*").drop("dated", "sends_time")
+
+
 def coverage(snapshots: DataFrame) -> DataFrame:
     """Record count and first and last collection time per device."""
     return snapshots.groupBy("device_id").agg(

@@ -61,9 +61,19 @@ def overspeed(poses: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
     return unique_poses(poses).select("run_id", "step", speed.alias("speed")).where(F.col("speed") > F.lit(limit))
 
 
-FOLD_SCHEMA = T.StructType([
+#: Columns of a pose that the fold passes on, so that nothing needs to be joined back to the poses.
+CARRIED = T.StructType([
     T.StructField("run_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("track_id", T.IntegerType()),
     T.StructField("step", T.LongType()),
+    T.StructField("elapsed_s", T.DoubleType()),
+    T.StructField("x", T.DoubleType()),
+    T.StructField("y", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()),
+])
+FOLD_SCHEMA = T.StructType([
+    *CARRIED.fields,
     T.StructField("target_in", T.IntegerType()),
     T.StructField("dist", T.DoubleType()),
     T.StructField("target_out", T.IntegerType()),
@@ -73,8 +83,16 @@ FOLD_SCHEMA = T.StructType([
 
 
 def _wrap(angle: float) -> float:
-    """The same direction between -pi and pi; an infinite or missing angle has none."""
-    return math.remainder(angle, math.tau) if math.isfinite(angle) else math.nan
+    """The same direction between -pi and pi, reduced by a turn while beyond; an infinite or missing angle has none."""
+    if not math.isfinite(angle):
+        return math.nan
+    if abs(angle) > 100 * math.tau:
+        angle = math.remainder(angle, math.tau)
+    while angle > math.pi:
+        angle -= math.tau
+    while angle < -math.pi:
+        angle += math.tau
+    return angle
 
 
 def _make_fold():
@@ -90,9 +108,8 @@ def _make_fold():
         points = None
         for batch in batches:
             out = []
-            for run_id, step, waypoints, x, y, yaw in zip(
+            for run_id, waypoints, x, y, yaw in zip(
                 batch["run_id"].tolist(),
-                batch["step"].tolist(),
                 batch["waypoints"].tolist(),
                 batch["x"].tolist(),
                 batch["y"].tolist(),
@@ -117,26 +134,26 @@ def _make_fold():
                         target = target_in + 1
                     nx, ny = points[target]
                     heading = _wrap(math.atan2(ny - y, nx - x) - yaw)
-                    out.append((run_id, step, target_in, dist, target, heading, stall))
+                    out.append((target_in, dist, target, heading, stall))
                 else:
-                    out.append((run_id, step, None, None, None, None, stall))
-            if out:
-                yield pd.DataFrame(out, columns=FOLD_SCHEMA.fieldNames())
+                    out.append((None, None, None, None, stall))
+            folded = pd.DataFrame(out, columns=FOLD_SCHEMA.fieldNames()[len(CARRIED) :])
+            yield pd.concat([batch[CARRIED.fieldNames()].reset_index(drop=True), folded], axis=1)
 
     return fold
 
 
 def progress_fold(poses: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per pose: waypoint progress, distance and heading error (known tracks only) and stall flag.
+    """Per pose: waypoint progress, distance and heading error (known tracks only), stall flag and the pose itself.
 
-    A run's track is the track of its first step.
+    A run's machine and track are those of its first step.
     """
     unique = unique_poses(poses)
-    run_track = unique.groupBy("run_id").agg(F.min_by("track_id", F.col("step")).alias("track_id"), F.min("step").alias("_begin"))
-    lines = run_track.join(tracks.select("track_id", "waypoints"), "track_id", "left").drop("track_id")
-    rows = unique.join(lines, "run_id").select(
-        "run_id", "step", F.when(F.col("step") == F.col("_begin"), F.col("waypoints")).alias("waypoints"), "x", "y", "yaw"
-    )
+    begun = unique.groupBy("run_id").agg(F.min_by(F.struct("device_id", "track_id", "step"), F.col("step")).alias("first"))
+    lines = begun.select("run_id", "first.device_id", "first.track_id", F.col("first.step").alias("_begin")).join(
+        tracks.select("track_id", "waypoints"), "track_id", "left")
+    rows = unique.drop("device_id", "track_id").withColumn("speed", F.hypot("vx", "vy")).join(lines, "run_id").select(
+        *CARRIED.fieldNames(), F.when(F.col("step") == F.col("_begin"), F.col("waypoints")).alias("waypoints"), "yaw")
     ordered = rows.repartition("run_id").sortWithinPartitions("run_id", "step")
     return ordered.mapInPandas(_make_fold(), FOLD_SCHEMA)
 
@@ -151,41 +168,27 @@ def tracking_error(fold: DataFrame) -> DataFrame:
     )
 
 
-def detect_stalls(fold: DataFrame, poses: DataFrame) -> DataFrame:
-    stalls = fold.where(F.col("stall")).select("run_id", "step")
-    return stalls.join(unique_poses(poses).select("run_id", "step", "x", "y"), ["run_id", "step"])
+def detect_stalls(fold: DataFrame) -> DataFrame:
+    return fold.where("stall").select("run_id", "step", "x", "y")
+
+
+def _ends(tracks: DataFrame) -> DataFrame:
+    """Per track its time limit, number of waypoints, and first and last waypoint."""
+    first, last = F.get("waypoints", F.lit(0)), F.try_element_at("waypoints", F.lit(-1))
+    return tracks.select("track_id", "limit_s", F.size("waypoints").alias("_points"), first.alias("_first"), last.alias("_last"))
 
 
-def run_outcomes(fold: DataFrame, poses: DataFrame, tracks: DataFrame) -> DataFrame:
+def run_outcomes(fold: DataFrame, tracks: DataFrame) -> DataFrame:
     """How each run ended (timeout, lap, end or open) and at which step, checked per pose in order."""
-    runs = with_track(poses, tracks)
-    dims = tracks.select("track_id", F.get("waypoints", F.lit(0)).alias("_first"), F.try_element_at("waypoints", F.lit(-1)).alias("_last"))
-    per_pose = (
-        unique_poses(poses)
-        .select("run_id", "step", "elapsed_s", "x", "y")
-        .join(fold.select("run_id", "step", "target_out"), ["run_id", "step"])
-        .join(runs.select("run_id", "track_id", "limit_s", "n_points"), "run_id")
-        .join(dims, "track_id", "left")
-    )
-    near_first = F.hypot(F.col("x") - F.col("_first.x"), F.col("y") - F.col("_first.y")) < F.lit(FINISH_RADIUS)
-    near_last = F.hypot(F.col("x") - F.col("_last.x"), F.col("y") - F.col("_last.y")) < F.lit(FINISH_RADIUS)
+    near = lambda point: F.hypot(F.col("x") - F.col(f"{point}.x"), F.col("y") - F.col(f"{point}.y")) < F.lit(FINISH_RADIUS)
+    points = F.coalesce("_points", F.lit(0))
     outcome = (
-        F.when(F.col("elapsed_s") > F.col("limit_s"), F.lit("timeout"))
-        .when((F.col("target_out") >= F.col("n_points") - 2) & near_first, F.lit("lap"))
-        .when(
-            F.col("track_id").isin(*OPEN_TRACKS) & (F.col("target_out") >= F.col("n_points") - 1) & near_last,
-            F.lit("end"),
-        )
-    )
-    terminal = per_pose.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
-    first = terminal.groupBy("run_id").agg(
-        F.min_by(F.struct("outcome", "step", "elapsed_s"), F.col("step")).alias("o")
-    )
-    joined = runs.select("run_id", "track_id").join(first, "run_id", "left")
-    return joined.select(
-        "run_id",
-        "track_id",
-        F.coalesce(F.col("o.outcome"), F.lit("open")).alias("outcome"),
-        F.col("o.step").alias("step"),
-        F.col("o.elapsed_s").alias("elapsed_s"),
+        F.when(F.col("elapsed_s") > F.coalesce("limit_s", F.lit(UNKNOWN_TRACK_LIMIT_S)), F.lit("timeout"))
+        .when((F.col("target_out") >= points - 2) & near("_first"), F.lit("lap"))
+        .when(F.col("track_id").isin(*OPEN_TRACKS) & (F.col("target_out") >= points - 1) & near("_last"), F.lit("end"))
     )
+    ended = F.when(outcome.isNotNull(), F.struct("step", outcome.alias("outcome"), "elapsed_s"))
+    runs = fold.join(_ends(tracks), "track_id", "left").groupBy("run_id").agg(F.min("track_id").alias("track_id"), F.min(ended).alias("o"))
+    return runs.select(
+        "run_id", "track_id", F.coalesce(F.col("o.outcome"), F.lit("open")).alias("outcome"), F.col("o.step").alias("step"),
+        F.col("o.elapsed_s").alias("elapsed_s"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coinstream.functions.text import SPEECH_REMOVALS, SPEECH_REPLACEMENTS
 from coinstream.operators import chat
 from coinstream.plans.dashboard import clean, status_report
 from coinstream.session import input_tag, work_path
@@ -27,24 +28,13 @@ def answer_money_audit(spark: SparkSession, root: str) -> DataFrame:
     return chat.money_audit(read_table(spark, root, "chat_messages"), clean(spark, root))
 
 
-# Reference SQL of normalize_messages for DuckDB over the raw chat_messages table: the five
-# symbols spoken as words, then the eight symbols removed, on one copy of each message.
-SPOKEN_MESSAGES_SQL = """
-SELECT DISTINCT conv_id, turn, device_id, role,
-    replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(
-        text,
-        chr(10060), 'Error:'),
-        chr(9989), 'Éxito:'),
-        chr(128161), 'Idea:'),
-        chr(9888) || chr(65039), 'Advertencia:'),
-        chr(128205), 'Posición:'),
-        chr(128202), ''),
-        chr(129689), ''),
-        chr(9878) || chr(65039), ''),
-        chr(128295), ''),
-        chr(128663), ''),
-        chr(128176), ''),
-        chr(128640), ''),
-        chr(9881) || chr(65039), '') AS text
-FROM chat_messages
-"""
+def _spoken_text_sql() -> str:
+    """The replacements of speech_text as nested SQL calls."""
+    text = "text"
+    for symbol, word in [*SPEECH_REPLACEMENTS, *[(symbol, "") for symbol in SPEECH_REMOVALS]]:
+        text = f"replace({text}, '{symbol}', '{word}')"
+    return text
+
+
+# Reference SQL of normalize_messages for DuckDB over the raw chat_messages table, on one copy of each message.
+SPOKEN_MESSAGES_SQL = f"SELECT DISTINCT conv_id, turn, device_id, role, {_spoken_text_sql()} AS text FROM chat_messages"

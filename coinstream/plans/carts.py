@@ -154,49 +154,35 @@ def tracking_error(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_stalls(spark: SparkSession, root: str) -> DataFrame:
     """Steps at which a cart stalled near an anchor for more than 120 steps."""
-    return traj.detect_stalls(_fold(spark, root), _poses(spark, root))
+    return traj.detect_stalls(_fold(spark, root))
 
 
 def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How each run ended and at which step."""
-    return traj.run_outcomes(_fold(spark, root), _poses(spark, root), _tracks(spark, root))
+    return traj.run_outcomes(_fold(spark, root), _tracks(spark, root))
 
 
-def run_report_table(poses: DataFrame, tracks: DataFrame) -> DataFrame:
-    fold = traj.progress_fold(poses, tracks)
-    runs = traj.with_track(poses, tracks)
-    outcomes = traj.run_outcomes(fold, poses, tracks)
+def run_report_table(fold: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per run its track, outcome and progress, from the stored result of the fold over its poses."""
     per_run = fold.groupBy("run_id").agg(
+        F.min("device_id").alias("device_id"),
         F.count(F.lit(1)).alias("poses"),
         F.count(F.when(F.col("stall"), 1)).alias("stalls"),
+        F.count(F.when(F.col("speed") > traj.SPEED_LIMIT, 1)).alias("overspeed"),
         F.max_by("target_out", F.col("step")).alias("final_target"),
         F.max("dist").alias("max_distance"),
     )
-    fast = traj.overspeed(poses).groupBy("run_id").agg(F.count(F.lit(1)).alias("overspeed"))
-    joined = (
-        runs.join(per_run, "run_id", "left")
-        .join(outcomes.select("run_id", "outcome", F.col("step").alias("outcome_step")), "run_id", "left")
-        .join(fast, "run_id", "left")
-    )
-    return joined.select(
-        "run_id",
-        "device_id",
-        "track_id",
-        "name",
-        F.col("poses").cast("long"),
-        "outcome",
-        "outcome_step",
-        F.col("stalls").cast("long"),
-        F.coalesce(F.col("overspeed"), F.lit(0)).cast("long").alias("overspeed"),
-        F.col("final_target").cast("int"),
-        "max_distance",
-    )
+    outcomes = traj.run_outcomes(fold, tracks).withColumnRenamed("step", "outcome_step")
+    named = per_run.join(outcomes, "run_id").join(tracks.select("track_id", "name"), "track_id", "left")
+    return named.select(
+        "run_id", "device_id", "track_id", F.coalesce("name", F.lit(traj.UNKNOWN_TRACK_NAME)).alias("name"),
+        "poses", "outcome", "outcome_step", "stalls", "overspeed", "final_target", "max_distance")
 
 
 def cart_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole cart-run job: per run its track, outcome, stalls, overspeed and progress, written as a table."""
     out = work_path(spark, "cart_runs", input_tag(root))
-    return write_table(run_report_table(_poses(spark, root), _tracks(spark, root)), out)
+    return write_table(run_report_table(scratch_table(_fold(spark, root)), _tracks(spark, root)), out)
 
 
 def track_outcome_summary(spark: SparkSession, root: str) -> DataFrame:

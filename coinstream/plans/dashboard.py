@@ -38,9 +38,15 @@ def repaired(spark: SparkSession, root: str) -> DataFrame:
     return repair.repair_monotonic(clean(spark, root))
 
 
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """Each machine's coverage, last row and greatest counts, summed up from the export without numbering its records."""
+    records = export.extract_records(_pushes(spark, root), unique=True)  # copies go once the long bodies are left behind
+    return state.state_of_records(cleaning.typed_records(records))
+
+
 def latest(spark: SparkSession, root: str) -> DataFrame:
-    """Each machine's last repaired row, from one aggregation of the clean table (no ordered scan)."""
-    return state.latest_repaired(state.current_state(clean(spark, root)))
+    """Each machine's last repaired row, without its number."""
+    return state.latest_repaired(current(spark, root))
 
 
 # ---- reading and cleaning the export -------------------------------------------------------
@@ -129,17 +135,18 @@ def repair_monotonic(spark: SparkSession, root: str) -> DataFrame:
 
 def device_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Money held, coins counted, records and latest errors per machine, after repair."""
-    return state.device_kpis(clean(spark, root))
+    last = state.latest_repaired(current(spark, root), keep=("records",))
+    return last.select("device_id", "records", "count_total", "value_total", "errors")
 
 
 def latest_record(spark: SparkSession, root: str) -> DataFrame:
     """Each machine's last repaired snapshot row in (ts, seq) order."""
-    return latest(spark, root)
+    return state.latest_repaired(state.current_state(clean(spark, root)))
 
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """Record count and first and last collection time per machine."""
-    return state.coverage(clean(spark, root))
+    return current(spark, root).select("device_id", "records", "first_ts", "last_ts")
 
 
 def cart_status(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +222,7 @@ def weight_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def box_status_lines(spark: SparkSession, root: str) -> DataFrame:
     """Coins, money and weight of every box in each machine's current status, with a line of text."""
-    return box_ops.box_status_lines(state.latest_unrepaired(state.current_state(clean(spark, root))))
+    return box_ops.box_status_lines(state.latest_unrepaired(current(spark, root)))
 
 
 def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -234,12 +241,11 @@ def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:
     rolled = normalized.rollup("city", "site").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("devices"),
-        F.sum("value_total").alias("value_total"),
-        F.sum("count_total").alias("count_total"),
+        *[F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in ("value_total", "count_total")],
     )
     level = F.when(F.col("_gid") == 0, F.lit("site")).when(F.col("_gid") == 1, F.lit("city")).otherwise(F.lit("all"))
     return rolled.select(
-        level.alias("level"), "city", "site", "devices", F.col("value_total").cast("long"), F.col("count_total").cast("long")
+        level.alias("level"), "city", "site", "devices", *[F.col(c).try_cast("long").alias(c) for c in ("value_total", "count_total")]
     )
 
 
@@ -277,9 +283,14 @@ def device_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def status_report_table(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per machine in the export: coverage and the unrepaired latest record, with a Spanish summary."""
-    last = state.latest_unrepaired(state.current_state(snapshots), keep=("records", "first_ts", "last_ts"))
+    return status_texts(pushes, state.current_state(snapshots))
+
+
+def status_texts(pushes: DataFrame, current: DataFrame) -> DataFrame:
+    """The status report of every machine in the export from its current state."""
+    last = state.latest_unrepaired(current, keep=("records", "first_ts", "last_ts"))
     machines = pushes.select("device_id").distinct()
-    joined = machines.join(last.drop("ts", "seq"), "device_id", "left")
+    joined = machines.join(last, "device_id", "left")
     has_rows = F.col("records").isNotNull()
     cart_state = F.when(has_rows, state.cart_state(F.col("cart_moving")))
     cart_position = F.when(has_rows, state.cart_position_text(F.col("cart_position")))
@@ -319,8 +330,7 @@ def status_report_table(pushes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-machine status summary for the assistant, from unrepaired data."""
-    pushes = _pushes(spark, root)
-    return status_report_table(pushes, cleaning.clean_snapshots(pushes))
+    return status_texts(_pushes(spark, root), current(spark, root))
 
 
 def snapshot_quality_table(pushes: DataFrame) -> DataFrame:

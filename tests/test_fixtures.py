@@ -241,7 +241,7 @@ def test_run_outcomes_lap_end_timeout_open(spark):
     unknown = poses_df(spark, 4, 9, [(1.5, 0.0), (3.0, 0.0)])
     poses = loop.unionByName(line).unionByName(late).unionByName(unknown)
     fold = trajectories.progress_fold(poses, tracks)
-    out = {r["run_id"]: (r["outcome"], r["step"]) for r in trajectories.run_outcomes(fold, poses, tracks).collect()}
+    out = {r["run_id"]: (r["outcome"], r["step"]) for r in trajectories.run_outcomes(fold, tracks).collect()}
     assert out == {1: ("lap", 4), 2: ("end", 5), 3: ("timeout", 1), 4: ("open", None)}
     named = {r["run_id"]: (r["name"], r["limit_s"], r["n_points"]) for r in trajectories.with_track(poses, tracks).collect()}
     assert named[4] == ("Pista Desconocida", 180, 0)
@@ -271,6 +271,30 @@ def test_heading_error_wraps_into_half_turns(spark):
     assert fold[1] == pytest.approx(math.pi) and fold[2] == pytest.approx(-math.pi / 2)
 
 
+def test_heading_error_keeps_its_sign_at_half_turns(spark):
+    # Straight ahead of a cart that turned: the error is minus the yaw.
+    tracks = spark.createDataFrame([(1, "T", 180, [{"x": 0.0, "y": 0.0}, {"x": 10.0, "y": 0.0}])], schemas.TRACKS)
+    turned = {1: 3 * math.pi, 2: -3 * math.pi, 3: math.pi, 4: 1e9}
+    poses = None
+    for run, yaw in turned.items():
+        pose = poses_df(spark, run, 1, [(0.0, 0.0)], yaw=-yaw)
+        poses = pose if poses is None else poses.unionByName(pose)
+    got = {r["run_id"]: r["heading_error"] for r in trajectories.progress_fold(poses, tracks).collect()}
+    assert [got[k] for k in (1, 2, 3)] == pytest.approx([math.pi, -math.pi, math.pi])
+    assert got[4] == pytest.approx(math.remainder(1e9, math.tau))
+
+
+def test_great_counts_do_not_overflow(spark):
+    many = 9 * 10**18
+    boxes_held = spark.createDataFrame([(1, 1, many, many), (1, 2, many, many), (1, 3, 0, 0)], "device_id bigint, box int, coins bigint, value bigint")
+    assert [(r.coin_share, r.total_value) for r in boxes.box_shares(boxes_held).orderBy("box").collect()] == [(0.5, None), (0.5, None), (0.0, None)]
+    # Made-up records with counts near the limits of a bigint.
+    bodies = [f'{{"conteo_caja1": {count}, "fecha_hora_recoleccion": "2025-03-0{day} 10:00:00"}}' for day, count in ((1, many), (2, -many))]
+    fixed = cleaning.clean_snapshots(pushes_df(spark, [(f"-{i}", body) for i, body in enumerate(bodies)]))
+    lifts = {r.column_name: r.max_lift for r in repair.repair_adjustments(fixed).collect()}
+    assert lifts["count_1"] == pytest.approx(2.0 * many)
+
+
 def test_overspeed_is_strict(spark):
     poses = poses_df(spark, 1, 1, [(0.0, 0.0), (1.0, 0.0)], velocities=[(8.0, 0.0), (6.0, 6.0)])
     assert [r["step"] for r in trajectories.overspeed(poses).collect()] == [1]
