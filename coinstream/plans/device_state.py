@@ -67,7 +67,7 @@ def merge_batch(pushes: DataFrame, folder: str) -> None:
     spark = pushes.sparkSession
     records = typed_records(extract_records(pushes)).withColumn("bucket", _bucket())
     store, state = f"{folder}/records", f"{folder}/device_state"
-    append_new(records, store, ["push_id", "position"], partition_by=["bucket"])
+    append_new(records, store, ["push_id", "position"], partition_by="bucket")
     buckets = [r["bucket"] for r in records.select("bucket").distinct().collect()]
     if not buckets:
         return

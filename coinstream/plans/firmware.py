@@ -136,12 +136,11 @@ def snapshot_bodies(records: DataFrame) -> DataFrame:
 
 
 def dispatch_commands(dispatches: DataFrame, boots: DataFrame) -> DataFrame:
-    """One START_TRACK command per dispatch, numbered per machine in (boot_ts, boot_id, tick) order."""
+    """One START_TRACK command per dispatch, with the time of its boot."""
     stamped = beams.stamp_ticks(dispatches.select("device_id", "boot_id", "tick", "box"), boots).join(
         dispatches.select("boot_id", "tick", "box"), ["boot_id", "tick"]
     )
-    with_boot = stamped.join(boots.select("boot_id", "boot_ts"), "boot_id", "left")
-    commands = with_boot.select(
+    return stamped.join(boots.select("boot_id", "boot_ts"), "boot_id", "left").select(
         "device_id",
         "boot_id",
         "tick",
@@ -149,7 +148,15 @@ def dispatch_commands(dispatches: DataFrame, boots: DataFrame) -> DataFrame:
         F.col("device_ts").alias("ts"),
         F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"),
     )
-    numbered = number_rows(commands, ["device_id"], ["boot_ts", "boot_id", "tick"], "seq")
+
+
+def read_commands(spark: SparkSession, path: str) -> DataFrame:
+    """The stored commands, numbered per machine in (boot_ts, boot_id, tick) order.
+
+    The store holds no numbers: a boot that arrives late belongs between commands that are there already.
+    """
+    stored = spark.read.parquet(path)
+    numbered = number_rows(stored, ["device_id"], ["boot_ts", "boot_id", "tick"], "seq")
     return numbered.select("device_id", "seq", "ts", "payload", "boot_id", "tick")
 
 
@@ -161,16 +168,16 @@ def append_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Append assembled snapshots as wire JSON to the day-partitioned store, each exactly once."""
     path = _store(spark, root, "snapshots")
     bodies = snapshot_bodies(assemble_snapshots(spark, root))
-    append_new(bodies, path, ["boot_id", "tick"], partition_by=["day"])
+    append_new(bodies, path, ["boot_id", "tick"], partition_by="day")
     return spark.read.parquet(path).select("device_id", "boot_id", "tick", F.col("day").cast("date"), "body")
 
 
 def append_commands(spark: SparkSession, root: str) -> DataFrame:
     """Append one START_TRACK command per dispatch to the command log, each exactly once."""
-    path = _store(spark, root, "commands")
+    path = _store(spark, root, "command_log")
     commands = dispatch_commands(dispatch_trigger(spark, root), _boots(spark, root))
     append_new(commands, path, ["boot_id", "tick"])
-    return spark.read.parquet(path).select("device_id", "seq", "ts", "payload", "boot_id", "tick")
+    return read_commands(spark, path)
 
 
 def firmware_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +185,8 @@ def firmware_replay(spark: SparkSession, root: str) -> DataFrame:
     records, dispatches = assembled(spark, root)
     out = _store(spark, root, "replay")
     written = write_table(records, f"{out}/records")
-    append_new(snapshot_bodies(written), _store(spark, root, "snapshots"), ["boot_id", "tick"], partition_by=["day"])
-    append_new(dispatch_commands(dispatches, _boots(spark, root)), _store(spark, root, "commands"), ["boot_id", "tick"])
+    append_new(snapshot_bodies(written), _store(spark, root, "snapshots"), ["boot_id", "tick"], partition_by="day")
+    append_new(dispatch_commands(dispatches, _boots(spark, root)), _store(spark, root, "command_log"), ["boot_id", "tick"])
     return written
 
 

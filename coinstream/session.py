@@ -11,6 +11,8 @@ import atexit
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -75,8 +77,8 @@ def scratch_table(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared work folder and return the written table.
 
     Later steps read the files instead of recomputing the plan, also after the loss of an executor,
-    and Spark knows their size when it picks a join. The folder of this run is removed when the
-    Python process ends.
+    and Spark knows their size when it picks a join. The table is removed at the end of the
+    :func:`scratch_scope` around the call, or else when the Python process ends.
     """
     spark = df.sparkSession
     folder = work_path(spark, "scratch", _run)
@@ -85,10 +87,24 @@ def scratch_table(df: DataFrame) -> DataFrame:
         atexit.register(_remove, spark, folder)
     path = f"{folder}/{uuid4().hex}"
     df.write.parquet(path)
+    if _scopes:
+        _scopes[-1].append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
 _scratch_folders: set[str] = set()
+_scopes: list[list[tuple[SparkSession, str]]] = []
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are written inside the block at its end, for jobs that run without end."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for spark, path in _scopes.pop():
+            _remove(spark, path)
 
 
 def _remove(spark: SparkSession, folder: str) -> None:

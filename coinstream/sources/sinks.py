@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coinstream.session import scratch_table
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -18,27 +21,34 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-
-
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+def append_new(df: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
     """Append the rows of ``df`` whose keys are not yet in the table at ``path``.
 
     A Spark write commits all of its files or none, and the anti-join skips rows an earlier
-    attempt already committed, so replaying an append after a failure writes nothing twice.
+    attempt already committed, so replaying an append after a failure writes nothing twice. Rows with
+    equal keys must lie in the same partition: only partitions that ``df`` has rows for are compared.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(keys)
     if table_exists(spark, path):
-        existing = spark.read.schema(df.schema).parquet(path).select(*keys)
-        fresh = fresh.join(existing, keys, "left_anti")
+        existing = spark.read.schema(df.schema).parquet(path)
+        if partition_by:
+            fresh = scratch_table(fresh)
+            existing = existing.where(in_partitions(fresh, partition_by))
+        fresh = fresh.join(existing.select(*keys), keys, "left_anti")
     writer = fresh.write.mode("append").option("compression", "zstd")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
+def in_partitions(df: DataFrame, column: str) -> Column:
+    """A filter, known before the scan, for the partitions that ``df`` has rows for, such as the days of a batch."""
+    values = [row[0] for row in df.select(column).distinct().collect()]
+    found = F.col(column).isin([value for value in values if value is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a committed table exists at ``path``: a success marker, data files or partitions.
 

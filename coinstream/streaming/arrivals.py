@@ -19,7 +19,7 @@ from coinstream.functions.timefmt import utc_hour
 from coinstream.operators import beams
 from coinstream.sources.sinks import table_exists
 from coinstream.sources.tables import read_table_stream
-from coinstream.streaming.runner import run_available, stream_paths
+from coinstream.streaming.runner import run_batches, stream_paths
 
 HOURLY_COLUMNS = ["device_id", "hour", "coins_1", "coins_2", "coins_3", "coins_total", "value"]
 # Stored samples are bucketed by boot so a micro-batch reads back only the buckets it touched.
@@ -102,7 +102,7 @@ def stream_hourly_coin_arrivals(spark: SparkSession, root: str, max_files_per_tr
         )
         _rewrite(table.unionByName(table_markers), result)
 
-    run_available(samples.writeStream.foreachBatch(update), checkpoint, "stream_hourly_coin_arrivals")
+    run_batches(samples, update, checkpoint, "stream_hourly_coin_arrivals")
     if not table_exists(spark, result):
         return spark.createDataFrame([], "device_id bigint, hour timestamp, coins_1 bigint, coins_2 bigint, coins_3 bigint, coins_total bigint, value bigint")
     return spark.read.parquet(result).where(F.col("hour").isNotNull()).select(*HOURLY_COLUMNS)

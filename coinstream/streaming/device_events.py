@@ -3,15 +3,18 @@
 Samples arrive out of tick order, repeated and late without limit, yet once they are consumed the
 sinks must hold exactly the events of a replay of the whole log. Each micro-batch:
 
-1. appends its raw rows to a sample store bucketed by boot (this batch's partitions are
-   overwritten, so a replayed batch is idempotent);
-2. replays the firmware for the boots it touched. A boot has a settled state, its levels, counts
+1. replays the firmware for the boots it touched. A boot has a settled state, its levels, counts
    and marks at a tick some hours back. Samples after that tick are replayed from the state; an
    older sample makes the boot start over from its first tick. No sample is too late to count;
    how far back states are kept only decides how much is replayed;
-3. replaces the boots' events after the tick that their replay began from, in the tables of
+2. replaces the boots' events after the tick that their replay began from, in the tables of
    events, snapshots, wire bodies, dispatches and cart commands. Events that a late sample changes
-   are thereby corrected in the sinks, and a repeated micro-batch writes the same rows again.
+   are thereby corrected in the sinks, and a repeated micro-batch writes the same rows again;
+3. moves samples that are settled now from the table of recent samples to an archive, which only
+   boots that start over read. So what a batch reads does not grow with the length of the history.
+
+The steps are written in this order, each idempotent: a batch that is repeated after a failure
+finds either the old state with all of its samples or the new one, and ends with the same tables.
 
 Tables are bucketed by boot, so a micro-batch rewrites a bounded number of folders.
 """
@@ -26,7 +29,7 @@ from coinstream.plans.firmware import snapshot_bodies
 from coinstream.session import scratch_table
 from coinstream.sources.sinks import table_exists
 from coinstream.sources.tables import read_table, read_table_stream
-from coinstream.streaming.runner import run_available, stream_paths
+from coinstream.streaming.runner import run_batches, stream_paths
 
 SETTLE_AFTER_S = 6 * 3600
 STORE_BUCKETS = 64
@@ -76,15 +79,17 @@ def _settle(
     scanned: DataFrame,
     computed: DataFrame,
     start: DataFrame | None,
+    begun: DataFrame,
     horizon,
     buckets: list[int],
-) -> None:
+) -> DataFrame:
     """Advance each replayed boot's settled state to its last tick older than the horizon.
 
     A boot settles up to the tick before its first sample newer than the horizon, as few samples
-    arrive later than that; one that does makes the boot start over. The state there is the tick's levels and counts and the marks after it, which the
-    next replay of the boot starts from. States live in the store's hash buckets; the touched
-    buckets are rewritten with the other boots' states as they were.
+    arrive later than that; one that does makes the boot start over, and its old state goes. The
+    state is the tick's levels and counts and the marks after it, which the next replay of the boot
+    starts from. States live in hash buckets; the touched ones are rewritten with the other boots'
+    states as they were. Returns the states of the touched buckets.
     """
     pending = scanned.where(F.col("sample_ts") > horizon).groupBy("boot_id").agg(F.min("tick").alias("_open"))
     ready = scanned.join(pending, "boot_id", "left").where(F.col("_open").isNull() | (F.col("tick") < F.col("_open")))
@@ -116,13 +121,27 @@ def _settle(
     )
     states = new_states
     if table_exists(spark, path):
-        # Boots not advanced this time (touched or not) keep the state they had.
-        kept = spark.read.parquet(path).where(F.col("bucket").isin(buckets)).join(
-            new_states.select("boot_id"), "boot_id", "left_anti"
-        )
+        # Boots that neither advanced nor started over keep the state they had.
+        replaced = new_states.select("boot_id").union(begun.where("_from is null").select("boot_id"))
+        kept = spark.read.parquet(path).where(F.col("bucket").isin(buckets) & F.col("boot_id").isNotNull()).join(replaced, "boot_id", "left_anti")
         states = states.unionByName(kept.select(*STATE_COLUMNS))
-    states = states.withColumn("bucket", _bucket())
-    scratch_table(states).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    states = scratch_table(states.withColumn("bucket", _bucket()))
+    _rewrite(states.unionByName(markers, allowMissingColumns=True), path)
+    return states
+
+
+def _rewrite(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def _archive_settled(spark: SparkSession, pool: DataFrame, states: DataFrame, buckets: list[int], recent: str, archive: str) -> None:
+    """Keep only samples behind their boot's settled tick in the touched buckets of recent samples."""
+    settled = states.select("boot_id", F.col("tick").alias("_settled"))
+    split = scratch_table(pool.join(settled, "boot_id", "left").withColumn("_done", F.coalesce(F.col("tick") <= F.col("_settled"), F.lit(False))).drop("_settled"))
+    split.where("_done").drop("_done").write.mode("append").partitionBy("bucket").parquet(archive)
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    _rewrite(split.where("not _done").drop("_done").unionByName(markers, allowMissingColumns=True), recent)
 
 
 def stream_device_events(
@@ -133,34 +152,37 @@ def stream_device_events(
 ) -> DataFrame:
     """Run the firmware over the beam sample stream; returns the rows of the snapshot sink."""
     checkpoint, output = stream_paths(spark, "device_events", root)
-    store, settled = f"{output}/samples", f"{output}/settled"
+    recent, archive, settled = f"{output}/recent_samples", f"{output}/archived_samples", f"{output}/settled"
     signed = loadcell.signed_samples(read_table(spark, root, "load_cell_samples"))
     weights = loadcell.calibrate_weight(loadcell.block_average(signed), loadcell.tare_offset(signed))
     boots = read_table(spark, root, "boots")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.withColumn("bucket", _bucket()).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket", "batch_id").parquet(store)
-        touched = batch.select("boot_id", _bucket().alias("bucket")).distinct()
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        stored = session.read.parquet(store).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
-        affected = stored.join(touched.select("boot_id"), "boot_id", "left_semi")
-        newest = session.read.parquet(store).agg(F.max("received_at")).first()[0]
-        horizon = F.lit(newest).cast("timestamp") - F.make_dt_interval(secs=F.lit(settle_after_s))
+        arrived = scratch_table(batch.groupBy("boot_id").agg(F.min("tick").alias("_oldest"), F.max("received_at").alias("_newest")))
+        if arrived.isEmpty():
+            return
+        buckets = [r["bucket"] for r in arrived.select(_bucket().alias("bucket")).distinct().collect()]
+        horizon = F.lit(arrived.agg(F.max("_newest")).first()[0]).cast("timestamp") - F.make_dt_interval(secs=F.lit(settle_after_s))
+        pool = batch.withColumn("bucket", _bucket())
+        if table_exists(session, recent):
+            pool = pool.unionByName(session.read.schema(pool.schema).parquet(recent).where(F.col("bucket").isin(buckets) & F.col("boot_id").isNotNull()))
         # Replay each touched boot only after its settled tick, from the state kept there.
-        arrived = batch.groupBy("boot_id").agg(F.min("tick").alias("_oldest"))
         start = None
         begun = arrived.select("boot_id", F.lit(None).cast("long").alias("_from"))
         if table_exists(session, settled):
-            start = scratch_table(
-                session.read.parquet(settled).join(arrived, "boot_id").where(F.col("_oldest") > F.col("tick")).drop("bucket", "_oldest"))
-            begun = arrived.join(start.select("boot_id", F.col("tick").alias("_from")), "boot_id", "left").select("boot_id", "_from")
-            affected = affected.join(begun, "boot_id").where(F.col("_from").isNull() | (F.col("tick") > F.col("_from"))).drop("_from")
+            states = scratch_table(session.read.parquet(settled).where(F.col("bucket").isin(buckets)).join(arrived, "boot_id"))
+            start = states.where(F.col("_oldest") > F.col("tick")).select(*STATE_COLUMNS)
+            begun = scratch_table(arrived.join(start.select("boot_id", F.col("tick").alias("_from")), "boot_id", "left").select("boot_id", "_from"))
+            restarted = states.where(F.col("_oldest") <= F.col("tick")).select("boot_id", "bucket")
+            late = [r["bucket"] for r in restarted.select("bucket").distinct().collect()]
+            if late and table_exists(session, archive):
+                archived = session.read.schema(pool.schema).parquet(archive).where(F.col("bucket").isin(late))
+                pool = pool.unionByName(archived.join(restarted.select("boot_id"), "boot_id", "left_semi"))
+        pool = scratch_table(pool)
+        affected = pool.drop("bucket").join(begun, "boot_id").where(F.col("_from").isNull() | (F.col("tick") > F.col("_from"))).drop("_from")
         scanned = scratch_table(beams.sample_scan(affected, start))
         computed = scratch_table(triggers.trigger_events(scanned, start=start))
-        _settle(session, settled, scanned, computed, start, horizon, buckets)
         snaps, dispatches = triggers.snapshot_trigger(computed), triggers.dispatch_trigger(computed)
         ticks = snaps.select("device_id", "boot_id", "tick")
         records = scratch_table(triggers.assemble_snapshots(
@@ -170,9 +192,11 @@ def stream_device_events(
             "device_id", "boot_id", "tick", "ts", F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"))
         for name, fresh in (("snapshots", records), ("snapshot_bodies", snapshot_bodies(records)), ("dispatches", dispatches), ("commands", commands)):
             _replace(session, f"{output}/{name}", fresh, begun, buckets)
+        states = _settle(session, settled, scanned, computed, start, begun, horizon, buckets)
+        _archive_settled(session, pool, states, buckets, recent, archive)
 
     samples = read_table_stream(spark, root, "beam_samples", max_files_per_trigger)
-    run_available(samples.writeStream.foreachBatch(update), checkpoint, "stream_device_events")
+    run_batches(samples, update, checkpoint, "stream_device_events")
     if not table_exists(spark, f"{output}/snapshots"):
         return _empty_records(spark)
     return read_sink(spark, root, "snapshots").select(*RECORD_COLUMNS)

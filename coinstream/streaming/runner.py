@@ -7,10 +7,12 @@ committed are not read again and sinks are written exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from coinstream.session import input_tag, work_path
+from coinstream.session import input_tag, scratch_scope, work_path
 
 
 def stream_paths(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
@@ -25,3 +27,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_batches(stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Give everything available now to ``update``, batch by batch.
+
+    Scratch tables of a batch go when it is done, so a stream that runs for months needs no more space.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            update(batch, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(run), checkpoint, name)

@@ -87,11 +87,11 @@ def test_stream_hourly_arrivals_equal_batch(spark, dataset):
     assert spark_set(result, cols) == spark_set(firmware.hourly_coin_arrivals(spark, source), cols)
 
 
-@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-def test_stream_device_events_equal_replay(spark, dataset):
-    """With default settings and samples of any lateness, the sinks end up with the full replay."""
+@pytest.mark.parametrize("dataset,settle_after_s", [("sf0.001", device_events.SETTLE_AFTER_S), ("odd", device_events.SETTLE_AFTER_S), ("odd", 30)])
+def test_stream_device_events_equal_replay(spark, dataset, settle_after_s):
+    """Whatever the lateness of samples, the sinks end up with the full replay, also when most samples are archived early."""
     source = data_dir(dataset)
-    result, root = _run_in_two_legs(spark, source, "beam_samples", device_events.stream_device_events)
+    result, root = _run_in_two_legs(spark, source, "beam_samples", device_events.stream_device_events, settle_after_s=settle_after_s)
     expected = firmware.assemble_snapshots(spark, source)
     assert result.count() == expected.count()
     assert spark_set(result, result.columns) == spark_set(expected, result.columns)
