@@ -63,8 +63,8 @@ def speech_text(text: Column) -> Column:
 
 # Unicode white space at either end of a command payload: ASCII spaces, tabs and line ends, the
 # information separators, next-line, no-break spaces and the other Unicode separators.
-_SPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
-_EDGE_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+SPACE_CLASS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+_EDGE_SPACE = f"^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 
 
 def strip_unicode_space(text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinstream.functions.text import strip_unicode_space
+from coinstream.functions.text import SPACE_CLASS, strip_unicode_space
 from coinstream.operators.scan import Running, segmented_running
 
 # Exact commands the cart server accepts, after upper-casing and trimming white space.
@@ -46,6 +46,24 @@ def classify_commands(log: DataFrame) -> DataFrame:
     return typed.where(F.col("command").isNotNull() & (F.col("command") != ""))
 
 
+def fused_commands(commands: DataFrame) -> DataFrame:
+    """The valid commands in invalid ones that consist of nothing else, and which starts were lost thereby.
+
+    No valid command begins another, so there is one way to take a text apart. A start is lost unless
+    a later start or stop in the same text would have ended its run at once.
+    """
+    known = "|".join([*START_COMMANDS, STOP_COMMAND, STATUS_COMMAND])
+    fused = commands.where((F.col("kind") == "invalid") & F.col("command").rlike(f"^(?:(?:{known}){SPACE_CLASS}*){{2,}}$"))
+    parts = fused.select("device_id", "seq", "ts", F.regexp_extract_all("command", F.lit(f"({known})"), F.lit(1)).alias("parts"))
+    rows = parts.select("device_id", "seq", "ts", "parts", F.posexplode("parts").alias("at", "payload"))
+    last = F.forall(F.slice("parts", F.col("at") + 2, F.size("parts")), lambda later: later == STATUS_COMMAND)
+    track = F.coalesce(*[F.when(F.col("payload") == name, F.lit(t)) for name, t in START_COMMANDS.items()])
+    kind = F.when(track.isNotNull(), "start").when(F.col("payload") == STOP_COMMAND, "stop").otherwise("status")
+    return rows.select(
+        "device_id", "seq", (F.col("at") + 1).alias("part"), "ts", F.col("payload").alias("command"), kind.alias("kind"),
+        track.cast("int").alias("track"), (track.isNotNull() & last).alias("lost_run"))
+
+
 def command_replies(commands: DataFrame) -> DataFrame:
     """The server's reply to each classified command and whether a run is active afterwards."""
     flagged = commands.withColumn(

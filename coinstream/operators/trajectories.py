@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,3 +192,35 @@ def run_outcomes(fold: DataFrame, tracks: DataFrame) -> DataFrame:
     return runs.select(
         "run_id", "track_id", F.coalesce(F.col("o.outcome"), F.lit("open")).alias("outcome"), F.col("o.step").alias("step"),
         F.col("o.elapsed_s").alias("elapsed_s"))
+
+
+def distance_to_line(points: Column) -> Column:
+    """Distance from a pose (x, y) to the nearest point of the line that joins ``points`` in order."""
+
+    def to_stretch(a: Column, b: Column) -> Column:
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        along = ((F.col("x") - a["x"]) * dx + (F.col("y") - a["y"]) * dy) / F.nullif(dx * dx + dy * dy, F.lit(0.0))
+        at = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+        return F.hypot(F.col("x") - a["x"] - at * dx, F.col("y") - a["y"] - at * dy)
+
+    # The last point closes the shifted list, so a track of one point has a line too.
+    ends = F.concat(F.slice(points, 2, F.greatest(F.size(points), F.lit(1))), F.slice(points, -1, 1))
+    return F.array_min(F.zip_with(points, ends, to_stretch))
+
+
+def track_legs(fold: DataFrame, tracks: DataFrame) -> DataFrame:
+    """How runs on known tracks fare on each leg, the stretch on which a cart steers to one waypoint."""
+    known = fold.where("target_in is not null").join(tracks.select("track_id", "waypoints"), "track_id")
+    on_leg = known.groupBy("run_id", "track_id", F.col("target_out").alias("leg")).agg(
+        F.min(F.struct("step", "elapsed_s")).alias("first"),
+        F.max(F.struct("step", "elapsed_s")).alias("last"),
+        F.count(F.when(F.col("stall"), 1)).alias("stalls"),
+        F.count(F.when(F.col("speed") > SPEED_LIMIT, 1)).alias("overspeed"),
+        F.max(distance_to_line(F.col("waypoints"))).alias("max_off"),
+    )
+    given_up = run_outcomes(fold, tracks).where(F.col("outcome").isin("timeout", "open")).select("run_id")
+    final = on_leg.groupBy("run_id").agg(F.max_by("leg", "last.step").alias("leg")).join(given_up, "run_id").withColumn("lost", F.lit(1))
+    return on_leg.join(final, ["run_id", "leg"], "left").groupBy("track_id", "leg").agg(
+        F.count(F.lit(1)).alias("runs"), F.count("lost").alias("lost"),
+        F.avg(F.col("last.elapsed_s") - F.col("first.elapsed_s")).alias("mean_s"),
+        F.sum("stalls").alias("stalls"), F.sum("overspeed").alias("overspeed"), F.max("max_off").alias("max_off"))

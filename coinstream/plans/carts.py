@@ -43,6 +43,11 @@ def command_sessions(spark: SparkSession, root: str) -> DataFrame:
     return cmd.command_sessions(cmd.classify_commands(_log(spark, root)))
 
 
+def fused_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Commands that the server rejected because several arrived glued together, taken apart again."""
+    return cmd.fused_commands(classify_commands(spark, root))
+
+
 def command_audit_table(log: DataFrame, classified: DataFrame, replies: DataFrame, sessions: DataFrame) -> DataFrame:
     logged = log.groupBy("device_id").agg(F.countDistinct("seq").alias("logged"))
     kinds = classified.groupBy("device_id").agg(
@@ -185,6 +190,12 @@ def cart_run_report(spark: SparkSession, root: str) -> DataFrame:
     return write_table(run_report_table(scratch_table(_fold(spark, root)), _tracks(spark, root)), out)
 
 
+def track_leg_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole track job: where on each track carts get stuck, stray or give up, written as a table."""
+    out = work_path(spark, "track_legs", input_tag(root))
+    return write_table(traj.track_legs(scratch_table(_fold(spark, root)), _tracks(spark, root)), out)
+
+
 def track_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per track: runs by outcome and the mean time of finished runs."""
     outcomes = run_outcomes(spark, root)

@@ -225,19 +225,19 @@ def box_status_lines(spark: SparkSession, root: str) -> DataFrame:
     return box_ops.box_status_lines(state.latest_unrepaired(current(spark, root)))
 
 
+def with_place(machines: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add each machine's city and its site in one spelling; 'unknown' where the register has none."""
+    register = devices.select("device_id", F.col("site").alias("_site"), F.col("city").alias("_city"), F.lit(True).alias("_registered"))
+    site = F.lower(F.regexp_replace(F.regexp_replace(F.col("_site"), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
+    registered = F.col("_registered").isNotNull()
+    return machines.join(register, "device_id", "left").select(
+        *machines.columns, F.when(registered, F.col("_city")).otherwise(F.lit("unknown")).alias("city"),
+        F.when(registered & site.isNotNull() & (site != ""), site).otherwise(F.lit("unknown")).alias("site"))
+
+
 def site_value_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Money and coins held, totalled per site, per city and overall."""
-    kpis = device_kpis(spark, root)
-    devices = read_table(spark, root, "devices").select("device_id", "site", "city", F.lit(True).alias("_registered"))
-    joined = kpis.join(devices, "device_id", "left")
-    site = F.lower(F.regexp_replace(F.regexp_replace(F.col("site"), r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
-    registered = F.col("_registered").isNotNull()
-    normalized = joined.select(
-        F.when(registered, F.col("city")).otherwise(F.lit("unknown")).alias("city"),
-        F.when(registered & site.isNotNull() & (site != ""), site).otherwise(F.lit("unknown")).alias("site"),
-        "value_total",
-        "count_total",
-    )
+    normalized = with_place(device_kpis(spark, root), read_table(spark, root, "devices"))
     rolled = normalized.rollup("city", "site").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("devices"),
