@@ -1,10 +1,12 @@
 """Interleave the documents of several sources so that any stretch of the result has the target mix.
 
-Each source's documents are cut into equal blocks. As in Pfair scheduling, the j-th block of a source
-with weight w is released at (j - 1) / w and due at j / w; each turn goes to the released block with
-the earliest deadline. While all sources last, a source is then never a whole block ahead of or
-behind its share, however long the table is. The schedule is worked out once, a step for each block;
-the documents then find their turns in parallel.
+Each source's documents are cut into equal blocks, and each block into two turns. As in Pfair scheduling,
+the j-th turn of a source with weight w is released at (j - 1) / w and due at j / w; each place in the
+order goes to the released turn with the earliest deadline. Time is cut into periods. How many turns
+each source has had when a period begins follows from the weights alone, to within one turn, so all
+periods are scheduled in parallel, and each keeps its sources within one more turn of their share. While
+all sources last, a source is thus never a whole block ahead of or behind its share, however long the
+table is.
 
 Every document appears once. A source that runs out leaves its turns empty; the others keep their
 proportions to each other.
@@ -13,45 +15,79 @@ proportions to each other.
 from __future__ import annotations
 
 import heapq
-from array import array
+from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.llm import work
+from coinstream.tasks import ship_module
 
 BLOCK_ROWS = 16
 PERIOD = 4096
 BUCKETS = 1024
 
+ship_module(__name__)
 
-def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, array]:
-    """The turn of each block of every source, by earliest deadline among the released blocks.
 
-    Weights are taken as exact fractions, so that no rounding adds up over a long table.
-    """
+def exact_shares(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in the very proportions of the weights, so that no rounding adds up over a long table."""
     scale = max((Fraction(weight).denominator for weight in weights.values()), default=1)  # all are powers of two
-    shares = {source: int(Fraction(weight) * scale) for source, weight in weights.items()}
+    return {source: int(Fraction(weight) * scale) for source, weight in weights.items()}
+
+
+def turns_before(shares: dict[str, int], time: int) -> dict[str, int]:
+    """How many turns each source has had by then: its share rounded down, or up for the greatest remainders."""
     total = sum(shares.values())
-    taken = {source: array("q") for source in weights}
-    waiting = [(0, -(-total // shares[source]), source) for source in weights if blocks.get(source)]  # release, deadline, source
+    had = {source: share * time // total for source, share in shares.items()}
+    by_remainder = sorted(shares, key=lambda source: (-(shares[source] * time % total), source))
+    for source in by_remainder[: time - sum(had.values())]:
+        had[source] += 1
+    return had
+
+
+def schedule_period(shares: dict[str, int], turns: dict[str, int], number: int) -> Iterator[tuple[str, int, int]]:
+    """One period's (source, its turn from 0, place in the order), by earliest deadline among the released turns.
+
+    ``turns`` says how many turns each source has in all.
+    """
+    begin = number * PERIOD
+    first, last = turns_before(shares, begin), turns_before(shares, begin + PERIOD)
+    waiting = []  # release, deadline, source, turn within the period
+    for source, had in first.items():
+        if last[source] > had and turns.get(source, 0) > had:
+            waiting.append((0, -(-PERIOD // (last[source] - had)), source, 0))
     heapq.heapify(waiting)
-    ready: list[tuple[int, str]] = []
-    turn = 0
+    ready: list[tuple[int, str, int]] = []
+    time = 0
     while waiting or ready:
         if not ready:
-            turn = max(turn, waiting[0][0])
-        while waiting and waiting[0][0] <= turn:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
             heapq.heappush(ready, heapq.heappop(waiting)[1:])
-        _, source = heapq.heappop(ready)
-        taken[source].append(turn)
-        turn += 1
-        if (block := len(taken[source])) < blocks[source]:
-            heapq.heappush(waiting, (block * total // shares[source], -(-(block + 1) * total // shares[source]), source))
-    return taken
+        _, source, turn = heapq.heappop(ready)
+        yield source, first[source] + turn, begin + time
+        time, turn, due = time + 1, turn + 1, last[source] - first[source]
+        if turn < due and first[source] + turn < turns[source]:
+            heapq.heappush(waiting, (turn * PERIOD // due, -(-(turn + 1) * PERIOD // due), source, turn))
+
+
+def schedule(spark: SparkSession, weights: dict[str, float], turns: dict[str, int]) -> DataFrame:
+    """The place (_turn) of every turn (_block) of each source (_source), worked out period by period in parallel."""
+    shares = exact_shares(weights)
+    total = sum(shares.values())
+    periods = max((((turns.get(source, 0) + 1) * total // share) // PERIOD + 1 for source, share in shares.items()), default=0)
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch.column("id").to_pylist():
+                if rows := list(schedule_period(shares, turns, number)):
+                    sources, blocks, places = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([pa.array(sources), pa.array(blocks, pa.int64()), pa.array(places, pa.int64())], names=["_source", "_block", "_turn"])
+
+    return spark.range(periods).mapInArrow(plan, "_source string, _block long, _turn long")
 
 
 def flattened_weights(documents: DataFrame, power: float = 0.5) -> dict[str, float]:
@@ -61,10 +97,10 @@ def flattened_weights(documents: DataFrame, power: float = 0.5) -> dict[str, flo
 
 
 def with_turns(documents: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All rows and columns, and the columns turn (of the row's block) and place (within the turn).
+    """All rows and columns, and the columns turn (of the row) and place (within the turn).
 
-    A null source counts as the source named by the empty text. Sources without a weight add a block
-    each to every ``PERIOD``-th turn, placed behind the block that is due then. Within a source, the
+    A turn has half a block's rows. A null source counts as the source named by the empty text. Sources
+    without a weight add a turn each to every ``PERIOD``-th place, behind the turn that is due then. Within a source, the
     order is by a hash of the document, numbered bucket by bucket, so that one large source is spread
     over many tasks. Existing columns named turn or place are replaced.
     """
@@ -74,28 +110,24 @@ def with_turns(documents: DataFrame, weights: dict[str, float], block_rows: int
     }).withColumn("_bucket", F.pmod("_hash", F.lit(BUCKETS)))
     sizes = work.stored(rows.groupBy("_source", "_bucket").agg(F.count("*").alias("_size")))
     counts = sizes.groupBy("_source").agg(F.sum("_size").alias("n")).collect()  # one row per source
-    taken = schedule(weights, {row["_source"]: -(-row["n"] // block_rows) for row in counts})
-    plan = spark.createDataFrame(pa.table({
-        "_source": pa.array([source for source, turns in taken.items() for _ in turns], pa.string()),
-        "_block": pa.array(np.concatenate([np.arange(len(turns)) for turns in taken.values()] or [[]]), pa.int64()),
-        "_turn": pa.array(np.concatenate([np.asarray(turns) for turns in taken.values()] or [[]]), pa.int64()),
-    }))
+    turn_rows = block_rows // 2
+    plan = schedule(spark, weights, {row["_source"]: -(-row["n"] // turn_rows) for row in counts})
 
     # Each bucket gets the turns of its own blocks, so that the documents need no further shuffle.
     before = F.sum("_size").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("_size")
     starts = sizes.withColumn("_before", before)
-    block = lambda number: F.floor(number / block_rows)
+    block = lambda number: F.floor(number / turn_rows)
     due = (starts.withColumn("_block", F.explode(F.sequence(block(F.col("_before")), block(F.col("_before") + F.col("_size") - 1))))
            .join(plan, ["_source", "_block"], "left")
            .groupBy("_source", "_bucket", "_before").agg(F.array_sort(F.collect_list("_turn")).alias("_turns")))
     row = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id")) - 1
     number, weighted = F.col("_before") + F.col("_row"), F.size("_turns") > 0
-    place = (number % block_rows).cast("int")
+    place = (number % turn_rows).cast("int")
     return (
         rows.withColumn("_row", row).join(work.stored(due), ["_source", "_bucket"])
         .withColumn("turn", F.when(weighted, F.get("_turns", (block(number) - block(F.col("_before"))).cast("int")))
                     .otherwise((block(number) + 1) * PERIOD - 1))
-        .withColumn("place", F.when(weighted, place).otherwise(place + block_rows))
+        .withColumn("place", F.when(weighted, place).otherwise(place + turn_rows))
         .select(*[c for c in documents.columns if c.lower() not in ("turn", "place")], "turn", "place")
     )
 

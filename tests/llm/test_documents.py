@@ -7,7 +7,6 @@ import random
 import re
 import string
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -260,19 +259,24 @@ def test_dropped_lines_equal_brute_force(spark):
 
 @pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, "c": 0.01, "d": 1.99}, {f"s{i}": 500**0.5 for i in range(20)}, {"a": 0.7, "b": 0.2, "c": 0.1}])
 def test_schedule_never_deviates_by_a_block(weights):
-    turns, exact = 100_000, {s: int(Fraction(w) * 2**80) for s, w in weights.items()}
-    total = sum(exact.values())
-    order = {turn: s for s, taken in mixing.schedule(weights, dict.fromkeys(weights, turns)).items() for turn in taken}
-    done = Counter()
-    for turn in range(turns):
-        done[order[turn]] += 1
-        assert all(abs(done[s] * total - (turn + 1) * w) < total for s, w in exact.items())
-
-
-def test_sources_keep_their_turns_when_others_run_out():
-    taken = mixing.schedule({"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 3, "b": 500, "c": 1000})
-    assert [len(taken[s]) for s in "abc"] == [3, 500, 1000] and len({t for turns in taken.values() for t in turns}) == 1503
-    assert all(4 * j <= turn < 4 * j + 4 for j, turn in enumerate(taken["b"]))
+    """Over many periods; a block is two turns."""
+    shares, endless = mixing.exact_shares(weights), dict.fromkeys(weights, 1 << 60)
+    total, done, place = sum(shares.values()), Counter(), 0
+    for period in range(25):
+        for source, turn, at in sorted(mixing.schedule_period(shares, endless, period), key=lambda row: row[2]):
+            assert (at, turn) == (place, done[source])
+            done[source], place = done[source] + 1, place + 1
+            assert all(abs(done[s] * total - place * share) < 2 * total for s, share in shares.items())
+    assert place == 25 * mixing.PERIOD
+
+
+def test_sources_keep_their_turns_when_others_run_out(spark):
+    taken = {}
+    for row in mixing.schedule(spark, {"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 3, "b": 5000, "c": 10_000}).collect():
+        taken.setdefault(row["_source"], {})[row["_block"]] = row["_turn"]
+    assert [sorted(taken[s]) for s in "abc"] == [list(range(n)) for n in (3, 5000, 10_000)]
+    assert len({t for turns in taken.values() for t in turns.values()}) == 15_003
+    assert all(4 * j <= turn < 4 * j + 4 for j, turn in taken["b"].items())
 
 
 def test_mixing_keeps_every_row(rows, documents):
@@ -290,7 +294,7 @@ def test_shards_keep_the_mix_after_storage(spark, tmp_path):
     got = corpus_pipeline.shard(spark, shuffled, str(tmp_path)).collect()
     assert len(got) == 4000 and len({(r.turn, r.place) for r in got}) == 4000
     weights = {"hot": 3600**0.5, "s0": 200**0.5, "s2": 200**0.5}
-    first = Counter(r.source for r in got if r.turn < 15)  # all sources last that long
+    first = Counter(r.source for r in got if r.turn < 30)  # all sources last that long
     assert all(abs(first[s] - 240 * w / sum(weights.values())) < mixing.BLOCK_ROWS for s, w in weights.items())
 
 
