@@ -31,12 +31,26 @@ _NAMES_LEFT_OUT = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "disclaimer footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted related search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside these in a class or id, as in "site-footer"; others make it a name of its own.
+_NAMES_BESIDE = frozenset(
+    "area articles bar block bottom box buttons column container content global inner items left links list main outer page pages posts primary "
+    "right secondary section site slot text top unit wrapper".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img wbr br".split())
 #: An element of the first kind ends when one of the others begins inside it.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def _left_out(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element says by its tag, or by a whole class, id or role, that it is no part of an article."""
+    if tag in _LEFT_OUT:
+        return True
+    if not attrs or tag in ("html", "body", "main"):
+        return False
+    names = [set(re.split(r"[-_]+", name)) for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+    return any(name & _NAMES_LEFT_OUT and name <= _NAMES_LEFT_OUT | _NAMES_BESIDE for name in names)
+
+
 class _Element:
     __slots__ = ("tag", "out", "parts", "print")
 
@@ -58,8 +72,7 @@ class _Tree(HTMLParser):
             self.open.pop()
         elif tag not in _INLINE and any(e.tag == "p" for e in self.open):
             self.handle_endtag("p")
-        names = {w for key, value in attrs if key in ("class", "id", "role") for w in re.split(r"[^a-z]+", (value or "").lower())} if attrs else ()
-        element = _Element(tag, tag in _LEFT_OUT or tag not in ("body", "article", "main", "html") and not _NAMES_LEFT_OUT.isdisjoint(names))
+        element = _Element(tag, _left_out(tag, attrs))
         self.open[-1].parts.append(element)
         if tag not in _VOID:
             self.open.append(element)
@@ -86,7 +99,7 @@ def _content(html: str) -> list[_Element]:
     waiting = [tree.root]
     while waiting:
         element = waiting.pop()
-        if element.tag in found:
+        if element.tag in found and not element.out:
             found[element.tag].append(element)
         if not element.out and element.tag != "article":
             waiting += [part for part in reversed(element.parts) if isinstance(part, _Element)]

@@ -21,6 +21,13 @@ def test_blocks_entities_and_parts_left_out(spark):
         "Café & bar\nOne two three\nNext par\na\nb", "Only text\ntail 😀", "", ""]
 
 
+def test_comments_go_and_words_within_names_drop_nothing(spark):
+    page = """<main><article><p>Story</p><p class="notice-period">Two months</p><div class="search-and-rescue">They looked</div>
+      <section class="site-footer main">(c)</section><article class="comment">I disagree</article></article>
+      <article class="comment odd">Me too</article></main>"""
+    assert _texts(spark, [("http://a.example/1", page)]) == ["Story\nTwo months\nThey looked"]
+
+
 def test_subtrees_common_to_a_site_go(spark):
     pages = [(f"https://site.example/{i}", f"<div><p>Welcome to <b>our</b> site</p></div><p>Story {i}</p>") for i in range(12)]
     other = [("https://small.example/", "<div><p>Welcome to <b>our</b> site</p></div>")]
