@@ -14,6 +14,8 @@ the number of compared pairs in proportion to the nodes, also in a bucket of ver
 Each pair is judged in steps: MinHash values are compared a few at a time, and the pair is dropped as
 soon as the posterior probability that it reaches the threshold, given the agreements so far, is below a
 tolerance. The pairs left are verified on their full shingle sets.
+
+All similar texts are then in one class. How many each has is counted within the classes, over every pair.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words, mix, run_hashes
+from coinstream.llm.link_counts import count_similar
 from coinstream.llm.work import unpacked
 from coinstream.tasks import ship_module
 
@@ -192,16 +195,19 @@ def _verify(threshold: float):
     return verify
 
 
+def _shingle_sets(needed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingle set (text_hash, shingles) of each text whose hash is in the column h."""
+    wanted = needed.sparkSession.sparkContext.broadcast(work.bit_map(needed, "h", FILTER_BITS))
+    sets = texts.select("text_hash", "text").mapInArrow(_sets_of(wanted), "text_hash long, shingles binary")
+    return work.stored(sets.join(needed.distinct(), F.col("text_hash") == F.col("h"), "left_semi").dropDuplicates(["text_hash"]))
+
+
 def _judge(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """The pairs (a, b) of nodes that come near the threshold, their number of common shingles, and whether they are similar."""
-    spark = pairs.sparkSession
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("text_hash").alias(f"hash_{side}"), F.col("signature").alias(f"signature_{side}"))
     kept = work.stored(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(
         _prune(least_agreements(threshold, tolerance)), "a binary, b binary, hash_a long, hash_b long"))
-    needed = kept.select(F.col("hash_a").alias("h")).union(kept.select("hash_b"))
-    wanted = spark.sparkContext.broadcast(work.bit_map(needed, "h", FILTER_BITS))
-    sets = texts.select("text_hash", "text").mapInArrow(_sets_of(wanted), "text_hash long, shingles binary")
-    sets = work.stored(sets.join(needed.distinct(), F.col("text_hash") == F.col("h"), "left_semi").dropDuplicates(["text_hash"]))
+    sets = _shingle_sets(kept.select(F.col("hash_a").alias("h")).union(kept.select("hash_b")), texts)
     side = lambda s: sets.select(F.col("text_hash").alias(f"hash_{s}"), F.col("shingles").alias(f"set_{s}"))
     verified = kept.join(side("a"), "hash_a").join(side("b"), "hash_b").select("a", "b", "set_a", "set_b")
     return work.stored(verified.mapInArrow(_verify(threshold), "a binary, b binary, common long, similar boolean"))
@@ -281,14 +287,24 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, toleranc
     return links.union(_judge(pairs, nodes, texts, threshold, tolerance).where("similar").select("a", "b"))
 
 
-def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS) -> DataFrame:
-    """Per document: doc_id, text_hash, class_id, text_id, similar_ids, keep.
+def links_of_nodes(labels: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Per linked node, the number n_links of all nodes similar to it; they are in its component."""
+    sized = labels.join(labels.groupBy("label").agg(F.count("*").alias("n")), "label")
+    larger = work.stored(sized.where("n > 2").join(nodes.select("node", "text_hash"), "node").select("label", "node", "text_hash"))
+    sets = larger.join(_shingle_sets(larger.select(F.col("text_hash").alias("h")), texts), "text_hash")
+    counted = count_similar(sets.select(F.col("label").alias("group"), F.col("text_hash").alias("id"), F.col("shingles").alias("items")), threshold)
+    pairs = sized.where("n = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    return larger.join(counted, F.col("text_hash") == F.col("id")).select("node", "n_links").union(pairs)
+
+
+def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS,
+                    count_links: bool = True) -> DataFrame:
+    """Per document: doc_id, text_hash, class_id, text_id, n_links, similar_ids, keep.
 
     ``class_id`` is the smallest doc_id among the documents that are connected by similar pairs and
-    ``text_id`` the smallest one among those with the same set of shingles. ``similar_ids`` are text_ids of
-    other sets that were compared with this one and found similar. They connect the whole class, but
-    not every two similar texts are paired, as a class can have very many. A pair is listed by the text
-    that has fewer of them. ``keep`` marks one document of each class. Texts without words (null and
+    ``text_id`` the smallest one among those with the same set of shingles. ``n_links`` is the number of all
+    other sets that are similar to the document's (null unless ``count_links``). ``similar_ids`` are the text_ids
+    of some of them, enough to connect the whole class; a pair is listed by the text that has fewer of them. ``keep`` marks one document of each class. Texts without words (null and
     empty ones too) are like no other: each is a class of its own. Repeated rows give a row each. Only
     ``doc_id`` and ``text`` are read, so other columns may have any name.
     """
@@ -305,19 +321,24 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, toleranc
     listed = (links.join(of("a"), "a").join(of("b"), "b").select(F.least("of_a", "of_b").alias("by"), F.greatest("of_a", "of_b").alias("of"))
               .groupBy("by.node").agg(F.array_sort(F.collect_list("of.text_id")).alias("similar_ids")))
 
-    grouped = nodes.select("node", "text_id").join(components(links), "node", "left").withColumn("class", F.coalesce("label", "node"))
+    labels = components(links)
+    none = F.lit(None).cast("long").alias("n_links")
+    counts = links_of_nodes(labels, nodes, texts, threshold) if count_links else labels.select("node", none)
+    grouped = nodes.select("node", "text_id").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
     classes = grouped.groupBy("class").agg(F.min("text_id").alias("class_id"))
-    grouped = grouped.join(classes, "class").join(listed, "node", "left").select("node", "class", "class_id", "text_id", "similar_ids")
+    grouped = (grouped.join(classes, "class").join(listed, "node", "left").join(counts, "node", "left")
+               .select("node", "class", "class_id", "text_id", "n_links", "similar_ids"))
     placed = work.stored(signed.select("row", "doc_id", "text_hash", "node").join(grouped, "node", "left"))
     firsts = placed.where("node is not null and doc_id <=> class_id").groupBy("class").agg(F.min("row").alias("first")).select("first")
     return placed.join(firsts, F.col("row") == F.col("first"), "left").select(
         "doc_id", "text_hash", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("text_id")).alias("text_id"),
+        F.coalesce("n_links", F.lit(0 if count_links else None).cast("long")).alias("n_links"),
         F.coalesce("similar_ids", F.array().cast("array<long>")).alias("similar_ids"), (F.col("node").isNull() | F.col("first").isNotNull()).alias("keep"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
-    """The class of near-identical documents that every document belongs to, and similar texts that connect the class."""
+    """The class of near-identical documents that every document belongs to, and how many different texts are similar to it."""
     return near_duplicates(work.read(spark, root, "documents")).drop("text_hash")
 
 
@@ -326,7 +347,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows equal in doc_id and text count as one; which of them stays does not depend on their order.
     """
-    kept = near_duplicates(documents).where("keep").select("doc_id", "text_hash")
+    kept = near_duplicates(documents, count_links=False).where("keep").select("doc_id", "text_hash")
     whole = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*documents.columns).alias("document"))
     same = whole["doc_id"].eqNullSafe(kept["doc_id"]) & (whole["text_hash"] == kept["text_hash"])
     staying = whole.join(kept, same, "left_semi")

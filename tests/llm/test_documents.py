@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from coinstream.llm import decontamination, line_templates, mixing, near_duplicates, quality, quality_rules, repeated_strings, sharding, toxicity
+from coinstream.llm import decontamination, line_templates, link_counts, mixing, near_duplicates, quality, quality_rules, repeated_strings, sharding, toxicity
 
 WORD = re.compile(decontamination.WORD_PATTERN)
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -138,6 +138,8 @@ def test_listed_pairs_are_similar_and_connect_classes(spark, rounds):
     got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), rounds=rounds).collect()
     assert {r.doc_id: r.class_id for r in got} == expected
     assert {r.doc_id: r.text_id for r in got} == {a: min(b for b in texts if sets[a] == sets[b]) for a in texts}
+    different = {r.text_id for r in got}
+    assert {r.doc_id: r.n_links for r in got} == {a: sum(alike(a, b) for b in different if sets[a] != sets[b]) for a in texts}
     pairs = {(r.text_id, other) for r in got for other in r.similar_ids}
     assert all(alike(a, b) for a, b in pairs)
     label = {i: i for i in texts}
@@ -146,6 +148,27 @@ def test_listed_pairs_are_similar_and_connect_classes(spark, rounds):
     assert len({label[r.text_id] for r in got}) == len(set(expected.values()))
 
 
+def test_every_link_of_a_group_counts(spark, tmp_path):
+    words = _prose(random.Random(8), 300).split()
+    texts = [" ".join([*words, f"ending{i}"]) for i in range(12)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(r.class_id, r.n_links) for r in near_duplicates.document_classes(spark, str(tmp_path)).collect()] == [(0, 11)] * 12
+
+
+@pytest.mark.parametrize("block_items", [1 << 20, 300])
+def test_similar_sets_of_a_group_are_counted_over_all_pairs(spark, block_items):
+    rng = random.Random(3)
+    sets = {}
+    for i in range(150):  # three groups: many common items, few common items, items of one set only
+        base = range(40) if i % 3 else rng.sample(range(400), 30)
+        sets[i] = (bytes([i % 3]), {x for x in base if rng.random() > 0.05} | {1000 + i * 10 + k for k in range(rng.randrange(4))})
+    sets[150] = (b"alone", {1, 2, 3})
+    rows = [(g, i, b"".join(x.to_bytes(8, "little") for x in sorted(s))) for i, (g, s) in sets.items()]
+    got = link_counts.count_similar(spark.createDataFrame(rows, "group binary, id long, items binary"), 0.8, block_items).collect()
+    assert {r.id: r.n_links for r in got} == {
+        i: sum(i != j and g == h and len(s & t) >= 0.8 * len(s | t) for j, (h, t) in sets.items()) for i, (g, s) in sets.items()}
+
+
 def test_pairs_that_may_reach_the_threshold_stay():
     least = near_duplicates.least_agreements(0.8, 1e-4)
     assert all(0 < least[n] < 0.8 * n for n in least)
