@@ -114,6 +114,12 @@ def _count(threshold: float):
     return count
 
 
+def lone_items(sets: DataFrame) -> DataFrame:
+    """The items (id, item) that are in only one of the sets (id, items)."""
+    items = sets.mapInArrow(_items, "id long, item long")
+    return items.groupBy("item").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").select("id", "item")
+
+
 def count_similar(sets: DataFrame, threshold: float, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per set (id, n_links): how many other sets of its group have at least that Jaccard similarity with it.
 
@@ -121,8 +127,7 @@ def count_similar(sets: DataFrame, threshold: float, block_items: int = BLOCK_IT
     64-bit numbers). Every pair of a group counts. The work grows with the square of the number of different
     kinds of sets in a group, the number of rows and the memory of a task do not.
     """
-    owners = sets.select("id", "items").mapInArrow(_items, "id long, item long").groupBy("item").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    lone = owners.where("id = last").groupBy("id").agg(F.collect_list("item").alias("lone"))
+    lone = lone_items(sets.select("id", "items")).groupBy("id").agg(F.collect_list("item").alias("lone"))
     reduced = work.stored(sets.join(lone, "id", "left").select("group", "id", "items", "lone").mapInArrow(
         _without_lone, "group binary, id long, kind binary, size long, items binary"))
     kinds = work.stored(reduced.groupBy("group", "kind").agg(F.count("*").alias("weight"), F.first("size").alias("size"), F.first("items").alias("items")))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from coinstream.llm import work
 from coinstream.llm.arrow_text import Hasher, chunks, folded_words, mix, run_hashes
-from coinstream.llm.link_counts import count_similar
+from coinstream.llm.link_counts import count_similar, lone_items
 from coinstream.llm.work import unpacked
 from coinstream.tasks import ship_module
 
@@ -76,7 +76,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in chunks(batches, "text"):
         shingles, first = _shingles(data, offsets, hasher)
         filled = np.flatnonzero(np.diff(first))
-        digests, owners, sizes, signatures, bits, bands = ([None] * rows.num_rows for _ in range(6))
+        digests, sizes, signatures, bits, bands = ([None] * rows.num_rows for _ in range(5))
         if len(filled):
             least = np.empty((len(filled), HASHES), np.uint32)
             for k, factor in enumerate(_FACTORS):
@@ -86,15 +86,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + least[:, k : BANDS * BAND_ROWS : BAND_ROWS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(1 << 40))
             for i, row in enumerate(filled):
                 own = np.unique(shingles[first[row] : first[row + 1]])
-                digest = _digest(own)
-                digests[row], owners[row], sizes[row] = digest.tobytes(), digest.view(np.int64)[0], len(own)
+                digests[row], sizes[row] = _digest(own).tobytes(), len(own)
                 signatures[row] = least[i].tobytes()
                 bits[row] = np.packbits((least[i] & 1).astype(bool)).view(np.int64)
                 bands[row] = keys[i].view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("text_hash"), pa.array(digests, pa.binary()), pa.array(owners, pa.int64()), pa.array(sizes, pa.int64()),
+            [rows.column("doc_id"), rows.column("text_hash"), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
              pa.array(signatures, pa.binary()), pa.array(bits, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "text_hash", "node", "owner", "size", "signature", "bits", "bands"])
+            names=["doc_id", "text_hash", "node", "size", "signature", "bits", "bands"])
 
 
 def least_agreement(n: int, threshold: float, tolerance: float) -> int:
@@ -127,45 +126,32 @@ def _prune(least: dict[int, int]):
     return prune
 
 
-def _picked_sets(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """The rows whose text hash is in the map, with their shingle sets."""
-    hasher, bits = Hasher(), unpacked(wanted.value)
-    picked = (b.filter(pa.array(bits[b.column("text_hash").to_numpy(zero_copy_only=False) % FILTER_BITS])) for b in batches)
-    for rows, data, offsets in chunks(picked, "text"):
-        shingles, first = _shingles(data, offsets, hasher)
-        yield rows, [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
-
-
 def _sets_of(wanted: Broadcast):
     """The shingle sets of the texts whose hash is in the map."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in _picked_sets(batches, wanted):
-            yield pa.RecordBatch.from_arrays([rows.column("text_hash"), pa.array([s.tobytes() for s in sets], pa.binary())], names=["text_hash", "shingles"])
+        hasher, bits = Hasher(), unpacked(wanted.value)
+        picked = (b.filter(pa.array(bits[b.column("text_hash").to_numpy(zero_copy_only=False) % FILTER_BITS])) for b in batches)
+        for rows, data, offsets in chunks(picked, "text"):
+            shingles, first = _shingles(data, offsets, hasher)
+            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([rows.column("text_hash"), pa.array(sets, pa.binary())], names=["text_hash", "shingles"])
 
     return sets_of
 
 
-def _owned_shingles(wanted: Broadcast):
-    """A row for each shingle of the texts whose hash is in the map, with a number that stands for the text's node."""
-
-    def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _picked_sets(batches, wanted):
-            sets = [s for s in sets if len(s)]
-            if sets:
-                owners = np.repeat(np.array([_digest(s)[0] for s in sets], np.uint64), [len(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([pa.array(owners.view(np.int64)), pa.array(np.concatenate(sets).view(np.int64))], names=["owner", "shingle"])
-
-    return owned
+def shingle_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The set (text_hash, shingles) of each node, stored, so that the texts are read once."""
+    wanted = nodes.sparkSession.sparkContext.broadcast(work.bit_map(nodes, "text_hash", FILTER_BITS))
+    sets = texts.select("text_hash", "text").mapInArrow(_sets_of(wanted), "text_hash long, shingles binary")
+    return work.stored(sets.join(nodes.select("text_hash"), "text_hash", "left_semi").dropDuplicates(["text_hash"]))
 
 
-def with_shared_sizes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``shared``: how many of a node's shingles occur in any other of the nodes too, or a little more."""
-    wanted = nodes.sparkSession.sparkContext.broadcast(work.bit_map(nodes, "text_hash", FILTER_BITS))
-    shingles = texts.select("text_hash", "text").mapInArrow(_owned_shingles(wanted), "owner long, shingle long")
-    lone = (shingles.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
-            .groupBy("owner").agg(F.count("*").alias("lone")))
-    return nodes.join(lone, "owner", "left").withColumn("shared", F.col("size") - F.coalesce("lone", F.lit(0))).drop("owner", "lone")
+def with_shared_sizes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``shared``: how many of a node's shingles occur in any other of the nodes too."""
+    lone = lone_items(sets.select(F.col("text_hash").alias("id"), F.col("shingles").alias("items")))
+    lone = lone.groupBy(F.col("id").alias("text_hash")).agg(F.count("*").alias("lone"))
+    return nodes.join(lone, "text_hash", "left").withColumn("shared", F.col("size") - F.coalesce("lone", F.lit(0))).drop("lone")
 
 
 def may_reach(a: str, b: str, threshold: float) -> Column:
@@ -195,19 +181,11 @@ def _verify(threshold: float):
     return verify
 
 
-def _shingle_sets(needed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The shingle set (text_hash, shingles) of each text whose hash is in the column h."""
-    wanted = needed.sparkSession.sparkContext.broadcast(work.bit_map(needed, "h", FILTER_BITS))
-    sets = texts.select("text_hash", "text").mapInArrow(_sets_of(wanted), "text_hash long, shingles binary")
-    return work.stored(sets.join(needed.distinct(), F.col("text_hash") == F.col("h"), "left_semi").dropDuplicates(["text_hash"]))
-
-
-def _judge(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+def _judge(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """The pairs (a, b) of nodes that come near the threshold, their number of common shingles, and whether they are similar."""
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("text_hash").alias(f"hash_{side}"), F.col("signature").alias(f"signature_{side}"))
     kept = work.stored(pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(
         _prune(least_agreements(threshold, tolerance)), "a binary, b binary, hash_a long, hash_b long"))
-    sets = _shingle_sets(kept.select(F.col("hash_a").alias("h")).union(kept.select("hash_b")), texts)
     side = lambda s: sets.select(F.col("text_hash").alias(f"hash_{s}"), F.col("shingles").alias(f"set_{s}"))
     verified = kept.join(side("a"), "hash_a").join(side("b"), "hash_b").select("a", "b", "set_a", "set_b")
     return work.stored(verified.mapInArrow(_verify(threshold), "a binary, b binary, common long, similar boolean"))
@@ -257,10 +235,9 @@ def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
 
 
-def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, tolerance: float, rounds: int) -> DataFrame:
+def similar_pairs(candidates: DataFrame, sets: DataFrame, threshold: float, tolerance: float, rounds: int) -> DataFrame:
     """Verified pairs (a, b) of similar nodes, enough of them to connect all nodes that any similar pairs connect."""
-    candidates = work.stored(nodes.join(_in_shared_buckets(nodes).select("node").distinct(), "node"))
-    nodes = work.stored(with_shared_sizes(candidates, texts).where(F.col("shared") >= threshold * F.col("size")))
+    nodes = work.stored(with_shared_sizes(candidates, sets).where(F.col("shared") >= threshold * F.col("size")))
     members = work.stored(_in_shared_buckets(nodes))
     central = members.groupBy("node").agg(F.sum("n").alias("met"))
     unknown = F.lit(None).cast("long").alias("central")
@@ -273,7 +250,7 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, toleranc
         pairs = led.where("a != b").where(may_reach("of", "leader", threshold)).select("a", "b").distinct()
         if links is not None:
             pairs = pairs.join(links, ["a", "b"], "left_anti")
-        judged = _judge(pairs, nodes, texts, threshold, tolerance)
+        judged = _judge(pairs, nodes, sets, threshold, tolerance)
         found = judged.where("similar").select("a", "b")
         links = found if links is None else links.union(found)
         if compared is None:  # all members of the buckets, with what they have in common with the first leader
@@ -284,57 +261,51 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, threshold: float, toleranc
         if members.isEmpty():
             break
     pairs = candidate_pairs(compared.join(nodes.select("node", "bits"), "node"), links, threshold, tolerance)
-    return links.union(_judge(pairs, nodes, texts, threshold, tolerance).where("similar").select("a", "b"))
+    return links.union(_judge(pairs, nodes, sets, threshold, tolerance).where("similar").select("a", "b"))
 
 
-def links_of_nodes(labels: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def links_of_nodes(labels: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Per linked node, the number n_links of all nodes similar to it; they are in its component."""
     sized = labels.join(labels.groupBy("label").agg(F.count("*").alias("n")), "label")
     larger = work.stored(sized.where("n > 2").join(nodes.select("node", "text_hash"), "node").select("label", "node", "text_hash"))
-    sets = larger.join(_shingle_sets(larger.select(F.col("text_hash").alias("h")), texts), "text_hash")
-    counted = count_similar(sets.select(F.col("label").alias("group"), F.col("text_hash").alias("id"), F.col("shingles").alias("items")), threshold)
+    counted = count_similar(larger.join(sets, "text_hash").select(F.col("label").alias("group"), F.col("text_hash").alias("id"), F.col("shingles").alias("items")), threshold)
     pairs = sized.where("n = 2").select("node", F.lit(1).cast("long").alias("n_links"))
     return larger.join(counted, F.col("text_hash") == F.col("id")).select("node", "n_links").union(pairs)
 
 
 def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, rounds: int = ROUNDS,
                     count_links: bool = True) -> DataFrame:
-    """Per document: doc_id, text_hash, class_id, text_id, n_links, similar_ids, keep.
+    """Per document: doc_id, text_hash, class_id, text_id, n_links, keep.
 
     ``class_id`` is the smallest doc_id among the documents that are connected by similar pairs and
     ``text_id`` the smallest one among those with the same set of shingles. ``n_links`` is the number of all
-    other sets that are similar to the document's (null unless ``count_links``). ``similar_ids`` are the text_ids
-    of some of them, enough to connect the whole class; a pair is listed by the text that has fewer of them. ``keep`` marks one document of each class. Texts without words (null and
+    other sets that are similar to the document's (null unless ``count_links``). Texts without words (null and
     empty ones too) are like no other: each is a class of its own. Repeated rows give a row each. Only
     ``doc_id`` and ``text`` are read, so other columns may have any name.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = work.stored(texts.mapInArrow(
-        _sign, "doc_id long, text_hash long, node binary, owner long, size long, signature binary, bits array<long>, bands array<long>"
+        _sign, "doc_id long, text_hash long, node binary, size long, signature binary, bits array<long>, bands array<long>"
     ).withColumn("row", F.monotonically_increasing_id()))
-    first = F.min(F.struct("text_hash", "owner", "size", "signature", "bits", "bands")).alias("first")
+    first = F.min(F.struct("text_hash", "size", "signature", "bits", "bands")).alias("first")
     nodes = work.stored(signed.where("node is not null").groupBy("node").agg(first, F.min("doc_id").alias("text_id")).select("node", "first.*", "text_id"))
 
-    links = work.stored(similar_pairs(nodes.drop("text_id"), texts, threshold, tolerance, rounds))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
-    of = lambda side: degrees.join(nodes.select("node", "text_id"), "node").select(F.col("node").alias(side), F.struct("n", "node", "text_id").alias(f"of_{side}"))
-    listed = (links.join(of("a"), "a").join(of("b"), "b").select(F.least("of_a", "of_b").alias("by"), F.greatest("of_a", "of_b").alias("of"))
-              .groupBy("by.node").agg(F.array_sort(F.collect_list("of.text_id")).alias("similar_ids")))
-
+    candidates = work.stored(nodes.drop("text_id").join(_in_shared_buckets(nodes).select("node").distinct(), "node"))
+    sets = shingle_sets(candidates, texts)
+    links = work.stored(similar_pairs(candidates, sets, threshold, tolerance, rounds))
     labels = components(links)
     none = F.lit(None).cast("long").alias("n_links")
-    counts = links_of_nodes(labels, nodes, texts, threshold) if count_links else labels.select("node", none)
+    counts = links_of_nodes(labels, candidates, sets, threshold) if count_links else labels.select("node", none)
     grouped = nodes.select("node", "text_id").join(labels, "node", "left").withColumn("class", F.coalesce("label", "node"))
     classes = grouped.groupBy("class").agg(F.min("text_id").alias("class_id"))
-    grouped = (grouped.join(classes, "class").join(listed, "node", "left").join(counts, "node", "left")
-               .select("node", "class", "class_id", "text_id", "n_links", "similar_ids"))
+    grouped = grouped.join(classes, "class").join(counts, "node", "left").select("node", "class", "class_id", "text_id", "n_links")
     placed = work.stored(signed.select("row", "doc_id", "text_hash", "node").join(grouped, "node", "left"))
     firsts = placed.where("node is not null and doc_id <=> class_id").groupBy("class").agg(F.min("row").alias("first")).select("first")
     return placed.join(firsts, F.col("row") == F.col("first"), "left").select(
         "doc_id", "text_hash", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("text_id")).alias("text_id"),
         F.coalesce("n_links", F.lit(0 if count_links else None).cast("long")).alias("n_links"),
-        F.coalesce("similar_ids", F.array().cast("array<long>")).alias("similar_ids"), (F.col("node").isNull() | F.col("first").isNotNull()).alias("keep"))
+        (F.col("node").isNull() | F.col("first").isNotNull()).alias("keep"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -115,7 +115,7 @@ def _shingle_set(text):
 
 
 @pytest.mark.parametrize("rounds", [1, 3])
-def test_listed_pairs_are_similar_and_connect_classes(spark, rounds):
+def test_classes_and_links_of_chains_and_groups_equal_brute_force(spark, rounds):
     """A chain of texts, each like the next one only, and a group of texts with more and more changed words."""
     rng = random.Random(8)
     words = _prose(rng, 300).split()
@@ -140,12 +140,6 @@ def test_listed_pairs_are_similar_and_connect_classes(spark, rounds):
     assert {r.doc_id: r.text_id for r in got} == {a: min(b for b in texts if sets[a] == sets[b]) for a in texts}
     different = {r.text_id for r in got}
     assert {r.doc_id: r.n_links for r in got} == {a: sum(alike(a, b) for b in different if sets[a] != sets[b]) for a in texts}
-    pairs = {(r.text_id, other) for r in got for other in r.similar_ids}
-    assert all(alike(a, b) for a, b in pairs)
-    label = {i: i for i in texts}
-    for a, b in pairs:
-        label = {i: label[a] if c == label[b] else c for i, c in label.items()}
-    assert len({label[r.text_id] for r in got}) == len(set(expected.values()))
 
 
 def test_every_link_of_a_group_counts(spark, tmp_path):
