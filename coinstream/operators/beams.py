@@ -13,14 +13,19 @@ the carry is joined back on (boot_id, segment).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coinstream.operators.cleaning import FACE_VALUES
+from coinstream.session import scratch_table
 
 BOXES = (1, 2, 3)
 SEGMENT_TICKS = 1 << 16
 LEVELS = [f"ir_{k}" for k in BOXES]
+# Which of the rows of one tick is its clean sample: the first in this order.
+PREFERENCE = ["received_at", *LEVELS, "device_id", "sample_ts", "send_ok", "link_up"]
 
 
 def tick_segment(tick: Column) -> Column:
@@ -28,10 +33,7 @@ def tick_segment(tick: Column) -> Column:
 
 
 def _dedupe_agg(staged: DataFrame, group: list[str]) -> DataFrame:
-    chosen = F.min_by(
-        F.struct("device_id", "sample_ts", "ir_1", "ir_2", "ir_3", "send_ok", "link_up"),
-        F.struct("received_at", "ir_1", "ir_2", "ir_3", "device_id", "sample_ts", "send_ok", "link_up"),
-    )
+    chosen = F.min_by(F.struct("device_id", "sample_ts", *LEVELS, "send_ok", "link_up"), F.struct(*PREFERENCE))
     picked = staged.groupBy(*group).agg(chosen.alias("s"))
     return picked.select(
         F.col("s.device_id").alias("device_id"),
@@ -55,17 +57,15 @@ def read_samples(raw: DataFrame) -> DataFrame:
     return clean.select("device_id", "boot_id", "tick", "sample_ts", *LEVELS, "send_ok", "link_up")
 
 
-def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
-    """Clean samples with the previous levels and running fall counts of their boot.
+def _segment_order() -> WindowSpec:
+    return Window.partitionBy("boot_id", "_segment").orderBy("tick")
 
-    Columns: device_id, boot_id, tick, sample_ts, ir_1..3, send_ok, link_up, prev_1..3 (the
-    boot's previous clean levels, null on its first sample), count_1..3, count_total and
-    _segment.
 
-    ``start`` resumes boots from a known point: one row per boot with boot_id, device_id, tick,
-    the clean levels ir_1..3 at that tick and the counts count_1..3 after it. ``raw`` then holds
-    only that boot's samples after the tick; its first sample compares with the start levels
-    and its counts continue from the start counts.
+def _segment_scan(raw: DataFrame, start: DataFrame | None) -> DataFrame:
+    """Clean samples with their segment, the previous levels in it (_lp_1..3) and their falls (_fall_1..3).
+
+    Samples are sorted once, in the order in which the first row of a tick is the one to keep; all
+    windows over a segment reuse that order.
     """
     complete = raw.where(F.col("ir_1").isNotNull() & F.col("ir_2").isNotNull() & F.col("ir_3").isNotNull())
     if start is not None:
@@ -82,21 +82,67 @@ def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
         )
         complete = complete.select(*seeds.columns).unionByName(seeds)
     staged = complete.withColumn("_segment", tick_segment(F.col("tick"))).repartition("boot_id", "_segment")
-    clean = _dedupe_agg(staged, ["boot_id", "_segment", "tick"])
-
-    in_seg = Window.partitionBy("boot_id", "_segment").orderBy("tick")
-    running = in_seg.rowsBetween(Window.unboundedPreceding, 0)
-    lagged = clean.select(
-        "*", *[F.lag(f"ir_{k}").over(in_seg).alias(f"_lp_{k}") for k in BOXES]
-    ).select(
+    copies = Window.partitionBy("boot_id", "_segment", "tick").orderBy(*PREFERENCE)
+    clean = staged.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(
+        "device_id", "boot_id", "_segment", "tick", "sample_ts", *LEVELS,
+        *[F.coalesce(flag, F.lit(True)).alias(flag) for flag in ("send_ok", "link_up")],
+    )
+    return clean.select("*", *[F.lag(f"ir_{k}").over(_segment_order()).alias(f"_lp_{k}") for k in BOXES]).select(
         "*",
         *[F.when((F.col(f"_lp_{k}") == 1) & (F.col(f"ir_{k}") == 0), 1).otherwise(0).alias(f"_fall_{k}") for k in BOXES],
     )
-    local = lagged.select("*", *[F.sum(f"_fall_{k}").over(running).alias(f"_lf_{k}") for k in BOXES])
 
-    # The summary needs only each segment's fall totals, not the running sums, so this branch
-    # stops after the lag.
-    summary = lagged.groupBy("boot_id", "_segment").agg(
+
+def _with_running_falls(segments: DataFrame) -> DataFrame:
+    running = _segment_order().rowsBetween(Window.unboundedPreceding, 0)
+    return segments.select("*", *[F.sum(f"_fall_{k}").over(running).alias(f"_lf_{k}") for k in BOXES])
+
+
+def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Clean samples with the previous levels and running fall counts of their boot.
+
+    Columns: device_id, boot_id, tick, sample_ts, ir_1..3, send_ok, link_up, prev_1..3 (the
+    boot's previous clean levels, null on its first sample), count_1..3, count_total and
+    _segment.
+
+    ``start`` resumes boots from a known point: one row per boot with boot_id, device_id, tick,
+    the clean levels ir_1..3 at that tick and the counts count_1..3 after it. ``raw`` then holds
+    only that boot's samples after the tick; its first sample compares with the start levels
+    and its counts continue from the start counts.
+    """
+    segments = _segment_scan(raw, start)
+    return _carry_across(_with_running_falls(segments), segments, start)
+
+
+def selected_scan(raw: DataFrame, flag: Callable[[DataFrame], DataFrame], start: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`sample_scan` that ``flag`` marks, with every coin and the ends of all segments.
+
+    Jobs that look at few of the samples use it: samples are shuffled and sorted once, and only
+    the selected rows are stored and read again. ``flag`` gets the clean samples with their levels,
+    flags, _segment and the levels before them in it as prev_1..3 (null at a segment's start) and
+    returns them with a boolean column _wanted. The column samples counts the clean samples
+    that a row stands for: itself and those left out since the selected row before it, which all came
+    from the same device.
+    """
+    order = _segment_order()
+    segments = _segment_scan(raw, start)
+    other = lambda neighbour: F.coalesce(neighbour != F.col("device_id"), F.lit(True))  # also at a segment's ends
+    numbered = _with_running_falls(segments).select(
+        "*", *[F.col(f"_lp_{k}").alias(f"prev_{k}") for k in BOXES],
+        F.row_number().over(order).alias("_number"),
+        (other(F.lag("device_id").over(order)) | other(F.lead("device_id").over(order))).alias("_end"),
+    )
+    coin = (F.col("_fall_1") + F.col("_fall_2") + F.col("_fall_3")) > 0
+    chosen = flag(numbered).where(F.col("_wanted") | F.col("_end") | coin)
+    stored = scratch_table(chosen.withColumn(
+        "samples", (F.col("_number") - F.coalesce(F.lag("_number").over(order), F.lit(0))).cast("long")
+    ).drop("_number", "_end", "_wanted", *[f"prev_{k}" for k in BOXES]))
+    return _carry_across(stored, stored, start, "samples")
+
+
+def _carry_across(local: DataFrame, segments: DataFrame, start: DataFrame | None, *more: str) -> DataFrame:
+    """Carry levels and counts across segment borders, from each segment's ends and falls in ``segments``."""
+    summary = segments.groupBy("boot_id", "_segment").agg(
         *[F.min_by(f"ir_{k}", "tick").alias(f"_first_{k}") for k in BOXES],
         *[F.max_by(f"ir_{k}", "tick").alias(f"_last_{k}") for k in BOXES],
         *[F.sum(f"_fall_{k}").alias(f"_int_{k}") for k in BOXES],
@@ -144,6 +190,7 @@ def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
         *[F.coalesce(F.col(f"_lp_{k}"), F.col(f"_in_{k}")).alias(f"prev_{k}") for k in BOXES],
         *counts,
         "_segment",
+        *more,
     )
     if start is not None:
         offsets = start.select("boot_id", *[F.col(f"count_{k}").alias(f"_off_{k}") for k in BOXES])

@@ -91,10 +91,12 @@ def _coin() -> Column:
     return F.coalesce(coin, F.lit(False))
 
 
-def relevant_ticks(scan: DataFrame) -> DataFrame:
-    """The samples on which a trigger could fire, for any marks (see the module notes)."""
+def may_fire(scan: DataFrame) -> DataFrame:
+    """Mark in a column _wanted the samples on which a trigger could fire, for any marks (see the module notes)."""
     w = Window.partitionBy("boot_id", "_segment").orderBy("tick")
-    flagged = scan.select("*", _coin().alias("_coin"), (~F.col("send_ok")).alias("_fail"))
+    # A sample without known levels before it counts as a coin.
+    begins = F.col("prev_1").isNull()
+    flagged = scan.select("*", (_coin() | begins).alias("_coin"), (~F.col("send_ok")).alias("_fail"))
 
     def lagged(name: str, n: int) -> Column:
         # Unknown (segment start) counts as possibly relevant.
@@ -109,7 +111,12 @@ def relevant_ticks(scan: DataFrame) -> DataFrame:
         | lagged("_fail", 3)
         | (F.col("link_up") & ~F.coalesce(F.lag("link_up", 1).over(w), F.lit(False)))
     )
-    return flagged.withColumn("_keep", keep).where(F.col("_keep")).drop("_coin", "_fail", "_keep")
+    return flagged.withColumn("_wanted", keep).drop("_coin", "_fail")
+
+
+def relevant_ticks(scan: DataFrame) -> DataFrame:
+    """The samples on which a trigger could fire."""
+    return may_fire(scan).where("_wanted").drop("_wanted")
 
 
 def _snapshot_step(mark: int, total: int, link_up: bool) -> int:
@@ -257,7 +264,11 @@ def trigger_events(scan: DataFrame, segment_ticks: int | None = None, start: Dat
     point: one row per boot with boot_id, snapshot_mark and dispatch_marks (three marks), the
     marks in force after that point; other boots start from marks 0.
     """
-    rows = relevant_ticks(scan)
+    return fold_triggers(relevant_ticks(scan), segment_ticks, start)
+
+
+def fold_triggers(rows: DataFrame, segment_ticks: int | None = None, start: DataFrame | None = None) -> DataFrame:
+    """:func:`trigger_events` for a scan that holds at least all samples on which a trigger could fire."""
     if segment_ticks is not None:
         rows = rows.withColumn("_segment", F.floor(F.col("tick") / F.lit(segment_ticks)).cast("long"))
     marks = None

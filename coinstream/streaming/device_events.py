@@ -21,7 +21,9 @@ Tables are bucketed by boot, so a micro-batch rewrites a bounded number of folde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.operators import beams, loadcell, triggers
@@ -43,6 +45,11 @@ def _bucket():
     return F.pmod(F.xxhash64("boot_id"), F.lit(STORE_BUCKETS)).cast("int")
 
 
+def _rewrite(df: DataFrame, path: str) -> None:
+    """Replace the buckets that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
 def _replace(spark: SparkSession, path: str, fresh: DataFrame, begun: DataFrame, buckets: list[int]) -> None:
     """Put ``fresh`` in place of what the replayed boots had after the tick their replay began from.
 
@@ -55,9 +62,9 @@ def _replace(spark: SparkSession, path: str, fresh: DataFrame, begun: DataFrame,
         old = spark.read.schema(merged.schema).parquet(path).where(F.col("bucket").isin(buckets) & F.col("boot_id").isNotNull())
         replayed = begun.select("boot_id", F.coalesce("_from", F.lit(-1)).alias("_from"))
         kept = old.join(replayed, "boot_id", "left").where(F.col("_from").isNull() | (F.col("tick") <= F.col("_from")))
-        merged = merged.unionByName(kept.select(*merged.columns))
-    # Stored first: the write replaces the very partitions that it reads.
-    scratch_table(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        # Stored first: the write replaces the very partitions that it reads.
+        merged = scratch_table(merged.unionByName(kept.select(*merged.columns)))
+    _rewrite(merged, path)
 
 
 def read_sink(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -131,17 +138,32 @@ def _settle(
     return states
 
 
-def _rewrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
+def _archive_settled(
+    spark: SparkSession, pool: DataFrame, archived: DataFrame | None, states: DataFrame, buckets: list[int], recent: str, archive: str
+) -> None:
+    """Keep only samples behind their boot's settled tick in the touched buckets of recent samples.
 
-def _archive_settled(spark: SparkSession, pool: DataFrame, states: DataFrame, buckets: list[int], recent: str, archive: str) -> None:
-    """Keep only samples behind their boot's settled tick in the touched buckets of recent samples."""
+    Those of ``archived`` that a boot's new state does not cover become recent again.
+    """
     settled = states.select("boot_id", F.col("tick").alias("_settled"))
-    split = scratch_table(pool.join(settled, "boot_id", "left").withColumn("_done", F.coalesce(F.col("tick") <= F.col("_settled"), F.lit(False))).drop("_settled"))
-    split.where("_done").drop("_done").write.mode("append").partitionBy("bucket").parquet(archive)
+    done = F.coalesce(F.col("tick") <= F.col("_settled"), F.lit(False))
+    split = lambda rows, kept: rows.join(settled, "boot_id", "left").where(kept).drop("_settled")
+    left = split(pool if archived is None else pool.unionByName(archived), ~done)
     markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    _rewrite(split.where("not _done").drop("_done").unionByName(markers, allowMissingColumns=True), recent)
+    # Stored first: the write replaces the very partitions that it reads.
+    left = scratch_table(left.unionByName(markers, allowMissingColumns=True))
+    # Dealt by bucket in parts of moderate size, so that no task has to sort more rows than it can hold.
+    split(pool, done).hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(archive)
+    _rewrite(left, recent)
+
+
+def _state_borders(horizon: Column) -> Callable[[DataFrame], DataFrame]:
+    """Mark in a column _wanted what a replay needs: where a trigger could fire, and where settled samples end."""
+    order = Window.partitionBy("boot_id", "_segment").orderBy("tick")
+    late = F.coalesce(F.col("sample_ts") > horizon, F.lit(False))
+    differs = lambda neighbour: F.coalesce(neighbour != late, F.lit(False))
+    border = differs(F.lag(late).over(order)) | differs(F.lead(late).over(order))
+    return lambda scan: triggers.may_fire(scan.withColumn("_border", border)).withColumn("_wanted", F.col("_wanted") | F.col("_border")).drop("_border")
 
 
 def stream_device_events(
@@ -168,7 +190,7 @@ def stream_device_events(
         if table_exists(session, recent):
             pool = pool.unionByName(session.read.schema(pool.schema).parquet(recent).where(F.col("bucket").isin(buckets) & F.col("boot_id").isNotNull()))
         # Replay each touched boot only after its settled tick, from the state kept there.
-        start = None
+        start, again = None, None
         begun = arrived.select("boot_id", F.lit(None).cast("long").alias("_from"))
         if table_exists(session, settled):
             states = scratch_table(session.read.parquet(settled).where(F.col("bucket").isin(buckets)).join(arrived, "boot_id"))
@@ -178,11 +200,10 @@ def stream_device_events(
             late = [r["bucket"] for r in restarted.select("bucket").distinct().collect()]
             if late and table_exists(session, archive):
                 archived = session.read.schema(pool.schema).parquet(archive).where(F.col("bucket").isin(late))
-                pool = pool.unionByName(archived.join(restarted.select("boot_id"), "boot_id", "left_semi"))
-        pool = scratch_table(pool)
-        affected = pool.drop("bucket").join(begun, "boot_id").where(F.col("_from").isNull() | (F.col("tick") > F.col("_from"))).drop("_from")
-        scanned = scratch_table(beams.sample_scan(affected, start))
-        computed = scratch_table(triggers.trigger_events(scanned, start=start))
+                again = archived.join(restarted.select("boot_id"), "boot_id", "left_semi")
+        affected = (pool if again is None else pool.unionByName(again)).drop("bucket").join(begun, "boot_id").where(F.col("_from").isNull() | (F.col("tick") > F.col("_from"))).drop("_from")
+        scanned = scratch_table(beams.selected_scan(affected, _state_borders(horizon), start))
+        computed = scratch_table(triggers.fold_triggers(scanned, start=start))
         snaps, dispatches = triggers.snapshot_trigger(computed), triggers.dispatch_trigger(computed)
         ticks = snaps.select("device_id", "boot_id", "tick")
         records = scratch_table(triggers.assemble_snapshots(
@@ -193,7 +214,7 @@ def stream_device_events(
         for name, fresh in (("snapshots", records), ("snapshot_bodies", snapshot_bodies(records)), ("dispatches", dispatches), ("commands", commands)):
             _replace(session, f"{output}/{name}", fresh, begun, buckets)
         states = _settle(session, settled, scanned, computed, start, begun, horizon, buckets)
-        _archive_settled(session, pool, states, buckets, recent, archive)
+        _archive_settled(session, pool, again, states, buckets, recent, archive)
 
     samples = read_table_stream(spark, root, "beam_samples", max_files_per_trigger)
     run_batches(samples, update, checkpoint, "stream_device_events")

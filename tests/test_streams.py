@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_set
+from coinstream import schemas
 from coinstream.plans import carts, dashboard, firmware
 from coinstream.streaming import arrivals, commands, device_events, snapshots
 
@@ -101,3 +103,22 @@ def test_stream_device_events_equal_replay(spark, dataset, settle_after_s):
     commands = device_events.read_sink(spark, root, "commands")
     expected = firmware.append_commands(spark, source)
     assert spark_set(commands, ["device_id", "payload"]) == spark_set(expected, ["device_id", "payload"])
+
+
+def test_samples_are_stored_once(spark):
+    """A late sample makes its boot start over; the samples read again for that are not stored again."""
+    root = tempfile.mkdtemp(prefix="coinstream-stream-")
+    begin = datetime(2025, 3, 1)
+
+    def samples(ticks, received):  # made-up levels: a coin in box 1 every ten ticks
+        rows = [(1, 7, t, begin + timedelta(seconds=t), begin + timedelta(seconds=received), int(t % 10 != 5), 1, 1, True, True) for t in ticks]
+        spark.createDataFrame(rows, schemas.BEAM_SAMPLES).write.mode("append").parquet(f"{root}/beam_samples.parquet")
+
+    spark.createDataFrame([], schemas.LOAD_CELL_SAMPLES).write.parquet(f"{root}/load_cell_samples.parquet")
+    spark.createDataFrame([(7, 1, begin, None)], schemas.BOOTS).write.parquet(f"{root}/boots.parquet")
+    for ticks, received in ((range(0, 100), 100), (range(100, 200), 200), ([t for t in range(200, 300) if t != 205], 300), ([205], 310)):
+        samples(ticks, received)
+        result = device_events.stream_device_events(spark, root, settle_after_s=30)
+    assert [(r.tick, r.count_total) for r in result.orderBy("tick").collect()] == [(t, (t + 5) // 10) for t in range(45, 300, 50)]
+    kept = device_events.read_sink(spark, root, "recent_samples").select("tick").union(device_events.read_sink(spark, root, "archived_samples").select("tick"))
+    assert sorted(r.tick for r in kept.collect()) == list(range(300))
