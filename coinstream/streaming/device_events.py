@@ -46,8 +46,9 @@ def _bucket():
 
 
 def _rewrite(df: DataFrame, path: str) -> None:
-    """Replace the buckets that ``df`` has rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the buckets that ``df`` has rows for; each is written by one task, into one file."""
+    writer = df.repartition(STORE_BUCKETS, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
 
 
 def _replace(spark: SparkSession, path: str, fresh: DataFrame, begun: DataFrame, buckets: list[int]) -> None:
