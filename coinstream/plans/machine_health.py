@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.functions.timefmt import utc_micros
@@ -11,6 +11,7 @@ from coinstream.operators.beams import BOXES
 from coinstream.operators.owners import with_owner
 from coinstream.operators.scan import Running, segmented_running
 from coinstream.plans import firmware
+from coinstream.session import scratch_table
 from coinstream.sources.tables import read_table
 
 BLOCKED_TICKS = 50  # about five seconds; a passing coin takes a few ticks
@@ -29,10 +30,19 @@ def boot_ends(samples: DataFrame, *columns: str) -> DataFrame:
         F.min("first").alias("first"), F.max("last").alias("last"))
 
 
+def level_changes(scan: DataFrame) -> DataFrame:
+    """Mark in a column _wanted the samples before and after each change of a beam's level."""
+    order = Window.partitionBy("boot_id", "_segment").orderBy("tick")
+    changed = lambda k, neighbour: F.coalesce(neighbour != F.col(f"ir_{k}"), F.lit(False))
+    marks = [changed(k, F.col(f"prev_{k}")) | changed(k, F.lead(f"ir_{k}").over(order)) for k in BOXES]
+    return scan.withColumn("_wanted", marks[0] | marks[1] | marks[2])
+
+
 def blockage_table(scan: DataFrame, min_ticks: int = BLOCKED_TICKS) -> DataFrame:
     """One row per unbroken series of blocked samples of a box that lasts ``min_ticks`` or longer.
 
-    The start of a blockage is carried along the boot to the sample that ends it, segment by segment.
+    ``scan`` needs only the samples that :func:`level_changes` marks. The start of a blockage is carried
+    along the boot to the sample that ends it, segment by segment.
     """
     fell = {k: F.when((F.col(f"prev_{k}") == 1) & (F.col(f"ir_{k}") == 0), 1).otherwise(0) for k in BOXES}
 
@@ -62,14 +72,14 @@ def blockage_table(scan: DataFrame, min_ticks: int = BLOCKED_TICKS) -> DataFrame
     blocked = final.select("boot_id", F.inline(series("here", lambda k: F.col(f"ir_{k}") == 0)), F.lit(False).alias("cleared"))
     ticks = F.col("end_tick") - F.col("start.tick") + 1
     found = released.union(blocked).withColumn("ticks", ticks).where(F.col("ticks") >= min_ticks)
-    return with_owner(found, scan).select(
+    return with_owner(found, scan, weight=F.col("samples")).select(
         "boot_id", "box", F.col("start.tick").alias("start_tick"), "device_id", "end_tick", "ticks",
         F.col("start.sample_ts").alias("start_ts"), "end_ts", "other_coins", "cleared")
 
 
 def beam_blockages(spark: SparkSession, root: str) -> DataFrame:
     """Times when a coin or dirt kept a box's beam blocked, so that further coins in it went uncounted."""
-    return blockage_table(firmware.scan(spark, root))
+    return blockage_table(scratch_table(beams.selected_scan(read_table(spark, root, "beam_samples"), level_changes)))
 
 
 def unreported_table(scan: DataFrame, snapshots: DataFrame, boots: DataFrame) -> DataFrame:

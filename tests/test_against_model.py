@@ -118,6 +118,28 @@ def test_sample_scan_on_short_segments(spark, dataset, monkeypatch):
     assert spark_set(firmware.running_counts(spark, root), cols) == as_set(counts, cols)
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_few_samples_suffice_for_blockages(spark, dataset, monkeypatch):
+    """Samples around level changes equal those of the whole scan and stand for all others of their device."""
+    from pyspark.sql import functions as F
+
+    from coinstream.operators import beams
+    from coinstream.plans import machine_health
+    from coinstream.sources.tables import read_table
+
+    monkeypatch.setattr(beams, "SEGMENT_TICKS", 512)
+    raw = read_table(spark, data_dir(dataset), "beam_samples")
+    full = beams.sample_scan(raw)
+    selected = beams.selected_scan(raw, machine_health.level_changes)
+    assert selected.count() < full.count() / 2
+    assert selected.select(*full.columns).exceptAll(full).isEmpty()
+    per_device = lambda rows, n: spark_set(rows.groupBy("boot_id", "device_id").agg(n.alias("n")), ["boot_id", "device_id", "n"])
+    assert per_device(selected, F.sum("samples")) == per_device(full, F.count("*"))
+    cols = ["boot_id", "box", "start_tick", "device_id", "end_tick", "ticks", "start_ts", "end_ts", "other_coins", "cleared"]
+    whole = machine_health.blockage_table(full.withColumn("samples", F.lit(1)))
+    assert spark_set(machine_health.blockage_table(selected), cols) == spark_set(whole, cols)
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_quarantine_of_ingest(spark, dataset):
     """Pushes that yield no record go to the quarantine with the kind of their body."""
