@@ -175,12 +175,17 @@ def json_kind(value: Column) -> Column:
 def field_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every field that records carry, by JSON type, with its period and the expected name that it resembles."""
     records = extract_records(unique_pushes(read_table(spark, root, "snapshot_pushes")), unique=True)
-    fields = records.select("device_id", "push_id", "position", "received_at", F.explode(F.from_json("record", "map<string,variant>", STRICT_JSON)).alias("field", "value"))
-    # A field can stand in a record twice; the record counts once.
-    seen = fields.select("device_id", "push_id", "position", "received_at", "field", json_kind(F.col("value")).alias("kind")).distinct()
-    catalog = seen.groupBy("field", "kind").agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("device_id").alias("devices"),
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    # As the one element of an array, the record is parsed once and not again for each use of its values.
+    parsed = records.select("device_id", "push_id", "position", "received_at", F.explode(F.array(F.from_json("record", "map<string,variant>", STRICT_JSON))).alias("values"))
+    # A field can stand in a record twice; the record counts once. Only such records are told apart, so a task holds few groups.
+    names = F.map_keys("values")
+    repeating = F.when(F.size(names) > F.size(F.array_distinct(names)), F.struct("push_id", "position"))
+    fields = parsed.select("device_id", "received_at", repeating.alias("repeating"), F.explode("values").alias("field", "value"))
+    per_device = fields.groupBy("field", json_kind(F.col("value")).alias("kind"), "device_id", "repeating").agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    catalog = per_device.groupBy("field", "kind").agg(
+        F.sum(F.when(F.col("repeating").isNull(), F.col("n")).otherwise(1)).alias("records"), F.countDistinct("device_id").alias("devices"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     expected = F.col("field").isin(WIRE_FIELDS)
     plain = F.lower(F.regexp_replace("field", r"(?U)^\s+|\s+$", ""))
     return catalog.select("*", expected.alias("expected"), F.when(~expected & plain.isin(WIRE_FIELDS), plain).alias("resembles"))
