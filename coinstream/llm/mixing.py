@@ -138,7 +138,12 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     return with_turns(documents, flattened_weights(documents)).select("doc_id", "source", "turn", "place")
 
 
-def mix_corpus(documents: DataFrame) -> DataFrame:
-    """The same rows and columns in mixed order: files, and the rows in them, follow the schedule."""
+def in_turn(documents: DataFrame) -> DataFrame:
+    """All rows and columns, turn and place, in mixed order: files, and the rows in them, follow the schedule."""
     mixed = with_turns(documents, flattened_weights(documents))
-    return mixed.repartitionByRange("turn", "place").sortWithinPartitions("turn", "place").select(*documents.columns)
+    return mixed.repartitionByRange("turn", "place").sortWithinPartitions("turn", "place")
+
+
+def mix_corpus(documents: DataFrame) -> DataFrame:
+    """The same rows and columns in mixed order."""
+    return in_turn(documents).select(*documents.columns)

@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: quality, near-duplicates, benchmark passages, mix and shards.
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with the
-same columns; the last adds the shard and the document's turn and place in the mix. ``run`` writes every
+same columns; the mix adds each document's turn and place, and the last stage its shard. ``run`` writes every
 stage's result before the next reads it. That does not keep the order of rows, so the columns carry it.
 """
 
@@ -29,20 +29,19 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which every stretch has the target mix of sources."""
-    return mixing.mix_corpus(docs)
+    """Put the documents in an order in which every stretch has the target mix of sources; add turn and place."""
+    return mixing.in_turn(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add shard, turn and place of each document; shards hold near-equal numbers of bytes.
+    """Add the shard of each document; shards hold near-equal numbers of bytes.
 
-    Turns depend only on the documents, so they are the ones of the mix. Read by turn and place, each
-    shard has the target mix of sources.
+    Documents keep the turn and place that the mix gave them. Read by these, each shard has the target
+    mix of sources.
     """
-    mixed = mixing.with_turns(docs, mixing.flattened_weights(docs))
-    order = ["shard", "turn", "place"]
     path = work_path(spark, "corpus_shard_map", input_tag(sf_dir))
-    return sharding.shard_corpus(mixed, path).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["shard", *(column for column in ("turn", "place") if column in docs.columns)]
+    return sharding.shard_corpus(docs, path).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 STAGES = [

@@ -315,6 +315,16 @@ def test_shards_keep_the_mix_after_storage(spark, tmp_path):
     assert all(abs(first[s] - 240 * w / sum(weights.values())) < mixing.BLOCK_ROWS for s, w in weights.items())
 
 
+def test_sharding_keeps_the_turns_of_the_mix(spark, tmp_path):
+    made = [(i, f"text {i}", "hot" if i % 10 else f"s{i % 4}") for i in range(900)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(made, "doc_id bigint, text string, source string"), str(tmp_path))
+    part = mixed.where("doc_id % 3 > 0")  # scheduled anew, these documents would get other turns
+    turns = lambda rows: sorted((r.doc_id, r.turn, r.place) for r in rows.collect())
+    sharded = corpus_pipeline.shard(spark, part, str(tmp_path))
+    assert turns(sharded) == turns(part) and len(turns(part)) == 600
+    assert sharded.columns == [*mixed.columns, "shard"]
+
+
 def test_rebalancing_edits_the_map(spark, documents, tmp_path):
     rng = random.Random(1)
     loads = [rng.randrange(1000) for _ in range(sharding.SLOTS)]
