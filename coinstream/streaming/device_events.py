@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from coinstream.operators import beams, loadcell, triggers
 from coinstream.plans.firmware import snapshot_bodies
-from coinstream.session import scratch_table
+from coinstream.session import scratch_scope, scratch_table
 from coinstream.sources.sinks import table_exists
 from coinstream.sources.tables import read_table, read_table_stream
 from coinstream.streaming.runner import run_batches, stream_paths
@@ -177,7 +177,8 @@ def stream_device_events(
     checkpoint, output = stream_paths(spark, "device_events", root)
     recent, archive, settled = f"{output}/recent_samples", f"{output}/archived_samples", f"{output}/settled"
     signed = loadcell.signed_samples(read_table(spark, root, "load_cell_samples"))
-    weights = loadcell.calibrate_weight(loadcell.block_average(signed), loadcell.tare_offset(signed))
+    tares = loadcell.tare_offset(signed.where(F.col("sample_no") <= loadcell.TARE_SAMPLES[1]))
+    calibrated = loadcell.calibrate_weight(loadcell.block_average(signed), tares)
     boots = read_table(spark, root, "boots")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -207,8 +208,9 @@ def stream_device_events(
         computed = scratch_table(triggers.fold_triggers(scanned, start=start))
         snaps, dispatches = triggers.snapshot_trigger(computed), triggers.dispatch_trigger(computed)
         ticks = snaps.select("device_id", "boot_id", "tick")
+        held = loadcell.hold_weight(ticks, weights.join(arrived.select("boot_id"), "boot_id", "left_semi"))
         records = scratch_table(triggers.assemble_snapshots(
-            snaps, dispatches, loadcell.hold_weight(ticks, weights), beams.stamp_ticks(ticks, boots)).select(*RECORD_COLUMNS))
+            snaps, dispatches, held, beams.stamp_ticks(ticks, boots)).select(*RECORD_COLUMNS))
         times = beams.stamp_ticks(dispatches, boots).select("boot_id", "tick", F.col("device_ts").alias("ts"))
         commands = dispatches.join(times, ["boot_id", "tick"]).select(
             "device_id", "boot_id", "tick", "ts", F.concat(F.lit("START_TRACK_"), F.col("box").cast("string")).alias("payload"))
@@ -218,7 +220,10 @@ def stream_device_events(
         _archive_settled(session, pool, again, states, buckets, recent, archive)
 
     samples = read_table_stream(spark, root, "beam_samples", max_files_per_trigger)
-    run_batches(samples, update, checkpoint, "stream_device_events")
+    with scratch_scope():
+        # Stored once for all batches, which would each go through the whole load-cell log otherwise.
+        weights = scratch_table(calibrated.select("boot_id", "tick", "grams"))
+        run_batches(samples, update, checkpoint, "stream_device_events")
     if not table_exists(spark, f"{output}/snapshots"):
         return _empty_records(spark)
     return read_sink(spark, root, "snapshots").select(*RECORD_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_set
 from coinstream import schemas
+from coinstream.operators import loadcell
 from coinstream.plans import carts, dashboard, firmware
 from coinstream.streaming import arrivals, commands, device_events, snapshots
 
@@ -105,6 +106,33 @@ def test_stream_device_events_equal_replay(spark, dataset, settle_after_s):
     assert spark_set(commands, ["device_id", "payload"]) == spark_set(expected, ["device_id", "payload"])
 
 
+def _small_log(spark, samples, load_cell=()) -> str:
+    """A table folder with made-up samples of one boot, in one file for each list of beam samples."""
+    root = tempfile.mkdtemp(prefix="coinstream-stream-")
+    for rows in samples:
+        spark.createDataFrame(rows, schemas.BEAM_SAMPLES).coalesce(1).write.mode("append").parquet(f"{root}/beam_samples.parquet")
+    spark.createDataFrame(list(load_cell), schemas.LOAD_CELL_SAMPLES).write.parquet(f"{root}/load_cell_samples.parquet")
+    spark.createDataFrame([(7, 1, datetime(2025, 3, 1), None)], schemas.BOOTS).write.parquet(f"{root}/boots.parquet")
+    return root
+
+
+def _sample(tick):
+    at = datetime(2025, 3, 1) + timedelta(seconds=tick)  # a coin in box 1 every ten ticks
+    return (1, 7, tick, at, at, int(tick % 10 != 5), 1, 1, True, True)
+
+
+def test_batches_share_the_weights(spark, monkeypatch):
+    """The load-cell log is read once, not in every batch, and a boot without tare samples weighs nothing."""
+    read, hold = [], loadcell.hold_weight
+    monkeypatch.setattr(loadcell, "hold_weight", lambda ticks, weights: read.append(weights.inputFiles()) or hold(ticks, weights))
+    for first, grams in ((0, 10.0), (24, 0.0)):
+        cell = [(1, 7, n, 1000 if n < 24 else 1000 + 9920) for n in range(first, 60)]
+        root = _small_log(spark, [[_sample(t) for t in range(0, 60)], [_sample(t) for t in range(60, 120)]], cell)
+        result = device_events.stream_device_events(spark, root, max_files_per_trigger=1)
+        assert spark_set(result, ["tick", "count_total", "weight_1"]) == [(45, 5, grams), (95, 10, grams)]
+    assert len(read) == 4 and not [f for files in read for f in files if "load_cell_samples" in f]
+
+
 def test_samples_are_stored_once(spark):
     """A late sample makes its boot start over; the samples read again for that are not stored again."""
     root = tempfile.mkdtemp(prefix="coinstream-stream-")
