stream_hourly_coin_arrivals: find the coins of a batch once

Symptom: A micro-batch read its samples six times and ran the same search for coins twice, once to see which machines it concerns and once for the hourly table.
Evidence: Two jobs of a batch had the same stages, each with two shuffles of all samples. The list of the batch's boots was worked out again for each of its uses, and its size was unknown when the join was planned, so all samples were shuffled for that join.
Fix: The boots of a batch and its coins per boot and hour are stored as small tables, and later steps read those. The boots come from one column of the stored samples.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 973 s, shuffle 5.67 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 2.19 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5639 -> 3492 s, shuffle 34.01 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 34.58 -> 13.13 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1230 -> 886 s, shuffle 5.67 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 2.19 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coinstream.functions.timefmt import utc_hour
 from coinstream.operators import beams
+from coinstream.session import scratch_table
 from coinstream.sources.sinks import table_exists
 from coinstream.sources.tables import read_table_stream
 from coinstream.streaming.runner import run_batches, stream_paths
@@ -53,14 +54,15 @@ def stream_hourly_coin_arrivals(spark: SparkSession, root: str, max_files_per_tr
         bucketed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket", "batch_id"
         ).parquet(store)
-        touched = batch.select("boot_id", _bucket().alias("bucket")).distinct()
+        stored = session.read.parquet(store)
+        # Several steps need the batch's boots and their hours: both are worked out once and stored.
+        touched = scratch_table(stored.where(F.col("batch_id") == batch_id).select("boot_id", "bucket").distinct())
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        stored = session.read.parquet(store).where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id")
-        affected = stored.join(touched.select("boot_id"), "boot_id", "left_semi")
+        affected = stored.where(F.col("bucket").isin(buckets)).drop("bucket", "batch_id").join(touched.select("boot_id"), "boot_id", "left_semi")
         falls = beams.falls(beams.sample_scan(affected))
-        counts = falls.groupBy("boot_id", "device_id", utc_hour(F.col("sample_ts")).alias("hour")).agg(
+        counts = scratch_table(falls.groupBy("boot_id", "device_id", utc_hour(F.col("sample_ts")).alias("hour")).agg(
             *[F.count(F.when(F.col("box") == k, 1)).alias(f"coins_{k}") for k in beams.BOXES]
-        ).withColumn("device_bucket", _device_bucket())
+        ).withColumn("device_bucket", _device_bucket()))
         # Device buckets that touched boots' old or new hours belong to.
         device_buckets = counts.select("device_bucket")
         if table_exists(session, per_boot):

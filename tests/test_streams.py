@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_set
 from coinstream import schemas
-from coinstream.operators import loadcell
+from coinstream.operators import beams, loadcell
 from coinstream.plans import carts, dashboard, firmware
 from coinstream.streaming import arrivals, commands, device_events, snapshots
 
@@ -116,9 +116,26 @@ def _small_log(spark, samples, load_cell=()) -> str:
     return root
 
 
-def _sample(tick):
+def _sample(tick, boot=7, device=1, level=None):
     at = datetime(2025, 3, 1) + timedelta(seconds=tick)  # a coin in box 1 every ten ticks
-    return (1, 7, tick, at, at, int(tick % 10 != 5), 1, 1, True, True)
+    return (device, boot, tick, at, at, int(tick % 10 != 5) if level is None else level, 1, 1, True, True)
+
+
+def test_hourly_arrivals_look_for_coins_once_in_a_batch(spark, monkeypatch):
+    """Also with repeated and unlabelled samples: those without a boot count for no machine."""
+    seen, scan = spark.sparkContext.accumulator(0), beams.sample_scan
+
+    def note(tick):
+        seen.add(1)
+        return True
+
+    noted = F.udf(note, "boolean").asNondeterministic()
+    monkeypatch.setattr(beams, "sample_scan", lambda raw: scan(raw).where(noted("tick")))
+    rows = [_sample(t) for t in range(100)]
+    root = _small_log(spark, [rows + rows[:20] + [_sample(t, boot=None) for t in range(10)] + [_sample(100, device=2, level=0)]])
+    result = arrivals.stream_hourly_coin_arrivals(spark, root)
+    assert spark_set(result, ["device_id", "coins_1", "coins_total", "value"]) == [(1, 10, 10, 500), (2, 1, 1, 50)]
+    assert seen.value == 101
 
 
 def test_batches_share_the_weights(spark, monkeypatch):
