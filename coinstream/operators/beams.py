unreported_coins: scan the samples once and keep only those that matter

Symptom: The job read and shuffled all beam samples five times, for the replayed snapshots and then again for the final counts of each boot.
Evidence: The plan had five scans of the sample table, each with its own shuffle of all samples: three for the replay, which needs its input twice, and two for the final counts.
Fix: The sample scan runs once. Only samples on which a snapshot or dispatch could fire and the ends of each segment are stored, with the number of samples that each stands for. The replay and the final counts read those. Jobs that select samples in the same way share the code for it.
Effect: at 1 GB of input CPU 1440 -> 869 s, shuffle 7.23 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.63 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 806 -> 470 MB; at 6 GB of input CPU 6749 -> 3531 s, shuffle 43.40 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 22.88 -> 9.81 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 575 -> 373 MB; with hot keys, at 1 GB of input CPU 1654 -> 924 s, shuffle 7.23 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.63 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 806 -> 470 MB.

@@ -114,29 +114,35 @@ def sample_scan(raw: DataFrame, start: DataFrame | None = None) -> DataFrame:
     return _carry_across(_with_running_falls(segments), segments, start)
 
 
+def thin_out(scan: DataFrame, flag: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The samples of a scan that ``flag`` marks in a boolean column _wanted, with the ends of all segments.
+
+    The column samples counts the samples that a row stands for: itself and those left out since the
+    row before it, which all came from the same device.
+    """
+    order = _segment_order()
+    other = lambda neighbour: F.coalesce(neighbour != F.col("device_id"), F.lit(True))  # also at a segment's ends
+    numbered = scan.select(
+        "*", F.row_number().over(order).alias("_number"),
+        (other(F.lag("device_id").over(order)) | other(F.lead("device_id").over(order))).alias("_end"),
+    )
+    return flag(numbered).where(F.col("_wanted") | F.col("_end")).withColumn(
+        "samples", (F.col("_number") - F.coalesce(F.lag("_number").over(order), F.lit(0))).cast("long")
+    ).drop("_number", "_end")
+
+
 def selected_scan(raw: DataFrame, flag: Callable[[DataFrame], DataFrame], start: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`sample_scan` that ``flag`` marks, with every coin and the ends of all segments.
 
     Jobs that look at few of the samples use it: samples are shuffled and sorted once, and only
     the selected rows are stored and read again. ``flag`` gets the clean samples with their levels,
     flags, _segment and the levels before them in it as prev_1..3 (null at a segment's start) and
-    returns them with a boolean column _wanted. The column samples counts the clean samples
-    that a row stands for: itself and those left out since the selected row before it, which all came
-    from the same device.
+    returns them with a boolean column _wanted. The column samples is that of :func:`thin_out`.
     """
-    order = _segment_order()
-    segments = _segment_scan(raw, start)
-    other = lambda neighbour: F.coalesce(neighbour != F.col("device_id"), F.lit(True))  # also at a segment's ends
-    numbered = _with_running_falls(segments).select(
-        "*", *[F.col(f"_lp_{k}").alias(f"prev_{k}") for k in BOXES],
-        F.row_number().over(order).alias("_number"),
-        (other(F.lag("device_id").over(order)) | other(F.lead("device_id").over(order))).alias("_end"),
-    )
+    segments = _with_running_falls(_segment_scan(raw, start)).select("*", *[F.col(f"_lp_{k}").alias(f"prev_{k}") for k in BOXES])
     coin = (F.col("_fall_1") + F.col("_fall_2") + F.col("_fall_3")) > 0
-    chosen = flag(numbered).where(F.col("_wanted") | F.col("_end") | coin)
-    stored = scratch_table(chosen.withColumn(
-        "samples", (F.col("_number") - F.coalesce(F.lag("_number").over(order), F.lit(0))).cast("long")
-    ).drop("_number", "_end", "_wanted", *[f"prev_{k}" for k in BOXES]))
+    chosen = thin_out(segments, lambda scan: flag(scan).withColumn("_wanted", F.col("_wanted") | coin))
+    stored = scratch_table(chosen.drop("_wanted", *[f"prev_{k}" for k in BOXES]))
     return _carry_across(stored, stored, start, "samples")
 
 

@@ -115,8 +115,9 @@ def may_fire(scan: DataFrame) -> DataFrame:
 
 
 def relevant_ticks(scan: DataFrame) -> DataFrame:
-    """The samples on which a trigger could fire."""
-    return may_fire(scan).where("_wanted").drop("_wanted")
+    """The samples on which a trigger could fire; ``scan`` may hold the marks of :func:`may_fire` already."""
+    marked = scan if "_wanted" in scan.columns else may_fire(scan)
+    return marked.where("_wanted").drop("_wanted")
 
 
 def _snapshot_step(mark: int, total: int, link_up: bool) -> int:

@@ -45,18 +45,21 @@ def _boots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "boots")
 
 
-def firings(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot and dispatch firing of the replayed firmware, with its sample time."""
-    return _events(spark, root)
+def firings(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
+    """Every snapshot and dispatch firing of the replayed firmware, with its sample time.
+
+    A job that has stored the samples that :func:`triggers.may_fire` marks gives them as ``scanned``.
+    """
+    return _events(spark, root, scanned)
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
+def _events(spark: SparkSession, root: str, scanned: DataFrame | None = None) -> DataFrame:
     """Every trigger firing, checkpointed to the shared folder.
 
     Snapshots, dispatches, records and commands all branch off the firings; the checkpoint runs
     the fold once and lets a lost executor re-read the firings instead of replaying the logs.
     """
-    return materialize(triggers.trigger_events(scan(spark, root)))
+    return materialize(triggers.trigger_events(scan(spark, root) if scanned is None else scanned))
 
 
 # ---- beam samples --------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinstream.functions.timefmt import utc_micros
@@ -18,13 +18,14 @@ BLOCKED_TICKS = 50  # about five seconds; a passing coin takes a few ticks
 SEGMENT_TICKS = 1 << 16
 
 
-def boot_ends(samples: DataFrame, *columns: str) -> DataFrame:
+def boot_ends(samples: DataFrame, *columns: str, weight: Column | None = None) -> DataFrame:
     """Per boot its machine and the tick and columns of its first and its last sample.
 
-    The machine is the one that logged most of the boot's rows, the smallest id on ties.
+    The machine is the one that logged most of the boot's rows, the smallest id on ties. ``weight`` is
+    the number of samples that each row stands for, by default one.
     """
     at = F.struct("tick", *columns)
-    parts = samples.groupBy("boot_id", "device_id").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
+    parts = samples.groupBy("boot_id", "device_id").agg(F.sum(F.lit(1) if weight is None else weight).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
     return parts.groupBy("boot_id").agg(
         F.max_by("device_id", F.struct(F.col("n"), -F.col("device_id"))).alias("device_id"),
         F.min("first").alias("first"), F.max("last").alias("last"))
@@ -83,14 +84,17 @@ def beam_blockages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unreported_table(scan: DataFrame, snapshots: DataFrame, boots: DataFrame) -> DataFrame:
-    """Per boot the coins counted since its last snapshot, and whether a restart has lost them."""
+    """Per boot the coins counted since its last snapshot, and whether a restart has lost them.
+
+    ``scan`` needs only the ends of each boot's segments, as :func:`beams.thin_out` leaves them.
+    """
     counts = [f"count_{k}" for k in BOXES]
     reported = snapshots.groupBy("boot_id").agg(F.max(F.struct("tick", *counts)).alias("reported"))
     started = F.struct("boot_ts", "boot_id")
     newest = boots.groupBy("device_id").agg(F.max(started).alias("newest"))
     restarted = boots.join(newest, "device_id").select("boot_id", (started < F.col("newest")).alias("lost"))
     left = [(F.col(f"last.{c}") - F.coalesce(f"reported.{c}", F.lit(0))).cast("long").alias(f"coins_{c[-1]}") for c in counts]
-    joined = boot_ends(scan, *counts).join(reported, "boot_id", "left").join(restarted, "boot_id", "left").select(
+    joined = boot_ends(scan, *counts, weight=F.col("samples")).join(reported, "boot_id", "left").join(restarted, "boot_id", "left").select(
         "boot_id", "device_id", F.col("reported.tick").alias("last_report_tick"), *left, F.coalesce("lost", F.lit(False)).alias("lost"))
     coins = [F.col(f"coins_{k}") for k in BOXES]
     return joined.select(
@@ -100,8 +104,10 @@ def unreported_table(scan: DataFrame, snapshots: DataFrame, boots: DataFrame) ->
 
 def unreported_coins(spark: SparkSession, root: str) -> DataFrame:
     """Coins that each boot counted but never reported; dashboards lack their money."""
-    snapshots = triggers.snapshot_trigger(firmware.firings(spark, root))
-    return unreported_table(firmware.scan(spark, root), snapshots, read_table(spark, root, "boots"))
+    # The replay and the final counts both look at few samples, so the scan runs once and only those are stored.
+    scanned = scratch_table(beams.thin_out(firmware.scan(spark, root), triggers.may_fire))
+    snapshots = triggers.snapshot_trigger(firmware.firings(spark, root, scanned))
+    return unreported_table(scanned, snapshots, read_table(spark, root, "boots"))
 
 
 def clock_drift(spark: SparkSession, root: str) -> DataFrame:

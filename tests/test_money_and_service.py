@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
 from datetime import datetime, timedelta
 
 from conftest import data_dir, spark_set
-from coinstream.operators import boxes, chat, loadcell
+from coinstream import schemas
+from coinstream.operators import beams, boxes, chat, loadcell
 from coinstream.plans import carts, dashboard, firmware, machine_health
 from coinstream.streaming import device_events
 
@@ -65,6 +67,23 @@ def test_unreported_coins_are_those_after_the_last_snapshot(spark):
     assert spark_set(machine_health.unreported_coins(spark, root), columns) == sorted(expected, key=repr)
 
 
+def test_unreported_coins_scan_the_samples_once(spark, monkeypatch):
+    """The result comes from few stored samples, also for boots with rows of two devices and repeated rows."""
+    monkeypatch.setattr(beams, "SEGMENT_TICKS", 64)
+    root = tempfile.mkdtemp(prefix="coinstream-unreported-")
+
+    def rows(boot, device, ticks):  # made-up levels: a coin in box 1 every ten ticks
+        return [(device, boot, t, START, START, int(t % 10 != 5), 1, 1, True, True) for t in ticks]
+
+    samples = rows(7, 1, range(130)) + rows(7, 2, range(130, 300)) + rows(8, 1, range(30)) + rows(8, 1, range(9))
+    spark.createDataFrame(samples, schemas.BEAM_SAMPLES).write.parquet(f"{root}/beam_samples.parquet")
+    spark.createDataFrame([(7, 1, START, None), (8, 1, START + timedelta(days=1), None)], schemas.BOOTS).write.parquet(f"{root}/boots.parquet")
+    result = machine_health.unreported_coins(spark, root)
+    columns = ["boot_id", "device_id", "last_report_tick", "coins_1", "coins_total", "value", "lost"]
+    assert spark_set(result, columns) == [(7, 2, 295, 0, 0, 0, True), (8, 1, None, 3, 3, 150, False)]
+    assert not [file for file in result.inputFiles() if "beam_samples" in file]
+
+
 def test_cart_service_report_adds_up(spark):
     root = data_dir("sf0.001")
     latency = carts.command_latency(spark, root).collect()
